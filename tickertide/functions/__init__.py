@@ -10,6 +10,7 @@ from tickertide.functions.text import (
     count_mentions,
     search_text,
     strip_prefix,
+    unicode_lower,
 )
 from tickertide.functions.time import (
     as_instant,
@@ -41,5 +42,6 @@ __all__ = [
     "symbol_name",
     "to_epoch_millis",
     "to_epoch_seconds",
+    "unicode_lower",
     "utc_wall_time",
 ]

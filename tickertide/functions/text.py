@@ -35,9 +35,21 @@ def strip_prefix(c: Column, prefix: str = "t3_") -> Column:
     return F.when(c.startswith(prefix), F.substring(c, len(prefix) + 1, 2**31 - 1)).otherwise(c)
 
 
+# The two characters whose full Unicode lower case differs from their own per-character mapping:
+# capital I with dot above (full: "i" plus a combining dot) and capital sigma (full: final sigma at
+# the end of a word). Each is mapped to its per-character lower case first.
+_SIMPLE_LOWER_FROM = "\u0130\u03a3"
+_SIMPLE_LOWER_TO = "i\u03c3"
+
+
+def unicode_lower(c: Column) -> Column:
+    """Lower case by each character's own Unicode lower-case mapping (no context rules)."""
+    return F.lower(F.translate(c, _SIMPLE_LOWER_FROM, _SIMPLE_LOWER_TO))
+
+
 def search_text(*parts: Column) -> Column:
     """Lower-cased search text: each part with NULL as empty, joined by one space. Never NULL."""
-    return F.lower(F.concat_ws(" ", *[F.coalesce(p, F.lit("")) for p in parts]))
+    return unicode_lower(F.concat_ws(" ", *[F.coalesce(p, F.lit("")) for p in parts]))
 
 
 def _escape_alias(alias: str) -> str:

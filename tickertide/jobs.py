@@ -26,6 +26,7 @@ from tickertide.functions import (
     symbol_name,
     to_epoch_millis,
     to_epoch_seconds,
+    unicode_lower,
 )
 from tickertide.lexicon import TRACKED_SYMBOLS
 from tickertide.operators import dedup, ingest, mentions, prices, quality, staging
@@ -190,7 +191,7 @@ def count_mentions_job(spark: SparkSession, d: str) -> DataFrame:
     """Whole-word coin mentions in each raw comment's lower-cased body."""
     configure(spark)
     c = _comments(spark, d)
-    return c.select("id", *mentions.count_columns(F.lower(F.col("body"))))
+    return c.select("id", *mentions.count_columns(unicode_lower(F.col("body"))))
 
 
 def symbol_name_job(spark: SparkSession, d: str) -> DataFrame:

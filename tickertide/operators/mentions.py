@@ -14,7 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.functions import add_counts, count_mentions, hour_bucket, search_text
+from tickertide.functions import (
+    add_counts,
+    count_mentions,
+    hour_bucket,
+    search_text,
+    unicode_lower,
+)
 from tickertide.lexicon import DEFAULT_COINS, Coin
 
 
@@ -49,7 +55,7 @@ def counted_comments(staged_comments: DataFrame, coins: Sequence[Coin] = DEFAULT
         "post_id",
         "comment_time",
         "num_comment_upvotes",
-        F.lower(F.coalesce(F.col("comment_text"), F.lit(""))).alias("full_comment_text"),
+        unicode_lower(F.coalesce(F.col("comment_text"), F.lit(""))).alias("full_comment_text"),
     )
     return c.select("*", *count_columns(F.col("full_comment_text"), coins))
 

@@ -58,12 +58,24 @@ def collect_posts(
     return kept.select(*POST_COLUMNS)
 
 
+def log_text(v) -> F.Column:
+    """A JSON scalar as the raw logs store it: booleans as 'True'/'False', whole numbers with a
+    trailing '.0' (as epoch floats print), other values as their text."""
+    text = v.cast("string")
+    return (
+        F.when(text == "true", F.lit("True"))
+        .when(text == "false", F.lit("False"))
+        .when(text.rlike("^-?[0-9]+$"), F.concat(text, F.lit(".0")))
+        .otherwise(text)
+    )
+
+
 def collect_comments(
     listing_pages: DataFrame, raw_comments: DataFrame, hours: int = DEFAULT_LOOKBACK_HOURS
 ) -> DataFrame:
     """New comment records, walked like posts; nothing is dropped from comment records."""
     kept = _collect_feed(listing_pages, raw_comments, "comments", schemas.COMMENT_RECORD, hours)
-    return kept.select(*COMMENT_COLUMNS)
+    return kept.withColumn("edited", log_text(F.col("edited"))).select(*COMMENT_COLUMNS)
 
 
 def collect_candles(

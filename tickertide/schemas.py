@@ -92,7 +92,8 @@ POST_RECORD = T.StructType(
     ]
 )
 
-# Record fields of the comment feed; ``edited`` is false or an epoch number, kept as its text.
+# Record fields of the comment feed; ``edited`` is false or an epoch number of any JSON type, so it
+# is read as VARIANT and turned into the raw log's text convention on collection.
 COMMENT_RECORD = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -105,7 +106,7 @@ COMMENT_RECORD = T.StructType(
         T.StructField("ups", T.LongType()),
         T.StructField("link_title", T.StringType()),
         T.StructField("community", T.StringType()),
-        T.StructField("edited", T.StringType()),
+        T.StructField("edited", T.VariantType()),
         T.StructField("gildings", T.StringType()),
     ]
 )

@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.functions import clean_string, from_epoch_seconds, search_text, strip_prefix
+from tickertide.functions import (
+    clean_string,
+    from_epoch_seconds,
+    search_text,
+    strip_prefix,
+    unicode_lower,
+)
 from tickertide.lexicon import DEFAULT_COINS, Coin
 from tickertide.operators.mentions import count_columns
 from tickertide.streaming.dedup import stream_dedup
@@ -39,7 +45,7 @@ def stream_hourly_mentions(
         F.col("id"),
         clean_string(strip_prefix(F.col("link_id"))).alias("post_id"),
         from_epoch_seconds(F.col("created_utc")).alias("event_time"),
-        F.lower(F.coalesce(clean_string(F.col("body")), F.lit(""))).alias("text"),
+        unicode_lower(F.coalesce(clean_string(F.col("body")), F.lit(""))).alias("text"),
     )
     comments = stream_dedup(comments, ["id"], "event_time", delay)
     comments = comments.join(known_post_ids.select("post_id").distinct(), "post_id", "left_semi")
