@@ -31,7 +31,7 @@ from tickertide.functions import (
 from tickertide.lexicon import TRACKED_SYMBOLS
 from tickertide.operators import dedup, ingest, mentions, prices, quality, staging
 from tickertide.plans import collect, models, refresh
-from tickertide.plans.lake import Lake, snapshot_table
+from tickertide.plans.lake import RAW_TABLES, Lake, snapshot_table
 from tickertide.session import configure, new_run_dir
 from tickertide.sources import (
     append_if_nonempty,
@@ -84,6 +84,10 @@ def _models(spark: SparkSession, d: str) -> models.Models:
     return models.build_models(_posts(spark, d), _comments(spark, d), _candles(spark, d))
 
 
+def _raw_paths(d: str) -> dict[str, str]:
+    return {t: snapshot_table(d, t) for t in RAW_TABLES}
+
+
 def _lake(spark: SparkSession, label: str) -> Lake:
     return Lake(new_run_dir(spark, label))
 
@@ -392,15 +396,13 @@ def quality_report_job(spark: SparkSession, d: str) -> DataFrame:
 def build_models_job(spark: SparkSession, d: str) -> DataFrame:
     """Rebuild all eight models (five views, three replaced tables); row count per model."""
     configure(spark)
-    return models.build_and_publish(
-        spark, _posts(spark, d), _comments(spark, d), _candles(spark, d), _lake(spark, "build")
-    )
+    return models.build_and_publish(spark, _raw_paths(d), _lake(spark, "build"))
 
 
 def publish_views_job(spark: SparkSession, d: str) -> DataFrame:
     """Register the five staged and intermediate models as views; row count read through each."""
     configure(spark)
-    names = models.publish_views(_models(spark, d))
+    names = models.publish_views(spark, _raw_paths(d))
     return models.row_counts({n: spark.table(n) for n in names}, label="view_name")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from tickertide.lexicon import DEFAULT_COINS, Coin
 from tickertide.operators import mentions, prices, staging
 from tickertide.plans.lake import Lake
-from tickertide.sources import publish_table, publish_view, read_table
+from tickertide.plans.views import register_model_views, register_raw_views
+from tickertide.sources import (
+    publish_table,
+    read_table,
+    scan_raw_candles,
+    scan_raw_comments,
+    scan_raw_posts,
+)
 
 VIEW_NAMES = ("staged_posts", "staged_comments", "staged_candles", "post_mentions", "comment_mentions")
 MART_NAMES = ("coin_dimension", "price_fact", "mention_fact")
@@ -56,9 +63,14 @@ def build_models(
     )
 
 
-def publish_views(models: Models) -> list[str]:
-    """Register the staged and intermediate models as temp views; nothing is stored."""
-    return [publish_view(getattr(models, name), name) for name in VIEW_NAMES]
+def publish_views(
+    spark: SparkSession, raw_paths: Mapping[str, str], coins: Sequence[Coin] = DEFAULT_COINS
+) -> list[str]:
+    """Register the staged and intermediate models as named views over the raw logs at
+    ``raw_paths`` (keyed raw_posts, raw_comments, raw_candles); nothing is stored, and reads
+    through the names see rows appended to the logs later."""
+    register_raw_views(spark, raw_paths)
+    return register_model_views(spark, coins)
 
 
 def publish_marts(models: Models, lake: Lake, namespace: str | None = None) -> dict[str, str]:
@@ -92,18 +104,21 @@ def row_counts(named: dict[str, DataFrame], label: str = "model") -> DataFrame:
 
 def build_and_publish(
     spark: SparkSession,
-    raw_posts: DataFrame,
-    raw_comments: DataFrame,
-    raw_candles: DataFrame,
+    raw_paths: Mapping[str, str],
     lake: Lake,
     namespace: str | None = None,
     coins: Sequence[Coin] = DEFAULT_COINS,
 ) -> DataFrame:
-    """Rebuild every model: views for the five staged and intermediate models, full replacement
-    of the three marts. Returns one row per model with its row count (views counted through their
-    names, marts as read back)."""
-    models = build_models(raw_posts, raw_comments, raw_candles, coins)
-    publish_views(models)
+    """Rebuild every model from the raw logs at ``raw_paths``: views for the five staged and
+    intermediate models, full replacement of the three marts. Returns one row per model with its
+    row count (views counted through their names, marts as read back)."""
+    models = build_models(
+        scan_raw_posts(spark, raw_paths["raw_posts"]),
+        scan_raw_comments(spark, raw_paths["raw_comments"]),
+        scan_raw_candles(spark, raw_paths["raw_candles"]),
+        coins,
+    )
+    publish_views(spark, raw_paths, coins)
     publish_marts(models, lake, namespace)
     named = {name: spark.table(name) for name in VIEW_NAMES}
     named.update({name: read_table(spark, lake.table(name, namespace)) for name in MART_NAMES})

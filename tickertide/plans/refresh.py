@@ -20,7 +20,7 @@ from tickertide.operators.ingest import (
     symbol_starts,
 )
 from tickertide.plans.collect import collect_candles, collect_comments, collect_posts
-from tickertide.plans.lake import Lake
+from tickertide.plans.lake import RAW_TABLES, Lake
 from tickertide.plans.models import build_models, publish_marts, publish_views, read_mart
 from tickertide.sources import (
     append_if_nonempty,
@@ -75,7 +75,7 @@ def incremental_refresh(
         scan_raw_candles(spark, lake.raw("raw_candles")),
         coins,
     )
-    publish_views(models)
+    publish_views(spark, {t: lake.raw(t) for t in RAW_TABLES}, coins)
     publish_marts(models, lake, namespace)
     return read_mart(spark, lake, "mention_fact", namespace)
 

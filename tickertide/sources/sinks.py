@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,8 @@ def append_raw(batch: DataFrame, path: str) -> int:
     """
     seen = Observation("appended")
     batch.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    # Plans and views already defined over the log list its files again on their next run.
+    batch.sparkSession.catalog.refreshByPath(path)
     return int(seen.get["rows"])
 
 
@@ -44,14 +48,20 @@ def publish_table(df: DataFrame, path: str) -> str:
 
     Refuses to overwrite a path that the plan itself reads, which would destroy its own input.
     """
-    target = path.rstrip("/")
+    target = _bare(path)
     for f in df.inputFiles():
-        if f.startswith(target + "/") or f == target or f.startswith("file:" + target + "/"):
+        if _bare(f) == target or _bare(f).startswith(target + "/"):
             raise ValueError(f"refusing to overwrite {path}: the plan reads from it")
     df.write.mode("overwrite").parquet(path)
     return path
 
 
+def _bare(path: str) -> str:
+    """Path without scheme or authority, for comparing locations written in different forms."""
+    parsed = urlparse(path)
+    return (parsed.path if parsed.scheme else path).rstrip("/")
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
