@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,9 +75,31 @@ def alias_pattern(aliases: Iterable[str]) -> str:
     return _NOT_BEFORE + "(?:" + "|".join(_escape_alias(a) for a in ordered) + ")" + _NOT_AFTER
 
 
+def alias_stems(aliases: Iterable[str]) -> list[str]:
+    """Substrings one of which every match must contain: each alias up to its first space, minus
+    those containing a shorter stem (``btcusdt`` contains ``btc``)."""
+    stems: list[str] = []
+    for s in sorted({a.split(" ")[0] for a in aliases}, key=lambda x: (len(x), x)):
+        if not any(shorter in s for shorter in stems):
+            stems.append(s)
+    return stems
+
+
 def count_mentions(text: Column, aliases: Iterable[str]) -> Column:
     """Number of non-overlapping whole-word alias matches in already lower-cased ``text``.
 
-    NULL text gives NULL; the pattern is a literal, so Spark compiles it once per task.
+    NULL text gives NULL. Most texts do not mention a given coin, so the regex only runs on texts
+    containing one of the alias stems (a plain substring search); any other text has no match and
+    counts 0. The pattern is a literal, so Spark compiles it once per task.
     """
-    return F.regexp_count(text, F.lit(alias_pattern(aliases))).cast("long")
+    aliases = list(aliases)
+    stems = alias_stems(aliases)
+    if not stems:
+        return F.when(text.isNull(), F.lit(None).cast("long")).otherwise(F.lit(0).cast("long"))
+    maybe = reduce(lambda a, b: a | b, [text.contains(s) for s in stems])
+    return (
+        F.when(text.isNull(), F.lit(None))
+        .when(maybe, F.regexp_count(text, F.lit(alias_pattern(aliases))))
+        .otherwise(F.lit(0))
+        .cast("long")
+    )

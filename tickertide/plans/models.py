@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from contextlib import contextmanager
+from functools import cached_property, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,20 +27,72 @@ MART_NAMES = ("coin_dimension", "price_fact", "mention_fact")
 MODEL_NAMES = VIEW_NAMES + MART_NAMES
 
 
-@dataclass(frozen=True)
 class Models:
-    staged_posts: DataFrame
-    staged_comments: DataFrame
-    staged_candles: DataFrame
-    post_mentions: DataFrame
-    comment_mentions: DataFrame
-    coin_dimension: DataFrame
-    price_fact: DataFrame
-    mention_fact: DataFrame
+    """The eight models as lazy DataFrames over the given raw logs.
+
+    Each model is built on first use (building a DataFrame analyses its plan on the driver), and
+    downstream models share their staged inputs, so one run's outputs form one set of plans.
+    """
+
+    def __init__(
+        self,
+        raw_posts: DataFrame,
+        raw_comments: DataFrame,
+        raw_candles: DataFrame,
+        coins: Sequence[Coin] = DEFAULT_COINS,
+    ):
+        self._raw = (raw_posts, raw_comments, raw_candles)
+        self.coins = tuple(coins)
+
+    @cached_property
+    def staged_posts(self) -> DataFrame:
+        return staging.stage_posts(self._raw[0])
+
+    @cached_property
+    def staged_comments(self) -> DataFrame:
+        return staging.stage_comments(self._raw[1])
+
+    @cached_property
+    def staged_candles(self) -> DataFrame:
+        return staging.stage_candles(self._raw[2])
+
+    @cached_property
+    def post_mentions(self) -> DataFrame:
+        return mentions.post_mentions(self.staged_posts, self.coins)
+
+    @cached_property
+    def comment_mentions(self) -> DataFrame:
+        return mentions.comment_mentions(self.staged_posts, self.staged_comments, self.coins)
+
+    @cached_property
+    def coin_dimension(self) -> DataFrame:
+        return prices.coin_dimension(self.staged_candles, self.coins)
+
+    @cached_property
+    def price_fact(self) -> DataFrame:
+        return prices.price_fact(self.staged_candles)
+
+    @cached_property
+    def mention_fact(self) -> DataFrame:
+        return mentions.mention_fact(self.staged_posts, self.staged_comments, self.coins)
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in MODEL_NAMES}
 
+    @contextmanager
+    def staged_kept(self):
+        """Keep the three staged models (the deduplicated logs) in executor memory and disk while
+        one run derives several outputs from them, so the logs are scanned and deduplicated once.
+        A lost executor only means its blocks are recomputed from the plan."""
+        staged = (self.staged_posts, self.staged_comments, self.staged_candles)
+        for df in staged:
+            df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield self
+        finally:
+            for df in staged:
+                df.unpersist()
+
 
 def build_models(
     raw_posts: DataFrame,
@@ -47,20 +100,8 @@ def build_models(
     raw_candles: DataFrame,
     coins: Sequence[Coin] = DEFAULT_COINS,
 ) -> Models:
-    """The eight models as lazy DataFrames over the given raw logs (one shared plan)."""
-    sp = staging.stage_posts(raw_posts)
-    sc = staging.stage_comments(raw_comments)
-    sk = staging.stage_candles(raw_candles)
-    return Models(
-        staged_posts=sp,
-        staged_comments=sc,
-        staged_candles=sk,
-        post_mentions=mentions.post_mentions(sp, coins),
-        comment_mentions=mentions.comment_mentions(sp, sc, coins),
-        coin_dimension=prices.coin_dimension(sk, coins),
-        price_fact=prices.price_fact(sk),
-        mention_fact=mentions.mention_fact(sp, sc, coins),
-    )
+    """The eight models over the given raw logs, built lazily."""
+    return Models(raw_posts, raw_comments, raw_candles, coins)
 
 
 def publish_views(
@@ -119,7 +160,10 @@ def build_and_publish(
         coins,
     )
     publish_views(spark, raw_paths, coins)
-    publish_marts(models, lake, namespace)
-    named = {name: spark.table(name) for name in VIEW_NAMES}
-    named.update({name: read_table(spark, lake.table(name, namespace)) for name in MART_NAMES})
-    return row_counts({name: named[name] for name in MODEL_NAMES})
+    with models.staged_kept():
+        publish_marts(models, lake, namespace)
+        named = {name: getattr(models, name) for name in VIEW_NAMES}
+        named.update({name: read_table(spark, lake.table(name, namespace)) for name in MART_NAMES})
+        counts = row_counts({name: named[name] for name in MODEL_NAMES}).collect()
+    # The counts were computed while the staged models were kept; the report is those eight rows.
+    return spark.createDataFrame([(r["model"], r["rows"]) for r in counts], "model string, rows bigint")

@@ -76,7 +76,8 @@ def incremental_refresh(
         coins,
     )
     publish_views(spark, {t: lake.raw(t) for t in RAW_TABLES}, coins)
-    publish_marts(models, lake, namespace)
+    with models.staged_kept():
+        publish_marts(models, lake, namespace)
     return read_mart(spark, lake, "mention_fact", namespace)
 
 
