@@ -388,9 +388,16 @@ def coin_dimension_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def quality_report_job(spark: SparkSession, d: str) -> DataFrame:
-    """The seventeen declared rules evaluated on the eight models."""
+    """The seventeen declared rules evaluated on the eight models.
+
+    The rules read every model, so the staged models are kept for the run and the seventeen
+    result rows are returned once evaluated.
+    """
     configure(spark)
-    return quality.quality_report(spark, _models(spark, d).as_dict())
+    m = _models(spark, d)
+    with m.staged_kept():
+        rows = quality.quality_report(spark, m.as_dict()).collect()
+    return spark.createDataFrame(rows, quality.REPORT_SCHEMA)
 
 
 def build_models_job(spark: SparkSession, d: str) -> DataFrame:
