@@ -96,3 +96,24 @@ def test_sql_views_equal_dataframe_models(spark, odd):
         view, model = spark.table(name), getattr(m, name)
         assert view.columns == model.columns
         assert view.exceptAll(model).count() == 0 and model.exceptAll(view).count() == 0, name
+
+
+def test_refresh_equals_mention_fact_over_extended_logs(spark, tmp_path, data_root):
+    from tickertide.operators import mentions, staging
+    from tickertide.plans import collect
+    from tickertide.sources import scan_raw_comments
+
+    snap = os.path.join(data_root, "sf0.01")
+    pages = spark.read.schema(schemas.LISTING_PAGES).parquet(os.path.join(snap, "listing_pages.parquet"))
+    payloads = spark.read.schema(schemas.KLINE_PAYLOADS).parquet(os.path.join(snap, "kline_payloads.parquet"))
+    raw_p = scan_raw_posts(spark, os.path.join(snap, "raw_posts.parquet"))
+    raw_c = scan_raw_comments(spark, os.path.join(snap, "raw_comments.parquet"))
+    new_p = collect.collect_posts(pages, raw_p).select(*raw_p.columns)
+    new_c = collect.collect_comments(pages, raw_c).select(*raw_c.columns)
+    assert new_p.count() > 0 and new_c.count() > 0
+    want = mentions.mention_fact(
+        staging.stage_posts(raw_p.unionByName(new_p)), staging.stage_comments(raw_c.unionByName(new_c))
+    )
+    lake = Lake(str(tmp_path / "lake")).bootstrap(spark, snap)
+    got = refresh.incremental_refresh(spark, lake, pages, payloads)
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]

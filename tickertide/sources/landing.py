@@ -123,14 +123,41 @@ def nested_values(records: DataFrame, text_col: str = "record") -> DataFrame:
     return typed.where(F.substring("value_json", 1, 1).isin("{", "["))
 
 
+# Records are dictionaries with a handful of field names; a key set beyond this is refused rather
+# than brought back to the driver.
+MAX_RECORD_KEYS = 10_000
+
+
 def infer_records(records: DataFrame, text_col: str = "record") -> DataFrame:
     """A table whose columns are the union of all record keys; absent keys read as NULL.
 
-    The merged schema is computed by one distributed aggregate (``schema_of_variant_agg``) and
-    only that schema string comes back to the driver; the records are then parsed with it.
+    Two distributed passes: the distinct key names (at most ``MAX_RECORD_KEYS`` come back to the
+    driver, in sorted order), then each key's merged type (``schema_of_variant_agg``). Records are
+    parsed once as ``map<string, variant>``; scalar fields are cast to their merged type, nested or
+    mixed fields stay VARIANT.
     """
-    schema = records.select(F.schema_of_variant_agg(F.parse_json(F.col(text_col)))).first()[0]
-    if schema is None:
-        return records.select().limit(0)
-    parsed = records.select(F.from_json(F.col(text_col), schema).alias("r"))
-    return parsed.select("r.*")
+    keys = [
+        r[0]
+        for r in records.select(F.explode(F.json_object_keys(F.col(text_col))).alias("k"))
+        .distinct()
+        .orderBy("k")
+        .limit(MAX_RECORD_KEYS + 1)
+        .collect()
+    ]
+    if len(keys) > MAX_RECORD_KEYS:
+        raise ValueError(f"records have more than {MAX_RECORD_KEYS} distinct keys")
+    parsed = records.select(F.from_json(F.col(text_col), "map<string,variant>").alias("m"))
+    if not keys:
+        return parsed.select()
+    types = parsed.agg(*[F.schema_of_variant_agg(F.col("m")[k]).alias(f"t{i}") for i, k in enumerate(keys)]).first()
+    cols = []
+    for i, k in enumerate(keys):
+        t = types[f"t{i}"] or "VOID"
+        v = F.col("m")[k]
+        if t.startswith(("OBJECT", "ARRAY")) or t == "VARIANT":
+            cols.append(v.alias(k))
+        elif t == "VOID":
+            cols.append(v.cast("string").alias(k))
+        else:
+            cols.append(v.cast(t).alias(k))
+    return parsed.select(*cols)
