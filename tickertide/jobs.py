@@ -29,7 +29,7 @@ from tickertide.functions import (
     unicode_lower,
 )
 from tickertide.lexicon import TRACKED_SYMBOLS
-from tickertide.operators import dedup, ingest, mentions, prices, quality, staging
+from tickertide.operators import dedup, ingest, mentions, quality, staging
 from tickertide.plans import collect, models, refresh
 from tickertide.plans.lake import RAW_TABLES, Lake, snapshot_table
 from tickertide.session import configure, new_run_dir

@@ -4,37 +4,35 @@ from __future__ import annotations
 
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def append_raw(batch: DataFrame, path: str) -> int:
-    """Append ``batch`` to the Parquet log at ``path`` as it is (no deduplication).
+def append_raw(batch: DataFrame, path: str, skip_empty: bool = False) -> int:
+    """Append ``batch`` to the Parquet log at ``path`` as it is (no deduplication); returns the
+    number of rows appended.
 
-    Returns the number of rows written, observed during the write itself rather than by a second
-    pass. A retried task rewrites only its own output file, so a lost executor does not duplicate
-    rows; a retried whole load does, and the staging dedup absorbs it.
-    """
-    seen = Observation("appended")
-    batch.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
-    # Plans and views already defined over the log list its files again on their next run.
-    batch.sparkSession.catalog.refreshByPath(path)
-    return int(seen.get["rows"])
-
-
-def append_if_nonempty(batch: DataFrame, path: str) -> int:
-    """Append only when ``batch`` has at least one row; an empty batch writes no file at all.
-
-    The batch is persisted so the emptiness probe and the write evaluate it once.
+    The batch is persisted, counted, then written, so the count is exact even when tasks or stages
+    are retried after a lost executor (a retried write task replaces its own output file). With
+    ``skip_empty`` an empty batch writes nothing at all, not even an empty file. Plans and views
+    defined over the log list its files again on their next run.
     """
     batch = batch.persist()
     try:
-        if batch.isEmpty():
+        rows = batch.count()
+        if rows == 0 and skip_empty:
             return 0
-        return append_raw(batch, path)
+        batch.write.mode("append").parquet(path)
     finally:
         batch.unpersist()
+    batch.sparkSession.catalog.refreshByPath(path)
+    return rows
+
+
+def append_if_nonempty(batch: DataFrame, path: str) -> int:
+    """Append only when ``batch`` has at least one row; an empty batch writes no file at all."""
+    return append_raw(batch, path, skip_empty=True)
 
 
 def publish_view(df: DataFrame, name: str) -> str:
