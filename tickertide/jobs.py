@@ -609,7 +609,11 @@ def stream_hourly_mentions_job(spark: SparkSession, d: str, delay: str = "24 hou
     """Hourly mention totals from streams of raw posts and comments, as closed hours are emitted."""
     configure(spark)
     lake = _lake(spark, "stream-mentions")
-    known = staging.stage_posts(_posts(spark, d)).select("post_id")
+    # The stream-static join reads the known post ids on every micro-batch, so they are written
+    # once as a narrow table instead of re-deduplicating the post log each time.
+    known_path = lake.table("known_post_ids")
+    staging.stage_posts(_posts(spark, d)).select("post_id").distinct().write.parquet(known_path)
+    known = spark.read.parquet(known_path)
     hourly = stream_hourly_mentions(
         _forum_stream(spark, d, "raw_posts"), _forum_stream(spark, d, "raw_comments"), known, delay
     )

@@ -32,6 +32,10 @@ class Lake:
     def table(self, name: str, namespace: str | None = None) -> str:
         return f"{self.root}/{self.namespace(namespace)}/{name}"
 
+    def marks(self, log: str) -> str:
+        """Where the high-water marks of raw log ``log`` are kept."""
+        return f"{self.root}/_marks/{log}"
+
     def work(self, name: str) -> str:
         """A private folder for a job's own state (stream checkpoints, scratch tables)."""
         return f"{self.root}/_work/{name}"
@@ -42,7 +46,10 @@ class Lake:
         The copy is a distributed read and write; afterwards the lake's logs are appended to in
         place while the snapshot stays untouched.
         """
+        from tickertide.plans.marks import init_marks
+
         for t in tables:
             df: DataFrame = spark.read.parquet(snapshot_table(snapshot, t))
             df.write.mode("errorifexists").parquet(self.raw(t))
+        init_marks(spark, self, tables)
         return self

@@ -21,6 +21,7 @@ from tickertide.operators.ingest import (
 )
 from tickertide.plans.collect import collect_candles, collect_comments, collect_posts
 from tickertide.plans.lake import RAW_TABLES, Lake
+from tickertide.plans.marks import read_marks, record_marks
 from tickertide.plans.models import build_models, publish_marts, publish_views, read_mart
 from tickertide.sources import (
     append_if_nonempty,
@@ -40,18 +41,25 @@ def collect_all(
 ) -> dict[str, int]:
     """Append each feed's new records to its raw log; a feed with nothing new writes nothing.
 
-    Every feed reads only its own log, so appending one feed cannot change what another collects.
+    Resume points come from the lake's high-water marks, so the run reads the landing and the
+    small marks tables, never the logs themselves. Every feed resumes from its own log only, so
+    appending one feed cannot change what another collects.
     """
-    posts = collect_posts(listing_pages, scan_raw_posts(spark, lake.raw("raw_posts")))
-    comments = collect_comments(listing_pages, scan_raw_comments(spark, lake.raw("raw_comments")))
-    candles = collect_candles(
-        spark, kline_payloads, scan_raw_candles(spark, lake.raw("raw_candles")), symbols
-    )
-    return {
-        "raw_posts": append_if_nonempty(posts, lake.raw("raw_posts")),
-        "raw_comments": append_if_nonempty(comments, lake.raw("raw_comments")),
-        "raw_candles": append_if_nonempty(candles, lake.raw("raw_candles")),
+    batches = {
+        "raw_posts": collect_posts(listing_pages, read_marks(spark, lake, "raw_posts")),
+        "raw_comments": collect_comments(listing_pages, read_marks(spark, lake, "raw_comments")),
+        "raw_candles": collect_candles(spark, kline_payloads, read_marks(spark, lake, "raw_candles"), symbols),
     }
+    appended = {}
+    for log, batch in batches.items():
+        batch = batch.persist()
+        try:
+            appended[log] = append_if_nonempty(batch, lake.raw(log))
+            if appended[log]:
+                record_marks(lake, log, batch)
+        finally:
+            batch.unpersist()
+    return appended
 
 
 def incremental_refresh(
@@ -108,21 +116,25 @@ def backfill_candles(
     tracked = filter_symbols(kline_payloads, symbols)
     landed = decode_candles(tracked).where(F.col("open_time") <= utc_wall_time(now))
     candidates = dedup_candles(landed).checkpoint()
+    with_payload = [r["symbol"] for r in tracked.select("symbol").distinct().collect()]
+    first_starts = symbol_starts(spark, read_marks(spark, lake, "raw_candles"), now, symbols, hours)
+    earliest = first_starts.agg(F.min(utc_wall_time(F.col("start")))).first()[0]
+    # Only stored candles at or after the earliest resume point can be collected again; the
+    # literal bound lets the scan skip older row groups.
     stored_before = (
         scan_raw_candles(spark, log_path)
-        .where(F.col("symbol").isin(list(symbols)))
+        .where(F.col("symbol").isin(list(symbols)) & (F.col("open_time") >= F.lit(earliest)))
         .select("symbol", "open_time")
         .distinct()
         .checkpoint()
     )
-    with_payload = [r["symbol"] for r in tracked.select("symbol").distinct().collect()]
     rounds_path = lake.work(f"backfill-rounds-{uuid.uuid4().hex[:12]}")
     wrote_rounds = False
     active = [s for s in symbols if s in with_payload]
     round_no = 0
     while active:
         round_no += 1
-        starts = symbol_starts(spark, scan_raw_candles(spark, log_path), now, active, hours)
+        starts = symbol_starts(spark, read_marks(spark, lake, "raw_candles"), now, active, hours)
         w = Window.partitionBy("symbol").orderBy("open_time")
         batch = (
             candidates.join(F.broadcast(starts), "symbol")
@@ -140,22 +152,24 @@ def backfill_candles(
             for r in batch.groupBy("symbol").agg(F.max("_later").alias("adv")).collect()
             if r["adv"]
         ]
-        append_if_nonempty(batch.select(*schemas.CANDLE_COLUMNS), log_path)
-        later_rows = batch.where(F.col("_later")).select(
-            "symbol", "open_time", F.lit(round_no).alias("round")
-        )
-        wrote_rounds = append_if_nonempty(later_rows, rounds_path) > 0 or wrote_rounds
+        if append_if_nonempty(batch.select(*schemas.CANDLE_COLUMNS), log_path):
+            record_marks(lake, "raw_candles", batch)
+        round_rows = batch.select("symbol", "open_time", "_later", F.lit(round_no).alias("round"))
+        wrote_rounds = append_if_nonempty(round_rows, rounds_path) > 0 or wrote_rounds
         active = [s for s in active if s in advanced]
-    log = scan_raw_candles(spark, log_path)
     keys = spark.createDataFrame([(s,) for s in symbols if s in with_payload], "symbol string")
-    high = log.where(F.col("symbol").isin(with_payload)).groupBy("symbol").agg(
+    high = read_marks(spark, lake, "raw_candles").groupBy("symbol").agg(
         F.max("open_time").alias("high_water")
     )
     if wrote_rounds:
-        later = spark.read.parquet(rounds_path)
-        rounds = later.groupBy("symbol").agg(F.countDistinct("round").alias("rounds"))
+        appended = spark.read.parquet(rounds_path)
+        rounds = (
+            appended.where(F.col("_later"))
+            .groupBy("symbol")
+            .agg(F.countDistinct("round").alias("rounds"))
+        )
         new = (
-            later.select("symbol", "open_time")
+            appended.select("symbol", "open_time")
             .distinct()
             .join(stored_before, ["symbol", "open_time"], "left_anti")
             .groupBy("symbol")
