@@ -64,3 +64,59 @@ def test_dedup_keeps_some_and_drops_some(spark, sf001):
     p, c = _raw(spark, sf001)
     n_raw, n_staged = c.count(), staging.stage_comments(c).count()
     assert 0 < n_staged < n_raw
+
+
+def test_filters_keep_some_and_drop_some(spark, sf001):
+    from tickertide import jobs
+
+    decoded = jobs.decode_candles_job(spark, sf001).count()
+    for name in ("filter_symbols", "select_new_candles", "collect_candles"):
+        kept = getattr(jobs, f"{name}_job")(spark, sf001).count()
+        assert 0 < kept < decoded, name
+    flat = jobs.flatten_listing_job(spark, sf001).count()
+    walked = jobs.take_while_recent_job(spark, sf001).count()
+    assert 0 < walked < flat
+    posts = jobs.collect_posts_job(spark, sf001).count()
+    comments = jobs.collect_comments_job(spark, sf001).count()
+    assert 0 < posts and 0 < comments and posts + comments == walked
+
+
+def test_hot_id_dedup_keeps_the_right_copy(spark):
+    from pyspark.sql import functions as F
+
+    from tickertide.operators.dedup import dedup_latest
+    from tickertide import schemas
+
+    # made-up log: one post id repeated 50,000 times across many partitions, plus ordinary posts
+    hot = spark.range(50000).select(
+        F.lit("hot").alias("id"),
+        (F.col("id") % 1000).cast("double").alias("created_utc"),
+        F.lit("u").alias("author"),
+        F.concat(F.lit("t"), F.col("id").cast("string")).alias("title"),
+        F.lit(None).cast("string").alias("selftext"),
+        F.lit(None).cast("string").alias("link_flair_text"),
+        F.lit(0.5).alias("upvote_ratio"),
+        (F.col("id") % 7).alias("score"),
+        F.lit(0).cast("long").alias("num_comments"),
+        (F.col("id") % 3).alias("_batch_id"),
+    )
+    cold = spark.range(1000).select(
+        F.concat(F.lit("p"), F.col("id").cast("string")).alias("id"),
+        F.lit(1.0).alias("created_utc"), F.lit("u").alias("author"), F.lit("x").alias("title"),
+        F.lit(None).cast("string").alias("selftext"), F.lit(None).cast("string").alias("link_flair_text"),
+        F.lit(0.5).alias("upvote_ratio"), F.lit(1).cast("long").alias("score"),
+        F.lit(0).cast("long").alias("num_comments"), F.lit(1).cast("long").alias("_batch_id"),
+    )
+    raw = hot.unionByName(cold).repartition(16).select(
+        *[F.col(f.name).cast(f.dataType) for f in schemas.RAW_POSTS.fields]
+    )
+    out = dedup_latest(raw)
+    assert out.count() == 1001
+    winner = out.where("id = 'hot'").first()
+    # greatest time 999, then greatest batch, then smallest score, then smallest title
+    best = (
+        hot.where("created_utc = 999")
+        .orderBy(F.col("_batch_id").desc(), F.col("score").asc(), F.col("title").asc())
+        .first()
+    )
+    assert (winner["_batch_id"], winner["score"], winner["title"]) == (best["_batch_id"], best["score"], best["title"])
