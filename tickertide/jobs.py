@@ -164,11 +164,13 @@ def stringify_nested_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def clean_string_job(spark: SparkSession, d: str) -> DataFrame:
+    """Raw post titles with the 25 white-space characters stripped from both ends."""
     configure(spark)
     return _posts(spark, d).select("id", clean_string(F.col("title")).alias("title_clean"))
 
 
 def cast_numeric_job(spark: SparkSession, d: str) -> DataFrame:
+    """Raw post times as whole epoch seconds (halves away from zero) and typed vote columns."""
     configure(spark)
     return _posts(spark, d).select(
         "id",
@@ -179,11 +181,13 @@ def cast_numeric_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def strip_prefix_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each raw comment's post reference: its link id less one leading 't3_'."""
     configure(spark)
     return _comments(spark, d).select("id", strip_prefix(F.col("link_id")).alias("post_ref"))
 
 
 def search_text_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each staged post's lower-cased search text (title, one space, body)."""
     configure(spark)
     sp = staging.stage_posts(_posts(spark, d))
     return sp.select(
@@ -199,12 +203,14 @@ def count_mentions_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def symbol_name_job(spark: SparkSession, d: str) -> DataFrame:
+    """Display name of every distinct raw candle symbol (exact match; others NULL)."""
     configure(spark)
     syms = _candles(spark, d).select("symbol").distinct()
     return syms.select("symbol", symbol_name(F.col("symbol")).alias("crypto_name"))
 
 
 def surrogate_key_job(spark: SparkSession, d: str) -> DataFrame:
+    """Hashed candle key of every raw candle row."""
     configure(spark)
     k = _candles(spark, d)
     return k.select(
@@ -213,6 +219,7 @@ def surrogate_key_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def from_epoch_seconds_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each raw comment's creation time as a UTC instant, rounded to whole seconds."""
     configure(spark)
     return _comments(spark, d).select(
         "id", from_epoch_seconds(F.col("created_utc")).alias("comment_time")
@@ -220,12 +227,14 @@ def from_epoch_seconds_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def from_epoch_millis_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each landed candle's open time in epoch milliseconds and as a UTC wall time."""
     configure(spark)
     arrays = candle_arrays(_payloads(spark, d))
     return explode_candles(arrays, extra=["open_ms"]).select("symbol", "open_ms", "open_time")
 
 
 def as_instant_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each raw candle's zone-less open time read as a UTC instant."""
     configure(spark)
     return _candles(spark, d).select(
         "symbol", "open_time", as_instant(F.col("open_time")).alias("open_hour")
@@ -233,6 +242,7 @@ def as_instant_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def hour_bucket_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each staged post's time truncated to its UTC hour."""
     configure(spark)
     sp = staging.stage_posts(_posts(spark, d))
     return sp.select("post_id", "post_time", hour_bucket(F.col("post_time")).alias("hour"))
@@ -251,6 +261,7 @@ def look_back_job(spark: SparkSession, d: str, hours: int = ingest.DEFAULT_LOOKB
 
 
 def to_epoch_millis_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each feed's resume point as epoch milliseconds and as epoch seconds."""
     configure(spark)
     rp = resume_points_job(spark, d)
     return rp.select(
@@ -264,31 +275,37 @@ def to_epoch_millis_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dedup_latest_job(spark: SparkSession, d: str) -> DataFrame:
+    """The latest copy of each raw post id."""
     configure(spark)
     return dedup.dedup_latest(_posts(spark, d))
 
 
 def dedup_earliest_job(spark: SparkSession, d: str) -> DataFrame:
+    """The earliest copy of each raw comment id."""
     configure(spark)
     return dedup.dedup_earliest(_comments(spark, d))
 
 
 def dedup_candles_job(spark: SparkSession, d: str) -> DataFrame:
+    """One copy of each raw candle per (symbol, open time), the latest load winning."""
     configure(spark)
     return dedup.dedup_candles(_candles(spark, d))
 
 
 def stage_posts_job(spark: SparkSession, d: str) -> DataFrame:
+    """Staged posts: deduplicated, trimmed, typed and renamed."""
     configure(spark)
     return staging.stage_posts(_posts(spark, d))
 
 
 def stage_comments_job(spark: SparkSession, d: str) -> DataFrame:
+    """Staged comments: deduplicated, with their post id, trimmed, typed and renamed."""
     configure(spark)
     return staging.stage_comments(_comments(spark, d))
 
 
 def stage_candles_job(spark: SparkSession, d: str) -> DataFrame:
+    """Staged candles: deduplicated, keyed, with UTC open hours and prices."""
     configure(spark)
     return staging.stage_candles(_candles(spark, d))
 
@@ -297,16 +314,20 @@ def stage_candles_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def post_mentions_job(spark: SparkSession, d: str) -> DataFrame:
+    """Coin mention counts of every staged post's title and body."""
     configure(spark)
     return _models(spark, d).post_mentions
 
 
 def comment_mentions_job(spark: SparkSession, d: str) -> DataFrame:
+    """Coin mention counts of every staged comment on a collected post; posts without comments
+    keep an empty row."""
     configure(spark)
     return _models(spark, d).comment_mentions
 
 
 def attach_comments_job(spark: SparkSession, d: str) -> DataFrame:
+    """Every staged post with each of its staged comments (or once, without)."""
     configure(spark)
     return mentions.attach_comments(
         staging.stage_posts(_posts(spark, d)), staging.stage_comments(_comments(spark, d))
@@ -318,18 +339,21 @@ def _staged_forum(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
 
 
 def hourly_post_mentions_job(spark: SparkSession, d: str) -> DataFrame:
+    """Post mentions of each coin summed per UTC hour."""
     configure(spark)
     sp, _ = _staged_forum(spark, d)
     return mentions.hourly_post_mentions(mentions.post_mentions(sp))
 
 
 def hourly_comment_mentions_job(spark: SparkSession, d: str) -> DataFrame:
+    """Comment mentions of each coin summed per UTC hour of the comment."""
     configure(spark)
     sp, sc = _staged_forum(spark, d)
     return mentions.comment_hour_totals(sp, sc)
 
 
 def align_hours_job(spark: SparkSession, d: str) -> DataFrame:
+    """Hourly post and comment sums side by side, NULL hours kept apart."""
     configure(spark)
     sp, sc = _staged_forum(spark, d)
     return mentions.align_hours(
@@ -338,22 +362,26 @@ def align_hours_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def add_counts_job(spark: SparkSession, d: str) -> DataFrame:
+    """Post plus comment mentions per aligned hour (the unordered mention fact)."""
     configure(spark)
     return mentions.total_mentions(align_hours_job(spark, d))
 
 
 def order_by_hour_job(spark: SparkSession, d: str) -> DataFrame:
+    """The mention fact in hour order, NULL hours first (not written)."""
     configure(spark)
     sp, sc = _staged_forum(spark, d)
     return mentions.mention_fact(sp, sc)
 
 
 def check_unique_job(spark: SparkSession, d: str) -> DataFrame:
+    """Staged post ids occurring more than once."""
     configure(spark)
     return quality.check_unique(staging.stage_posts(_posts(spark, d)), "post_id")
 
 
 def check_not_null_job(spark: SparkSession, d: str) -> DataFrame:
+    """Comment-mention rows without a comment id (posts without comments)."""
     configure(spark)
     return quality.check_not_null(_models(spark, d).comment_mentions, "comment_id")
 
@@ -430,33 +458,44 @@ def publish_marts_job(spark: SparkSession, d: str, namespace: str | None = None)
 
 
 def resume_points_job(spark: SparkSession, d: str) -> DataFrame:
+    """Where each feed's next collection starts, and whether that came from the log."""
     configure(spark)
     return ingest.resume_points(
-        spark, _posts(spark, d), _comments(spark, d), _candles(spark, d), _pages(spark, d), _payloads(spark, d)
+        spark,
+        _posts(spark, d),
+        _comments(spark, d),
+        _candles(spark, d),
+        _pages(spark, d),
+        _payloads(spark, d),
     )
 
 
 def post_high_water_job(spark: SparkSession, d: str) -> DataFrame:
+    """Newest stored post creation time."""
     configure(spark)
     return ingest.feed_high_water(_posts(spark, d))
 
 
 def comment_high_water_job(spark: SparkSession, d: str) -> DataFrame:
+    """Newest stored comment creation time."""
     configure(spark)
     return ingest.feed_high_water(_comments(spark, d))
 
 
 def candle_high_water_job(spark: SparkSession, d: str) -> DataFrame:
+    """Newest stored candle open time per raw symbol."""
     configure(spark)
     return ingest.candle_high_water(_candles(spark, d))
 
 
 def filter_symbols_job(spark: SparkSession, d: str) -> DataFrame:
+    """Landed candles of the five tracked pairs."""
     configure(spark)
     return decode_candles(ingest.filter_symbols(_payloads(spark, d)))
 
 
 def select_new_candles_job(spark: SparkSession, d: str) -> DataFrame:
+    """Landed candles of the tracked pairs from each resume point through the landing time."""
     configure(spark)
     payloads = _payloads(spark, d)
     now = ingest.landing_now(payloads)
@@ -466,6 +505,7 @@ def select_new_candles_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def cap_per_symbol_job(spark: SparkSession, d: str, n: int = ingest.DEFAULT_CAP) -> DataFrame:
+    """At most ``n`` earliest candles per landed response."""
     configure(spark)
     return explode_candles(ingest.cap_per_symbol(candle_arrays(_payloads(spark, d)), n))
 
@@ -483,6 +523,7 @@ def union_batches_job(spark: SparkSession, d: str, n: int = ingest.DEFAULT_CAP)
 
 
 def take_while_recent_job(spark: SparkSession, d: str) -> DataFrame:
+    """Landed listing records kept by the newest-first walk down to each feed's resume point."""
     configure(spark)
     pages = _pages(spark, d)
     now = ingest.landing_now(pages)
@@ -493,16 +534,19 @@ def take_while_recent_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def collect_posts_job(spark: SparkSession, d: str) -> DataFrame:
+    """The post records one collection run appends to the raw post log."""
     configure(spark)
     return collect.collect_posts(_pages(spark, d), _posts(spark, d))
 
 
 def collect_comments_job(spark: SparkSession, d: str) -> DataFrame:
+    """The comment records one collection run appends to the raw comment log."""
     configure(spark)
     return collect.collect_comments(_pages(spark, d), _comments(spark, d))
 
 
 def collect_candles_job(spark: SparkSession, d: str) -> DataFrame:
+    """The candles one collection run appends to the raw candle log."""
     configure(spark)
     return collect.collect_candles(spark, _payloads(spark, d), _candles(spark, d))
 
