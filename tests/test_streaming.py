@@ -72,3 +72,44 @@ def test_closed_hours_equal_batch(spark, tmp_path):
     batch = mentions.mention_fact(staging.stage_posts(posts), staging.stage_comments(comments))
     want = {r["hour"]: tuple(r)[1:] for r in batch.collect() if r["hour"] is not None and r["hour"].day == 1}
     assert got == want
+
+
+def test_stream_dedup_drops_repeats_within_the_delay(spark, tmp_path):
+    from tickertide.functions import from_epoch_seconds
+    from tickertide.streaming import stream_dedup
+
+    # made-up comment log: repeats of c1 and c2 (one retried load), one untimed copy, a late repeat
+    t0 = 1704067200.0
+    rows = [
+        ("c1", "t3_a", t0, "u", "x", 1, "t", 1),
+        ("c1", "t3_a", t0, "u", "x", 2, "t", 2),
+        ("c2", "t3_a", t0 + 60, "u", "y", 1, "t", 1),
+        ("c2", "t3_a", t0 + 60, "u", "y", 1, "t", 1),
+        ("c3", "t3_a", None, "u", "z", 1, "t", 1),
+        ("c4", "t3_a", t0 + 7200, "u", "w", 1, "t", 1),
+    ]
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame(rows, schemas.RAW_COMMENTS).write.parquet(landing)
+    stream = read_landing_stream(spark, landing, schemas.RAW_COMMENTS).withColumn(
+        "comment_time", from_epoch_seconds(F.col("created_utc"))
+    )
+    out = str(tmp_path / "out")
+    q = (
+        stream_dedup(stream, ["id"], "comment_time", "1 hour")
+        .writeStream.format("parquet")
+        .option("checkpointLocation", str(tmp_path / "ckpt"))
+        .trigger(availableNow=True)
+        .start(out)
+    )
+    run_available(q)
+    got = sorted(r["id"] for r in spark.read.parquet(out).collect())
+    assert got.count("c1") == 1 and got.count("c2") == 1 and "c4" in got
+
+
+def test_two_candle_runs_both_write(spark, data_root):
+    from tickertide import jobs
+
+    runs = {r["run"]: r for r in jobs.append_if_nonempty_job(spark, os.path.join(data_root, "sf0.001")).collect()}
+    assert runs[1]["rows_appended"] > 0 and runs[1]["wrote"]
+    # the second run collects each tracked pair's boundary candle again
+    assert 0 < runs[2]["rows_appended"] < runs[1]["rows_appended"] + 1 and runs[2]["wrote"]
