@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+import rows
 from tickertide.operators import mentions, staging
 from tickertide.plans.models import build_models
 from tickertide.sources import scan_raw_comments, scan_raw_posts
@@ -120,3 +121,35 @@ def test_hot_id_dedup_keeps_the_right_copy(spark):
         .first()
     )
     assert (winner["_batch_id"], winner["score"], winner["title"]) == (best["_batch_id"], best["score"], best["title"])
+
+
+def test_narrow_mention_fact_equals_staged_form(spark, odd, sf001):
+    for folder in (odd, sf001):
+        p, c = _raw(spark, folder)
+        narrow = mentions.mention_fact_from_logs(p, c)
+        staged = mentions.mention_fact(staging.stage_posts(p), staging.stage_comments(c))
+        assert [tuple(r) for r in narrow.collect()] == [tuple(r) for r in staged.collect()]
+
+
+def test_narrow_form_breaks_late_ties_the_same_way(spark):
+    # made-up copies tied on everything the sums read, differing only in the later tie-breakers
+    p = rows.posts(
+        spark,
+        [
+            ("a", rows.T0, "u1", "btc", "eth", "f1", 0.5, 1, 0, 1),
+            ("a", rows.T0, "u0", "btc", "eth", "f0", 0.5, 1, 0, 1),
+            (" a", rows.T0 + 3600, "u0", "sol", None, None, 0.5, 1, 0, 1),
+        ],
+    )
+    c = rows.comments(
+        spark,
+        [
+            ("c", "t3_a", rows.T0 + 5, "x", "xrp", 1, "title one", 1),
+            ("c", "t3_a", rows.T0 + 5, "x", "xrp", 1, "title two", 1),
+            ("d", "t3_a", rows.T0 + 5, "y", "bnb", 1, "t", 1),
+            ("d", " t3_a", rows.T0 + 5, "a", "bnb", 1, "t", 1),
+        ],
+    )
+    narrow = mentions.mention_fact_from_logs(p, c)
+    staged = mentions.mention_fact(staging.stage_posts(p), staging.stage_comments(c))
+    assert [tuple(r) for r in narrow.collect()] == [tuple(r) for r in staged.collect()]

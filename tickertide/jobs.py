@@ -334,31 +334,26 @@ def attach_comments_job(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
-def _staged_forum(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
-    return staging.stage_posts(_posts(spark, d)), staging.stage_comments(_comments(spark, d))
+def _hourly(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    return mentions.hourly_from_logs(_posts(spark, d), _comments(spark, d))
 
 
 def hourly_post_mentions_job(spark: SparkSession, d: str) -> DataFrame:
     """Post mentions of each coin summed per UTC hour."""
     configure(spark)
-    sp, _ = _staged_forum(spark, d)
-    return mentions.hourly_post_mentions(mentions.post_mentions(sp))
+    return _hourly(spark, d)[0]
 
 
 def hourly_comment_mentions_job(spark: SparkSession, d: str) -> DataFrame:
     """Comment mentions of each coin summed per UTC hour of the comment."""
     configure(spark)
-    sp, sc = _staged_forum(spark, d)
-    return mentions.comment_hour_totals(sp, sc)
+    return _hourly(spark, d)[1]
 
 
 def align_hours_job(spark: SparkSession, d: str) -> DataFrame:
     """Hourly post and comment sums side by side, NULL hours kept apart."""
     configure(spark)
-    sp, sc = _staged_forum(spark, d)
-    return mentions.align_hours(
-        mentions.hourly_post_mentions(mentions.post_mentions(sp)), mentions.comment_hour_totals(sp, sc)
-    )
+    return mentions.align_hours(*_hourly(spark, d))
 
 
 def add_counts_job(spark: SparkSession, d: str) -> DataFrame:
@@ -370,8 +365,7 @@ def add_counts_job(spark: SparkSession, d: str) -> DataFrame:
 def order_by_hour_job(spark: SparkSession, d: str) -> DataFrame:
     """The mention fact in hour order, NULL hours first (not written)."""
     configure(spark)
-    sp, sc = _staged_forum(spark, d)
-    return mentions.mention_fact(sp, sc)
+    return mentions.mention_fact_from_logs(_posts(spark, d), _comments(spark, d))
 
 
 def check_unique_job(spark: SparkSession, d: str) -> DataFrame:

@@ -22,38 +22,35 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def dedup_latest(posts: DataFrame) -> DataFrame:
+# Tie-breakers after time and load, smallest first (NULL first), in order of precedence.
+POST_TIES = ("score", "num_comments", "upvote_ratio", "title", "selftext", "author", "link_flair_text")
+COMMENT_TIES = ("ups", "body", "author", "link_id", "link_title")
+
+
+def dedup_latest(posts: DataFrame, ties: Sequence[str] = POST_TIES) -> DataFrame:
     """Latest copy of each raw post id (exact, untrimmed): greatest ``created_utc`` with NULL
-    lowest, then the latest load, then the smallest remaining consumed columns (NULL first)."""
+    lowest, then the latest load, then the smallest ``ties`` (NULL first).
+
+    A caller that only needs columns fixed by a prefix of ``POST_TIES`` may pass that prefix:
+    copies tied on it agree on those columns, so any of them gives the same output, and the
+    remaining columns need not be read or shuffled.
+    """
     order = [
         F.col("created_utc").desc_nulls_last(),
         F.col("_batch_id").desc_nulls_last(),
-        *[
-            F.col(c).asc_nulls_first()
-            for c in (
-                "score",
-                "num_comments",
-                "upvote_ratio",
-                "title",
-                "selftext",
-                "author",
-                "link_flair_text",
-            )
-        ],
+        *[F.col(c).asc_nulls_first() for c in ties],
     ]
     return keep_first(posts, ["id"], order)
 
 
-def dedup_earliest(comments: DataFrame) -> DataFrame:
+def dedup_earliest(comments: DataFrame, ties: Sequence[str] = COMMENT_TIES) -> DataFrame:
     """Earliest copy of each raw comment id: least ``created_utc`` with NULL lowest (a copy without
-    a time wins), then the latest load, then the smallest remaining consumed columns."""
+    a time wins), then the latest load, then the smallest ``ties`` (NULL first). A prefix of
+    ``COMMENT_TIES`` may be passed as for ``dedup_latest``."""
     order = [
         F.col("created_utc").asc_nulls_first(),
         F.col("_batch_id").desc_nulls_last(),
-        *[
-            F.col(c).asc_nulls_first()
-            for c in ("ups", "body", "author", "link_id", "link_title")
-        ],
+        *[F.col(c).asc_nulls_first() for c in ties],
     ]
     return keep_first(comments, ["id"], order)
 

@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from tickertide.functions import (
     add_counts,
+    clean_string,
     count_mentions,
+    from_epoch_seconds,
     hour_bucket,
     search_text,
+    strip_prefix,
     unicode_lower,
 )
 from tickertide.lexicon import DEFAULT_COINS, Coin
+from tickertide.operators.dedup import dedup_earliest, dedup_latest
 
 
 def count_columns(text: Column, coins: Sequence[Coin] = DEFAULT_COINS) -> list[Column]:
@@ -126,6 +130,26 @@ def hourly_comment_mentions(
     return _hour_sums(comment_mentions_df, "comment_time", coins, "_comment_ment")
 
 
+def _comment_hours(copies: DataFrame, counted: DataFrame, coins: Sequence[Coin]) -> DataFrame:
+    """Comment sums per UTC hour from post multiplicities (post_id, copies) and counted comments
+    (post_id, comment_time, counts), without joining comment rows to posts."""
+    counts = _counts(coins)
+    per_post_hour = (
+        counted.select("post_id", hour_bucket(F.col("comment_time")).alias("hour"), *counts)
+        .groupBy("post_id", "hour")
+        .agg(*[F.sum(c).alias(c) for c in counts])
+    )
+    joined = copies.join(per_post_hour, "post_id", "left")
+    return joined.groupBy("hour").agg(
+        *[
+            F.sum(F.coalesce(F.col(f"{c.code}_mention_count") * F.col("copies"), F.lit(0))).alias(
+                f"{c.code}_comment_ment"
+            )
+            for c in coins
+        ]
+    )
+
+
 def comment_hour_totals(
     staged_posts: DataFrame, staged_comments: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS
 ) -> DataFrame:
@@ -139,25 +163,71 @@ def comment_hour_totals(
     3. Left-join posts to the per-(post, hour) sums and weight the sums by the post count; a post
        without comments lands in the NULL hour with zeros, like its all-NULL row.
     """
-    counts = _counts(coins)
-    per_post_hour = (
-        counted_comments(staged_comments, coins)
-        .select("post_id", hour_bucket(F.col("comment_time")).alias("hour"), *counts)
-        .groupBy("post_id", "hour")
-        .agg(*[F.sum(c).alias(c) for c in counts])
-    )
     copies = staged_posts.groupBy("post_id").agg(F.count(F.lit(1)).alias("copies"))
-    joined = copies.join(per_post_hour, "post_id", "left")
-    return joined.groupBy("hour").agg(
-        *[
-            F.sum(F.coalesce(F.col(f"{c.code}_mention_count") * F.col("copies"), F.lit(0))).alias(
-                f"{c.code}_comment_ment"
-            )
-            for c in coins
-        ]
+    return _comment_hours(copies, counted_comments(staged_comments, coins), coins)
+
+
+# What the mention fact reads of a staged copy is fixed by these prefixes of the tie-breakers:
+# a post's counts come from its title and body, a comment's from its body, its post from its link
+# and its hour from its time. Copies tied on a prefix agree on all of those, so the later
+# tie-breakers (author and flair; link_title) are neither read nor shuffled.
+_POST_FACT_TIES = ("score", "num_comments", "upvote_ratio", "title", "selftext")
+_COMMENT_FACT_TIES = ("ups", "body", "author", "link_id")
+
+
+def post_facts(raw_posts: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS) -> DataFrame:
+    """Per raw post id: post_id, post_time and coin counts of its latest copy."""
+    narrow = raw_posts.select("id", "created_utc", "_batch_id", *_POST_FACT_TIES)
+    w = dedup_latest(narrow, _POST_FACT_TIES)
+    text = search_text(clean_string(F.col("title")), clean_string(F.col("selftext")))
+    return w.select(
+        clean_string(F.col("id")).alias("post_id"),
+        from_epoch_seconds(F.col("created_utc")).alias("post_time"),
+        *count_columns(text, coins),
+    )
+
+
+def comment_facts(raw_comments: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS) -> DataFrame:
+    """Per raw comment id: post_id, comment_time and coin counts of its earliest copy."""
+    narrow = raw_comments.select("id", "created_utc", "_batch_id", *_COMMENT_FACT_TIES)
+    w = dedup_earliest(narrow, _COMMENT_FACT_TIES)
+    text = unicode_lower(F.coalesce(clean_string(F.col("body")), F.lit("")))
+    return w.select(
+        clean_string(strip_prefix(F.col("link_id"))).alias("post_id"),
+        from_epoch_seconds(F.col("created_utc")).alias("comment_time"),
+        *count_columns(text, coins),
     )
 
 
+def post_copies(raw_posts: DataFrame) -> DataFrame:
+    """How many staged posts share each post_id: one staged post per distinct raw id, and raw ids
+    differing only by padding trim to the same post_id. A distinct over one column, not a dedup."""
+    ids = raw_posts.select("id").distinct()
+    return ids.groupBy(clean_string(F.col("id")).alias("post_id")).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+
+
+def hourly_from_logs(
+    raw_posts: DataFrame, raw_comments: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS
+) -> tuple[DataFrame, DataFrame]:
+    """(hourly post sums, hourly comment sums) straight from the raw logs, reading and shuffling
+    only what the sums depend on."""
+    post_hours = _hour_sums(post_facts(raw_posts, coins), "post_time", coins, "_ment")
+    comment_hours = _comment_hours(post_copies(raw_posts), comment_facts(raw_comments, coins), coins)
+    return post_hours, comment_hours
+
+
+def mention_fact_from_logs(
+    raw_posts: DataFrame, raw_comments: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS
+) -> DataFrame:
+    """``mention_fact(stage_posts(raw_posts), stage_comments(raw_comments))``, computed with
+    narrow dedups: the comment dedup shuffles no post titles and the post multiplicities need no
+    dedup at all."""
+    post_hours, comment_hours = hourly_from_logs(raw_posts, raw_comments, coins)
+    return order_by_hour(total_mentions(align_hours(post_hours, comment_hours, coins), coins))
+
+
 def align_hours(
     post_hours: DataFrame, comment_hours: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS
 ) -> DataFrame:

@@ -74,7 +74,9 @@ class Models:
 
     @cached_property
     def mention_fact(self) -> DataFrame:
-        return mentions.mention_fact(self.staged_posts, self.staged_comments, self.coins)
+        # Equal to mention_fact(staged_posts, staged_comments); the narrow form reads and
+        # shuffles only the columns the hourly sums depend on.
+        return mentions.mention_fact_from_logs(self._raw[0], self._raw[1], self.coins)
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in MODEL_NAMES}
