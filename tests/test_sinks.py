@@ -117,3 +117,13 @@ def test_refresh_equals_mention_fact_over_extended_logs(spark, tmp_path, data_ro
     lake = Lake(str(tmp_path / "lake")).bootstrap(spark, snap)
     got = refresh.incremental_refresh(spark, lake, pages, payloads)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+
+
+def test_publish_refuses_known_input_roots(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    publish_table(spark.range(2), root + "/raw/x")
+    with pytest.raises(ValueError):
+        publish_table(spark.range(2), root + "/raw/x", input_roots=[root + "/raw/x"])
+    with pytest.raises(ValueError):
+        publish_table(spark.range(2), root + "/raw", input_roots=["file://" + root + "/raw/x"])
+    publish_table(spark.range(2), root + "/marts/y", input_roots=[root + "/raw/x"])

@@ -81,7 +81,9 @@ def _payloads(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _models(spark: SparkSession, d: str) -> models.Models:
-    return models.build_models(_posts(spark, d), _comments(spark, d), _candles(spark, d))
+    return models.build_models(
+        _posts(spark, d), _comments(spark, d), _candles(spark, d), input_roots=list(_raw_paths(d).values())
+    )
 
 
 def _raw_paths(d: str) -> dict[str, str]:
@@ -440,8 +442,9 @@ def publish_marts_job(spark: SparkSession, d: str, namespace: str | None = None)
     configure(spark)
     lake = _lake(spark, "marts")
     m = _models(spark, d)
-    models.publish_marts(m, lake, namespace)
-    models.publish_marts(m, lake, namespace)
+    with m.staged_kept():
+        models.publish_marts(m, lake, namespace)
+        models.publish_marts(m, lake, namespace)
     counts = models.row_counts(
         {n: read_table(spark, lake.table(n, namespace)) for n in models.MART_NAMES}, label="table_name"
     )

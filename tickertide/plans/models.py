@@ -40,9 +40,12 @@ class Models:
         raw_comments: DataFrame,
         raw_candles: DataFrame,
         coins: Sequence[Coin] = DEFAULT_COINS,
+        input_roots: Sequence[str] | None = None,
     ):
         self._raw = (raw_posts, raw_comments, raw_candles)
         self.coins = tuple(coins)
+        # Folders the raw logs are read from, when known; used to refuse overwriting them.
+        self.input_roots = list(input_roots) if input_roots is not None else None
 
     @cached_property
     def staged_posts(self) -> DataFrame:
@@ -101,9 +104,10 @@ def build_models(
     raw_comments: DataFrame,
     raw_candles: DataFrame,
     coins: Sequence[Coin] = DEFAULT_COINS,
+    input_roots: Sequence[str] | None = None,
 ) -> Models:
     """The eight models over the given raw logs, built lazily."""
-    return Models(raw_posts, raw_comments, raw_candles, coins)
+    return Models(raw_posts, raw_comments, raw_candles, coins, input_roots)
 
 
 def publish_views(
@@ -118,16 +122,17 @@ def publish_views(
 
 def publish_marts(models: Models, lake: Lake, namespace: str | None = None) -> dict[str, str]:
     """Replace the three mart tables in full under ``namespace`` (the lake default if None)."""
-    return {
-        name: publish_table(getattr(models, name), lake.table(name, namespace)) for name in MART_NAMES
-    }
+    return publish_marts_named(models, lake, MART_NAMES, namespace)
 
 
 def publish_marts_named(
     models: Models, lake: Lake, names: Sequence[str], namespace: str | None = None
 ) -> dict[str, str]:
-    """Replace only the named marts."""
-    return {name: publish_table(getattr(models, name), lake.table(name, namespace)) for name in names}
+    """Replace only the named marts; the models read only the raw logs given to them."""
+    return {
+        name: publish_table(getattr(models, name), lake.table(name, namespace), models.input_roots)
+        for name in names
+    }
 
 
 def read_mart(spark: SparkSession, lake: Lake, name: str, namespace: str | None = None) -> DataFrame:
@@ -160,6 +165,7 @@ def build_and_publish(
         scan_raw_comments(spark, raw_paths["raw_comments"]),
         scan_raw_candles(spark, raw_paths["raw_candles"]),
         coins,
+        input_roots=list(raw_paths.values()),
     )
     publish_views(spark, raw_paths, coins)
     with models.staged_kept():

@@ -82,6 +82,7 @@ def incremental_refresh(
         scan_raw_comments(spark, lake.raw("raw_comments")),
         scan_raw_candles(spark, lake.raw("raw_candles")),
         coins,
+        input_roots=[lake.raw(t) for t in RAW_TABLES],
     )
     publish_views(spark, {t: lake.raw(t) for t in RAW_TABLES}, coins)
     with models.staged_kept():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,14 +42,19 @@ def publish_view(df: DataFrame, name: str) -> str:
     return name
 
 
-def publish_table(df: DataFrame, path: str) -> str:
+def publish_table(df: DataFrame, path: str, input_roots: Sequence[str] | None = None) -> str:
     """Replace the table at ``path`` in full with ``df``.
 
     Refuses to overwrite a path that the plan itself reads, which would destroy its own input.
+    Callers that know the folders the plan reads pass them as ``input_roots``; otherwise the
+    plan's input files are listed (which, for a plan over millions of files, moves every file
+    name to the driver).
     """
     target = _bare(path)
-    for f in df.inputFiles():
-        if _bare(f) == target or _bare(f).startswith(target + "/"):
+    sources = input_roots if input_roots is not None else df.inputFiles()
+    for f in sources:
+        src = _bare(f)
+        if src == target or src.startswith(target + "/") or target.startswith(src + "/"):
             raise ValueError(f"refusing to overwrite {path}: the plan reads from it")
     df.write.mode("overwrite").parquet(path)
     return path
