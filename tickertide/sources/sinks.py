@@ -19,14 +19,17 @@ def append_raw(batch: DataFrame, path: str, skip_empty: bool = False) -> int:
     ``skip_empty`` an empty batch writes nothing at all, not even an empty file. Plans and views
     defined over the log list its files again on their next run.
     """
-    batch = batch.persist()
+    owned = not batch.is_cached  # a batch the caller keeps stays kept
+    if owned:
+        batch = batch.persist()
     try:
         rows = batch.count()
         if rows == 0 and skip_empty:
             return 0
         batch.write.mode("append").parquet(path)
     finally:
-        batch.unpersist()
+        if owned:
+            batch.unpersist()
     batch.sparkSession.catalog.refreshByPath(path)
     return rows
 
