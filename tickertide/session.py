@@ -11,11 +11,14 @@ def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings every job depends on.
 
     * UTC session time zone: hours, epoch conversions and key texts are defined in UTC.
+    * ANSI casts: text that is not a number (such as 'None') fails a numeric cast instead of
+      silently becoming NULL, as staging requires.
     * Adaptive execution with skew-join splitting: hot posts (a megathread can hold a large share
       of all comments) are split at runtime, small build sides are broadcast only after their
       measured size is known, and tiny shuffles are coalesced.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
