@@ -45,7 +45,7 @@ def test_take_while_recent_stops_for_good(spark):
     recs = [{"id": str(t), "created_utc": float(t)} for t in (300, 200, 100, 250)]
     pages = pages_df(spark, [("posts", 1, 7, "t3_x", recs)])
     flat = flatten_listing(pages).withColumn("start_seconds", F.lit(200.0))
-    kept = ingest.take_while_recent(flat, pages)
+    kept = ingest.take_while_recent(flat, ingest.page_summary(pages))
     assert sorted(r["id"] for r in kept.collect()) == ["200", "300"]
 
 
@@ -62,7 +62,7 @@ def test_walk_stops_after_empty_page_or_missing_cursor(spark):
         ],
     )
     flat = flatten_listing(pages).withColumn("start_seconds", F.lit(0.0))
-    kept = ingest.take_while_recent(flat, pages)
+    kept = ingest.take_while_recent(flat, ingest.page_summary(pages))
     assert sorted(r["id"] for r in kept.collect()) == ["a", "b"]
 
 

@@ -526,7 +526,7 @@ def take_while_recent_job(spark: SparkSession, d: str) -> DataFrame:
     now = ingest.landing_now(pages)
     starts = ingest.feed_starts(spark, {"posts": _posts(spark, d), "comments": _comments(spark, d)}, now)
     recs = flatten_listing(pages).join(F.broadcast(starts), "feed")
-    kept = ingest.take_while_recent(recs, pages)
+    kept = ingest.take_while_recent(recs, ingest.page_summary(pages))
     return kept.select("feed", "_batch_id", "page_no", "position", "id", "created_utc")
 
 

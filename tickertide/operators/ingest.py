@@ -13,9 +13,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickertide.functions import as_instant, look_back, to_epoch_seconds, utc_wall_time
 from tickertide.lexicon import TRACKED_SYMBOLS
+from tickertide.sources.landing import parse_listing
 
 DEFAULT_LOOKBACK_HOURS = 24
 DEFAULT_CAP = 1000
@@ -173,22 +175,29 @@ def union_batches(*frames: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- listing walk
 
 
-def page_summary(pages: DataFrame) -> DataFrame:
-    """Per landed page: how many records it lists and its cursor to the next page."""
-    env = F.from_json(F.col("body"), "struct<data: struct<after: string, children: array<string>>>")
-    return pages.select(
+def page_info(parsed: DataFrame) -> DataFrame:
+    """Per parsed page (see ``parse_listing``): how many records it lists and its next cursor."""
+    return parsed.select(
         "feed",
         "_batch_id",
         "page_no",
-        F.coalesce(F.size(env["data"]["children"]), F.lit(0)).alias("n_records"),
-        env["data"]["after"].alias("next_cursor"),
+        F.coalesce(F.size("children"), F.lit(0)).alias("n_records"),
+        "next_cursor",
     )
 
 
-def take_while_recent(records: DataFrame, pages: DataFrame, start_col: str = "start_seconds") -> DataFrame:
+def page_summary(pages: DataFrame) -> DataFrame:
+    """``page_info`` of landed pages, parsing only the page envelope."""
+    return page_info(parse_listing(pages, T.StringType()))
+
+
+def take_while_recent(
+    records: DataFrame, pages_info: DataFrame, start_col: str = "start_seconds"
+) -> DataFrame:
     """Keep records in fetch order (page, then position, per feed and batch) while every record so
     far has a non-NULL ``created_utc`` >= its ``start_col``; stop for good at the first that does
-    not. Pages after an empty page or after a page without a next cursor are never visited.
+    not. Pages after an empty page or after a page without a next cursor are never visited;
+    ``pages_info`` (from ``page_info`` or ``page_summary``) says which pages those are.
 
     Instead of a running window over each batch (one task per batch), two small per-batch
     aggregates give the last visited page and the first failing record; the records are then
@@ -197,8 +206,7 @@ def take_while_recent(records: DataFrame, pages: DataFrame, start_col: str = "st
     """
     keys = ["feed", "_batch_id"]
     last_page = (
-        page_summary(pages)
-        .where((F.col("n_records") == 0) | F.col("next_cursor").isNull())
+        pages_info.where((F.col("n_records") == 0) | F.col("next_cursor").isNull())
         .groupBy(*keys)
         .agg(F.min("page_no").alias("_last_page"))
     )

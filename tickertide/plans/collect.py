@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickertide import schemas
 from tickertide.lexicon import TRACKED_SYMBOLS
@@ -19,25 +18,33 @@ from tickertide.operators.ingest import (
     landing_now,
     select_new_candles,
     symbol_starts,
+    page_info,
     take_while_recent,
 )
-from tickertide.sources import candle_arrays, explode_candles, listing_records
+from tickertide.sources import candle_arrays, explode_candles, parse_listing, records_of
 
 POST_COLUMNS = [f.name for f in schemas.POST_RECORD.fields] + ["_batch_id"]
 COMMENT_COLUMNS = [f.name for f in schemas.COMMENT_RECORD.fields] + ["_batch_id"]
 
 
+RECORDS = {"posts": schemas.POST_RECORD, "comments": schemas.COMMENT_RECORD}
+
+
+def parsed_feed(listing_pages: DataFrame, feed: str) -> DataFrame:
+    """The landed pages of one feed, each parsed once with that feed's declared record schema.
+    Keep (persist) it when it feeds several outputs."""
+    return parse_listing(listing_pages.where(F.col("feed") == feed), RECORDS[feed])
+
+
 def _collect_feed(
     listing_pages: DataFrame,
+    parsed: DataFrame,
     raw_log: DataFrame,
-    feed: str,
-    record: T.StructType,
     hours: int,
 ) -> DataFrame:
-    pages = listing_pages.where(F.col("feed") == feed)
     now = landing_now(listing_pages)
     start = forum_start_seconds(raw_log, now, hours)
-    recs = listing_records(pages, record).select(
+    recs = records_of(parsed).select(
         "feed",
         "_batch_id",
         "page_no",
@@ -45,16 +52,25 @@ def _collect_feed(
         "record.*",
         start.alias("start_seconds"),
     )
-    return take_while_recent(recs, pages)
+    return take_while_recent(recs, page_info(parsed))
 
 
 def collect_posts(
-    listing_pages: DataFrame, raw_posts: DataFrame, hours: int = DEFAULT_LOOKBACK_HOURS
+    listing_pages: DataFrame,
+    raw_posts: DataFrame,
+    hours: int = DEFAULT_LOOKBACK_HOURS,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
     """New post records: each landed batch walked newest first until the first record older than
     the newest stored post (or without a time). Nested fields come as JSON text, the optional
-    ``author_cakeday`` is dropped (it is not part of the declared record), repeats are kept."""
-    kept = _collect_feed(listing_pages, raw_posts, "posts", schemas.POST_RECORD, hours)
+    ``author_cakeday`` is dropped (it is not part of the declared record), repeats are kept.
+
+    ``raw_posts`` only needs ``created_utc`` (a log, or its high-water marks); ``parsed`` may be a
+    kept ``parsed_feed(listing_pages, "posts")``.
+    """
+    if parsed is None:
+        parsed = parsed_feed(listing_pages, "posts")
+    kept = _collect_feed(listing_pages, parsed, raw_posts, hours)
     return kept.select(*POST_COLUMNS)
 
 
@@ -71,10 +87,15 @@ def log_text(v) -> F.Column:
 
 
 def collect_comments(
-    listing_pages: DataFrame, raw_comments: DataFrame, hours: int = DEFAULT_LOOKBACK_HOURS
+    listing_pages: DataFrame,
+    raw_comments: DataFrame,
+    hours: int = DEFAULT_LOOKBACK_HOURS,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
     """New comment records, walked like posts; nothing is dropped from comment records."""
-    kept = _collect_feed(listing_pages, raw_comments, "comments", schemas.COMMENT_RECORD, hours)
+    if parsed is None:
+        parsed = parsed_feed(listing_pages, "comments")
+    kept = _collect_feed(listing_pages, parsed, raw_comments, hours)
     return kept.withColumn("edited", log_text(F.col("edited"))).select(*COMMENT_COLUMNS)
 
 

@@ -19,7 +19,12 @@ from tickertide.operators.ingest import (
     landing_now,
     symbol_starts,
 )
-from tickertide.plans.collect import collect_candles, collect_comments, collect_posts
+from tickertide.plans.collect import (
+    collect_candles,
+    collect_comments,
+    collect_posts,
+    parsed_feed,
+)
 from tickertide.plans.lake import RAW_TABLES, Lake
 from tickertide.plans.marks import read_marks, record_marks
 from tickertide.plans.models import build_models, publish_marts, publish_views, read_mart
@@ -45,20 +50,32 @@ def collect_all(
     small marks tables, never the logs themselves. Every feed resumes from its own log only, so
     appending one feed cannot change what another collects.
     """
+    posts_pages = parsed_feed(listing_pages, "posts").persist()
+    comment_pages = parsed_feed(listing_pages, "comments").persist()
     batches = {
-        "raw_posts": collect_posts(listing_pages, read_marks(spark, lake, "raw_posts")),
-        "raw_comments": collect_comments(listing_pages, read_marks(spark, lake, "raw_comments")),
-        "raw_candles": collect_candles(spark, kline_payloads, read_marks(spark, lake, "raw_candles"), symbols),
+        "raw_posts": collect_posts(
+            listing_pages, read_marks(spark, lake, "raw_posts"), parsed=posts_pages
+        ),
+        "raw_comments": collect_comments(
+            listing_pages, read_marks(spark, lake, "raw_comments"), parsed=comment_pages
+        ),
+        "raw_candles": collect_candles(
+            spark, kline_payloads, read_marks(spark, lake, "raw_candles"), symbols
+        ),
     }
     appended = {}
-    for log, batch in batches.items():
-        batch = batch.persist()
-        try:
-            appended[log] = append_if_nonempty(batch, lake.raw(log))
-            if appended[log]:
-                record_marks(lake, log, batch)
-        finally:
-            batch.unpersist()
+    try:
+        for log, batch in batches.items():
+            batch = batch.persist()
+            try:
+                appended[log] = append_if_nonempty(batch, lake.raw(log))
+                if appended[log]:
+                    record_marks(lake, log, batch)
+            finally:
+                batch.unpersist()
+    finally:
+        posts_pages.unpersist()
+        comment_pages.unpersist()
     return appended
 
 

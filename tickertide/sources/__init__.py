@@ -7,7 +7,9 @@ from tickertide.sources.landing import (
     flatten_listing,
     listing_records,
     nested_values,
+    parse_listing,
     record_keys,
+    records_of,
     infer_records,
 )
 from tickertide.sources.raw import scan_raw, scan_raw_candles, scan_raw_comments, scan_raw_posts
@@ -30,10 +32,12 @@ __all__ = [
     "infer_records",
     "listing_records",
     "nested_values",
+    "parse_listing",
     "publish_table",
     "publish_view",
     "read_table",
     "record_keys",
+    "records_of",
     "scan_raw",
     "scan_raw_candles",
     "scan_raw_comments",

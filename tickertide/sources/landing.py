@@ -63,24 +63,32 @@ def decode_candles(payloads: DataFrame) -> DataFrame:
     return explode_candles(candle_arrays(payloads))
 
 
-def listing_records(pages: DataFrame, record: T.DataType) -> DataFrame:
-    """One row per element of ``data.children`` of every landed page, with the record parsed as
-    ``record`` (a struct schema, or ``StringType`` for its JSON text).
-
-    Adds ``position`` (0-based place in the page) and ``next_cursor`` (the page's ``data.after``);
-    an empty page gives no rows.
-    """
+def parse_listing(pages: DataFrame, record: T.DataType) -> DataFrame:
+    """One row per landed page with its JSON parsed once: ``next_cursor`` (``data.after``) and
+    ``children``, the listed records parsed as ``record`` (a struct schema, or ``StringType`` for
+    their JSON text). Records and per-page facts are both derived from this frame, so a caller
+    that keeps it parses each page only once."""
     env = F.from_json(F.col("body"), schemas.listing_envelope(record))
-    parsed = pages.select(
-        "feed", "_batch_id", "page_no", "fetched_at", env["data"].alias("d")
+    return pages.select(
+        "feed",
+        "_batch_id",
+        "page_no",
+        "fetched_at",
+        env["data"]["after"].alias("next_cursor"),
+        env["data"]["children"].alias("children"),
     )
+
+
+def records_of(parsed: DataFrame) -> DataFrame:
+    """One row per listed record of parsed pages, with ``position`` (0-based place in the page);
+    an empty page gives no rows."""
     return parsed.select(
         "feed",
         "_batch_id",
         "page_no",
         "fetched_at",
-        F.col("d.after").alias("next_cursor"),
-        F.posexplode(F.col("d.children")).alias("position", "child"),
+        F.posexplode("children").alias("position", "child"),
+        "next_cursor",
     ).select(
         "feed",
         "_batch_id",
@@ -92,6 +100,16 @@ def listing_records(pages: DataFrame, record: T.DataType) -> DataFrame:
     )
 
 
+def listing_records(pages: DataFrame, record: T.DataType) -> DataFrame:
+    """One row per element of ``data.children`` of every landed page, with the record parsed as
+    ``record`` (a struct schema, or ``StringType`` for its JSON text).
+
+    Adds ``position`` (0-based place in the page) and ``next_cursor`` (the page's ``data.after``);
+    an empty page gives no rows.
+    """
+    return records_of(parse_listing(pages, record))
+
+
 def flatten_listing(pages: DataFrame) -> DataFrame:
     """One row per listed record with its page, position and the fields the listing walk uses."""
     recs = listing_records(pages, schemas.LISTING_RECORD)
