@@ -40,7 +40,7 @@ def _counts(coins: Sequence[Coin]) -> list[str]:
 def post_mentions(staged_posts: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS) -> DataFrame:
     """Per staged post: its search text (title, one space, body; lower case) and coin counts.
 
-    An alias may span the title and the body, as the reference text joins them with a space.
+    An alias may span the title and the body, since the search text joins them with one space.
     """
     p = staged_posts.select(
         "post_id",
