@@ -127,3 +127,11 @@ def test_publish_refuses_known_input_roots(spark, tmp_path):
     with pytest.raises(ValueError):
         publish_table(spark.range(2), root + "/raw", input_roots=["file://" + root + "/raw/x"])
     publish_table(spark.range(2), root + "/marts/y", input_roots=[root + "/raw/x"])
+
+
+def test_namespace_cannot_take_lake_folders(tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    for bad in ("raw", "_marks", "_work", "a/b"):
+        with pytest.raises(ValueError):
+            lake.table("price_fact", bad)
+    assert lake.table("price_fact").endswith("/marts/price_fact")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("raw_posts", "raw_comments", "raw_candles")
 DEFAULT_NAMESPACE = "marts"
+# Folders of the lake itself, which no namespace of published tables may take.
+RESERVED = ("raw", "_marks", "_work")
 
 
 def snapshot_table(folder: str, name: str) -> str:
@@ -27,7 +29,10 @@ class Lake:
         return f"{self.root}/raw/{table}"
 
     def namespace(self, namespace: str | None = None) -> str:
-        return namespace or self.default_namespace
+        name = namespace or self.default_namespace
+        if name in RESERVED or "/" in name:
+            raise ValueError(f"namespace {name!r} is reserved or not a single folder name")
+        return name
 
     def table(self, name: str, namespace: str | None = None) -> str:
         return f"{self.root}/{self.namespace(namespace)}/{name}"
