@@ -153,3 +153,14 @@ def test_narrow_form_breaks_late_ties_the_same_way(spark):
     narrow = mentions.mention_fact_from_logs(p, c)
     staged = mentions.mention_fact(staging.stage_posts(p), staging.stage_comments(c))
     assert [tuple(r) for r in narrow.collect()] == [tuple(r) for r in staged.collect()]
+
+
+def test_price_marts_ignore_replayed_loads(spark, sf001):
+    from tickertide.operators import prices
+    from tickertide.sources import scan_raw_candles
+
+    k = scan_raw_candles(spark, os.path.join(sf001, "raw_candles.parquet"))
+    base = prices.price_fact(staging.stage_candles(k))
+    replay = prices.price_fact(staging.stage_candles(k.unionByName(k).repartition(7)))
+    assert rowset(base) == rowset(replay)
+    assert base.count() == staging.stage_candles(k).count()

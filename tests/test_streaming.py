@@ -113,3 +113,30 @@ def test_two_candle_runs_both_write(spark, data_root):
     assert runs[1]["rows_appended"] > 0 and runs[1]["wrote"]
     # the second run collects each tracked pair's boundary candle again
     assert 0 < runs[2]["rows_appended"] < runs[1]["rows_appended"] + 1 and runs[2]["wrote"]
+
+
+def test_hourly_stream_restart_adds_nothing(spark, tmp_path, sf001):
+    posts_path = os.path.join(sf001, "raw_posts.parquet")
+    comments_path = os.path.join(sf001, "raw_comments.parquet")
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(posts_path).write.parquet(landing + "/posts")
+    spark.read.parquet(comments_path).write.parquet(landing + "/comments")
+    known = staging.stage_posts(spark.read.schema(schemas.RAW_POSTS).parquet(posts_path)).select("post_id")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        hourly = stream_hourly_mentions(
+            read_landing_stream(spark, landing + "/posts", schemas.RAW_POSTS),
+            read_landing_stream(spark, landing + "/comments", schemas.RAW_COMMENTS),
+            known,
+        )
+        q = (
+            hourly.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", ckpt).trigger(availableNow=True).start(out)
+        )
+        run_available(q)
+        return spark.read.parquet(out).count()
+
+    first = run()
+    assert first > 0
+    assert run() == first
