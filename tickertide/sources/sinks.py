@@ -49,7 +49,11 @@ def append_if_nonempty(batch: DataFrame, path: str) -> int:
 
 
 def publish_view(df: DataFrame, name: str) -> str:
-    """Name a model without storing it; readers of the name re-run its plan."""
+    """Name a DataFrame without storing it; readers of the name re-run its plan.
+
+    The plan keeps the file listing of the moment it was built, so rows appended to its inputs
+    later are not seen; ``tickertide.plans.views`` registers SQL views that do follow appends.
+    """
     df.createOrReplaceTempView(name)
     return name
 
