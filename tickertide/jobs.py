@@ -370,6 +370,15 @@ def order_by_hour_job(spark: SparkSession, d: str) -> DataFrame:
     return mentions.mention_fact_from_logs(_posts(spark, d), _comments(spark, d))
 
 
+def late_rows_job(spark: SparkSession, d: str) -> DataFrame:
+    """Per load of the raw post and comment logs: rows, and rows older than the log's high-water
+    mark before that load (what a resume-from-newest collector skips)."""
+    configure(spark)
+    return quality.late_rows(_posts(spark, d), "raw_posts").unionByName(
+        quality.late_rows(_comments(spark, d), "raw_comments")
+    )
+
+
 def check_unique_job(spark: SparkSession, d: str) -> DataFrame:
     """Staged post ids occurring more than once."""
     configure(spark)

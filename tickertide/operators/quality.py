@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNIQUE = "unique"
@@ -109,3 +109,36 @@ def quality_report(
                 )
     report = reduce(DataFrame.unionByName, parts)
     return report.select("*", _status(F.col("failures")).alias("status"))
+
+
+def late_rows(raw: DataFrame, log: str, time_col: str = "created_utc") -> DataFrame:
+    """Per load of an append-only log (``_batch_id`` in load order): its rows, and how many are
+    older than the log's high-water mark before that load, i.e. the records a collector resuming
+    from that mark would have skipped (or a retried load repeated).
+
+    The log is first reduced to one row per load (partial aggregation); the running maximum over
+    earlier loads is a window over that small per-load table, and the per-load late counts come
+    from joining it back to the rows (adaptive execution broadcasts the per-load table by its
+    measured size).
+    """
+    per_load = raw.groupBy("_batch_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max(time_col).alias("_load_max")
+    )
+    earlier = Window.orderBy("_batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_load.select(
+        "_batch_id", "rows", F.max("_load_max").over(earlier).alias("prior_high_water")
+    )
+    late = (
+        raw.select("_batch_id", time_col)
+        .join(marks.select("_batch_id", "prior_high_water"), "_batch_id")
+        .where(F.col(time_col) < F.col("prior_high_water"))
+        .groupBy("_batch_id")
+        .agg(F.count(F.lit(1)).alias("late_rows"))
+    )
+    return marks.join(late, "_batch_id", "left").select(
+        F.lit(log).alias("log"),
+        "_batch_id",
+        "rows",
+        F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
+        "prior_high_water",
+    )
