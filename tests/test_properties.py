@@ -164,3 +164,11 @@ def test_price_marts_ignore_replayed_loads(spark, sf001):
     replay = prices.price_fact(staging.stage_candles(k.unionByName(k).repartition(7)))
     assert rowset(base) == rowset(replay)
     assert base.count() == staging.stage_candles(k).count()
+
+
+def test_narrow_comment_mentions_equal_staged_form(spark, odd):
+    p, c = _raw(spark, odd)
+    narrow = mentions.comment_mentions_from_logs(p, c)
+    staged = mentions.comment_mentions(staging.stage_posts(p), staging.stage_comments(c))
+    assert narrow.columns == staged.columns
+    assert rowset(narrow) == rowset(staged)

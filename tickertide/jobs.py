@@ -325,7 +325,7 @@ def comment_mentions_job(spark: SparkSession, d: str) -> DataFrame:
     """Coin mention counts of every staged comment on a collected post; posts without comments
     keep an empty row."""
     configure(spark)
-    return _models(spark, d).comment_mentions
+    return mentions.comment_mentions_from_logs(_posts(spark, d), _comments(spark, d))
 
 
 def attach_comments_job(spark: SparkSession, d: str) -> DataFrame:
@@ -388,7 +388,8 @@ def check_unique_job(spark: SparkSession, d: str) -> DataFrame:
 def check_not_null_job(spark: SparkSession, d: str) -> DataFrame:
     """Comment-mention rows without a comment id (posts without comments)."""
     configure(spark)
-    return quality.check_not_null(_models(spark, d).comment_mentions, "comment_id")
+    rows = mentions.comment_mentions_from_logs(_posts(spark, d), _comments(spark, d))
+    return quality.check_not_null(rows, "comment_id")
 
 
 # ------------------------------------------------------------------ marts

@@ -199,6 +199,34 @@ def comment_facts(raw_comments: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS
     )
 
 
+def comment_mentions_from_logs(
+    raw_posts: DataFrame, raw_comments: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS
+) -> DataFrame:
+    """``comment_mentions(stage_posts(raw_posts), stage_comments(raw_comments))`` computed
+    narrowly: one staged post per distinct raw id needs no post dedup, and the comment dedup
+    leaves out link_title, which no output column depends on."""
+    post_ids = raw_posts.select("id").distinct().select(clean_string(F.col("id")).alias("post_id"))
+    narrow = raw_comments.select("id", "created_utc", "_batch_id", *_COMMENT_FACT_TIES)
+    w = dedup_earliest(narrow, _COMMENT_FACT_TIES)
+    comments = w.select(
+        clean_string(F.col("id")).alias("comment_id"),
+        clean_string(strip_prefix(F.col("link_id"))).alias("post_id"),
+        from_epoch_seconds(F.col("created_utc")).alias("comment_time"),
+        F.col("ups").cast("long").alias("num_comment_upvotes"),
+        unicode_lower(F.coalesce(clean_string(F.col("body")), F.lit(""))).alias("full_comment_text"),
+    )
+    counted = comments.select("*", *count_columns(F.col("full_comment_text"), coins))
+    joined = left_join_hot_right(post_ids, counted, "post_id")
+    return joined.select(
+        "comment_id",
+        "post_id",
+        "comment_time",
+        "num_comment_upvotes",
+        "full_comment_text",
+        *_counts(coins),
+    )
+
+
 def post_copies(raw_posts: DataFrame) -> DataFrame:
     """How many staged posts share each post_id: one staged post per distinct raw id, and raw ids
     differing only by padding trim to the same post_id. A distinct over one column, not a dedup."""
