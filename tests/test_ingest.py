@@ -1,4 +1,7 @@
-"""Incremental collection: resume points, the listing walk, candle decoding and capping."""
+"""Incremental collection: resume points, the listing walk, candle decoding and capping.
+
+The listing pages and candle responses built here are made up for the tests.
+"""
 
 import datetime as dt
 import json
