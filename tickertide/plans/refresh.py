@@ -28,6 +28,7 @@ from tickertide.plans.collect import (
 from tickertide.plans.lake import RAW_TABLES, Lake
 from tickertide.plans.marks import read_marks, record_marks
 from tickertide.plans.models import build_models, publish_marts, publish_views, read_mart
+from tickertide.session import ensure_checkpoint_dir
 from tickertide.sources import (
     append_if_nonempty,
     decode_candles,
@@ -129,6 +130,7 @@ def backfill_candles(
     """
     if cap < 2:
         raise ValueError("cap must be at least 2, or a round could never pass its boundary candle")
+    ensure_checkpoint_dir(spark)
     log_path = lake.raw("raw_candles")
     now = landing_now(kline_payloads)
     tracked = filter_symbols(kline_payloads, symbols)

@@ -43,6 +43,15 @@ def shared_root(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` usable: when the context has no checkpoint directory yet
+    (``spark.checkpoint.dir`` set after the context started), point it at the shared root."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(spark))
+    return sc.getCheckpointDir()
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one run's outputs; never reused."""
     return f"{shared_root(spark)}/tickertide-{label}-{uuid.uuid4().hex[:12]}"
