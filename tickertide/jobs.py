@@ -332,7 +332,7 @@ def attach_comments_job(spark: SparkSession, d: str) -> DataFrame:
     """Every staged post with each of its staged comments (or once, without)."""
     configure(spark)
     return mentions.attach_comments(
-        staging.stage_posts(_posts(spark, d)), staging.stage_comments(_comments(spark, d))
+        staging.stage_posts(_posts(spark, d)), mentions.staged_comments_narrow(_comments(spark, d))
     )
 
 

@@ -199,23 +199,33 @@ def comment_facts(raw_comments: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS
     )
 
 
-def comment_mentions_from_logs(
-    raw_posts: DataFrame, raw_comments: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS
-) -> DataFrame:
-    """``comment_mentions(stage_posts(raw_posts), stage_comments(raw_comments))`` computed
-    narrowly: one staged post per distinct raw id needs no post dedup, and the comment dedup
-    leaves out link_title, which no output column depends on."""
-    post_ids = raw_posts.select("id").distinct().select(clean_string(F.col("id")).alias("post_id"))
+def staged_comments_narrow(raw_comments: DataFrame) -> DataFrame:
+    """The staged comment columns other than post_title, deduplicated without link_title (the last
+    tie-breaker, on which none of these columns depends), so post titles are never shuffled."""
     narrow = raw_comments.select("id", "created_utc", "_batch_id", *_COMMENT_FACT_TIES)
     w = dedup_earliest(narrow, _COMMENT_FACT_TIES)
-    comments = w.select(
+    return w.select(
         clean_string(F.col("id")).alias("comment_id"),
         clean_string(strip_prefix(F.col("link_id"))).alias("post_id"),
         from_epoch_seconds(F.col("created_utc")).alias("comment_time"),
+        clean_string(F.col("author")).alias("comment_author"),
+        clean_string(F.col("body")).alias("comment_text"),
         F.col("ups").cast("long").alias("num_comment_upvotes"),
-        unicode_lower(F.coalesce(clean_string(F.col("body")), F.lit(""))).alias("full_comment_text"),
     )
-    counted = comments.select("*", *count_columns(F.col("full_comment_text"), coins))
+
+
+def staged_post_ids(raw_posts: DataFrame) -> DataFrame:
+    """The post_id of every staged post: one staged post per distinct raw id, so no dedup."""
+    return raw_posts.select("id").distinct().select(clean_string(F.col("id")).alias("post_id"))
+
+
+def comment_mentions_from_logs(
+    raw_posts: DataFrame, raw_comments: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS
+) -> DataFrame:
+    """``comment_mentions(stage_posts(raw_posts), stage_comments(raw_comments))`` computed
+    narrowly: staged post ids need no post dedup, and the comment dedup leaves out link_title."""
+    post_ids = staged_post_ids(raw_posts)
+    counted = counted_comments(staged_comments_narrow(raw_comments), coins)
     joined = left_join_hot_right(post_ids, counted, "post_id")
     return joined.select(
         "comment_id",
