@@ -89,3 +89,21 @@ def test_padded_ids_dedup_separately(spark):
 def test_staged_posts_keep_null_text(spark):
     sp = staging.stage_posts(rows.golden_posts(spark)).where(F.col("post_id") == "p3").first()
     assert sp["post_title"] == "Solar" and sp["body_text"] is None
+
+
+def test_late_rows_per_load(spark):
+    # made-up loads: batch 1 sets the mark at T0+100; batch 2 brings one older row, one untimed
+    # row and one newer row; batch 3 brings a row older than batch 2's newest
+    p = rows.posts(
+        spark,
+        [
+            ("a", rows.T0 + 100, "u", "t", None, None, 0.5, 1, 0, 1),
+            ("b", rows.T0 + 50, "u", "t", None, None, 0.5, 1, 0, 1),
+            ("c", rows.T0 + 90, "u", "t", None, None, 0.5, 1, 0, 2),
+            ("d", None, "u", "t", None, None, 0.5, 1, 0, 2),
+            ("e", rows.T0 + 200, "u", "t", None, None, 0.5, 1, 0, 2),
+            ("f", rows.T0 + 150, "u", "t", None, None, 0.5, 1, 0, 3),
+        ],
+    )
+    got = {r["_batch_id"]: (r["rows"], r["late_rows"], r["prior_high_water"]) for r in quality.late_rows(p, "raw_posts").collect()}
+    assert got == {1: (2, 0, None), 2: (3, 1, rows.T0 + 100), 3: (1, 1, rows.T0 + 200)}
