@@ -28,8 +28,15 @@ from tickertide.session import configure
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tickertide")
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("refresh", "build", "backfill", "quality", "init"):
-        s = sub.add_parser(name)
+    helps = {
+        "refresh": "collect a landing into the raw logs, then rebuild views and marts",
+        "build": "rebuild views and marts from the raw logs",
+        "backfill": "repeat the capped candle collection until every pair has caught up",
+        "quality": "evaluate the seventeen declared rules on the models",
+        "init": "compute the high-water marks of logs loaded by other means",
+    }
+    for name, text in helps.items():
+        s = sub.add_parser(name, help=text)
         s.add_argument("--lake", required=True, help="lake root folder")
         s.add_argument("--namespace", default=None, help="namespace of the marts")
         if name in ("refresh",):
