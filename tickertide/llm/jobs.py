@@ -6,6 +6,8 @@ subpackage to a whole table, with the parameters that production runs use.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tickertide.llm.decontaminate import find_benchmark_passages
 from tickertide.llm.line_dedup import LineIndex, drop_common_lines
 from tickertide.llm.near_duplicates import near_duplicates
 from tickertide.llm.tables import table
+from tickertide.llm.token_files import read_token_files, write_token_files
+from tickertide.session import new_run_dir
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +39,15 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
     )
+
+
+def tokenizer_path() -> str:
+    """The tokenizer file that token ids come from, in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def write_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, read them back, and give each one's place, length and checksum."""
+    folder = new_run_dir(spark, "token-files")
+    write_token_files(table(spark, data_dir, "documents"), folder, tokenizer_path())
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -62,8 +62,10 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(steps), np.cumprod(back)
 
 
-def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, offsets of the rows in them) of consecutive rows, about a megabyte each.
+def text_slices(
+    column: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, offsets of the rows in them) of consecutive rows, ``slice_bytes`` or so each.
 
     A NULL text counts as empty. A text is never cut, so a longer one makes a slice by itself.
     """
@@ -77,7 +79,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
     data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8)
     row = 0
     while row < len(column):
-        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE_BYTES, side="right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + slice_bytes, side="right")) - 1)
         yield row, data[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row]
         row = stop
 
