@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.llm.decontaminate import find_benchmark_passages
 from tickertide.llm.line_dedup import LineIndex, drop_common_lines
+from tickertide.llm.mix_sources import mix_sources
 from tickertide.llm.near_duplicates import near_duplicates
+from tickertide.llm.secrets import Ledger, secrets_by_document
 from tickertide.llm.tables import table
 from tickertide.llm.token_files import read_token_files, write_token_files
 from tickertide.session import new_run_dir
@@ -51,3 +53,27 @@ def write_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "token-files")
     write_token_files(table(spark, data_dir, "documents"), folder, tokenizer_path())
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, its source's words and target, and the words that the mix takes of it."""
+    return mix_sources(table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many secrets of each kind its text holds, and where they all lie."""
+    docs = table(spark, data_dir, "documents")
+    found = secrets_by_document(docs, Ledger().scan(docs))
+    base = ("assign", "access", "hex")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(k)).cast("long").alias(f"n_{k}") for k in base]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(of(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

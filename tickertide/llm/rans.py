@@ -14,28 +14,31 @@ import numpy as np
 LANES = 2048
 MARK_STEPS = 128
 BITS = 20
+FIELD = BITS + 1
+_FIELD, _FIELDS, _IN_FIELD = np.uint64(FIELD), np.uint64(2 * FIELD), np.uint64((1 << FIELD) - 1)
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 
 
 @dataclass(frozen=True)
 class Model:
-    """Slots of each symbol, where they begin, and the symbol of each slot."""
+    """How the slots are shared out, packed so that coding a symbol looks up one number."""
 
-    slots: np.ndarray
-    begin: np.ndarray
-    symbol: np.ndarray
+    symbols: np.ndarray  # of each symbol: its number of slots, and in the low 32 bits the first one
+    slots: np.ndarray  # of each slot: its symbol, the symbol's number of slots, and its place in them
 
     @classmethod
     def of(cls, counts: np.ndarray) -> Model:
         """From how often each symbol occurs; a symbol that occurs has at least one slot."""
         used = counts > 0
         free = (1 << BITS) - int(used.sum())
-        slots = np.where(used, 1 + counts.astype(object) * free // max(int(counts.sum()), 1), 0).astype(np.int64)
-        if len(slots):
-            slots[np.argmax(slots)] += (1 << BITS) - slots.sum()
-        begin = np.cumsum(slots) - slots
-        return cls(slots.astype(np.uint64), begin.astype(np.uint64), np.repeat(np.arange(len(slots)), slots))
+        size = np.where(used, 1 + counts.astype(object) * free // max(int(counts.sum()), 1), 0).astype(np.int64)
+        if len(size):
+            size[np.argmax(size)] += (1 << BITS) - size.sum()
+        begin = np.cumsum(size) - size
+        place = np.arange(size.sum()) - np.repeat(begin, size)
+        slots = np.repeat(np.arange(len(size)) << 2 * FIELD | size << FIELD, size) | place
+        return cls((size << 32 | begin).astype(np.uint64), slots.astype(np.uint64))
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,8 @@ def encode(symbols: np.ndarray, model: Model) -> Coded:
     out, places, states, sent = [], [], [], 0
     for step in range(-(-len(symbols) // LANES) - 1, -1, -1):
         now = symbols[step * LANES : (step + 1) * LANES]
-        x, slots = state[: len(now)], model.slots.take(now)
+        x, entry = state[: len(now)], model.symbols.take(now)
+        slots = entry >> _WORD
         full = x >= slots << np.uint64(63 - BITS)
         if full.any():
             out.append(x[full].astype(np.uint32))
@@ -63,7 +67,7 @@ def encode(symbols: np.ndarray, model: Model) -> Coded:
         high = x // slots
         x -= high * slots
         x += high << np.uint64(BITS)
-        x += model.begin.take(now)
+        x += entry & np.uint64(2**32 - 1)
         if step % MARK_STEPS == 0:
             states.append(state.copy())
             places.append(sent)
@@ -84,12 +88,11 @@ def decode(coded: Coded, model: Model, first: int = 0, count: int | None = None)
     for start in range(begin, stop, LANES):
         x = state[: min(LANES, coded.size - start)]
         slot = (x & np.uint64((1 << BITS) - 1)).view(np.int64)
-        now = model.symbol.take(slot)
-        out[start - begin : start - begin + len(now)] = now
+        entry = model.slots.take(slot)
+        out[start - begin : start - begin + len(x)] = entry >> _FIELDS
         x >>= np.uint64(BITS)
-        x *= model.slots.take(now)
-        x += slot.view(np.uint64)
-        x -= model.begin.take(now)
+        x *= entry >> _FIELD & _IN_FIELD
+        x += entry & _IN_FIELD
         low = np.flatnonzero(x < _LOW)
         x[low] = (x[low] << _WORD) | words[at : at + len(low)]
         at += len(low)
