@@ -15,6 +15,7 @@ from tickertide.llm.decontaminate import find_benchmark_passages
 from tickertide.llm.line_dedup import LineIndex, drop_common_lines
 from tickertide.llm.mix_sources import mix_sources
 from tickertide.llm.near_duplicates import near_duplicates
+from tickertide.llm.nearest import nearest_neighbours
 from tickertide.llm.secrets import Ledger, secrets_by_document
 from tickertide.llm.tables import table
 from tickertide.llm.token_files import read_token_files, write_token_files
@@ -77,3 +78,8 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *counts, F.sha2(listed(of(*base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, by cosine."""
+    return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
