@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.llm.decontaminate import find_benchmark_passages
+from tickertide.llm.language import label_languages, learn_languages
 from tickertide.llm.line_dedup import LineIndex, drop_common_lines
 from tickertide.llm.mix_sources import mix_sources
 from tickertide.llm.near_duplicates import near_duplicates
 from tickertide.llm.nearest import nearest_neighbours
+from tickertide.llm.quality import learn_quality, score_quality
 from tickertide.llm.secrets import Ledger, secrets_by_document
 from tickertide.llm.tables import table
 from tickertide.llm.token_files import read_token_files, write_token_files
@@ -83,3 +85,23 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding, by cosine."""
     return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by its text, from a model that never saw a quarter of the documents."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = label_languages(docs, learn_languages(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+#: What the documents table says of a document besides its text.
+METADATA = ["lang", "source", "n_chars"]
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its quality by text, by metadata and by both, and whether it is good enough to keep."""
+    docs = table(spark, data_dir, "documents")
+    model = learn_quality(docs, table(spark, data_dir, "labels"), METADATA)
+    scored = score_quality(docs, model, METADATA)
+    return scored.select("doc_id", "text_score", "metadata_score", "quality_score", "accepted")
