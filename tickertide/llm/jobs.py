@@ -21,6 +21,7 @@ from tickertide.llm.quality import learn_quality, score_quality
 from tickertide.llm.secrets import Ledger, secrets_by_document
 from tickertide.llm.tables import table
 from tickertide.llm.token_files import read_token_files, write_token_files
+from tickertide.llm.wrappers import extract_main_text
 from tickertide.session import new_run_dir
 
 
@@ -105,3 +106,9 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_quality(docs, table(spark, data_dir, "labels"), METADATA)
     scored = score_quality(docs, model, METADATA)
     return scored.select("doc_id", "text_score", "metadata_score", "quality_score", "accepted")
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in characters."""
+    found = extract_main_text(table(spark, data_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
