@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,12 +31,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints; jobs keep their outputs under it.
 
     Reads the session's checkpoint directory (``spark.checkpoint.dir`` or one set with
-    ``setCheckpointDir``). Machine-local temporary folders are never used: on a cluster they are
-    not visible to other executors and vanish with them.
+    ``setCheckpointDir``). Only a session that runs on one machine, with a local master, gets a
+    fresh temporary folder where none is set: on a cluster such a folder is not visible to other
+    executors and vanishes with them, so there a missing setting is an error.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickertide-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
