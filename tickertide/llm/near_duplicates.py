@@ -211,7 +211,7 @@ def near_duplicates(
     )
     texts = docs.withColumnRenamed("doc_id", "member")
     found = written(
-        dealt.join(texts, "member").select("pivot", "block", "member", "text")
+        dealt.hint("shuffle_hash").join(texts, "member").select("pivot", "block", "member", "text")
         .groupBy("pivot", "block").applyInArrow(_links_within(width, percent), "a long, b long"),
         "links",
     )
