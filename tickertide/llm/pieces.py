@@ -3,21 +3,23 @@
 Such a tokenizer first splits a text into words, numbers, punctuation and white space, and encodes
 each by itself. Texts are cut here at places where that split is certain to fall whatever lies
 around them, the distinct pieces are encoded by the library once per worker, and the ids of each
-text are put together from them.
+text are put together from them. Pieces are told apart by 64-bit hashes, of which a worker keeps at
+most ``MAX_PIECES``: a new piece is taken for a known one less than once in 10**12 times.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tickertide.llm.words import text_slices
+from tickertide.llm.words import EXACT_BYTES, span_hashes, text_slices
 
-SLICE_BYTES = 16 << 20
-MAX_PIECES = 2_000_000
+SLICE_BYTES = 4 << 20
+MAX_PIECES = 1_500_000
 
 _LETTER, _DIGIT, _MARK, _SPACE, _BREAK = 1, 2, 3, 4, 5
 
@@ -59,7 +61,7 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes text columns, remembering the ids of the pieces seen."""
+    """Encodes text columns, remembering the ids of the pieces seen in a hash table of arrays."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -67,35 +69,68 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.ends, self.used = np.zeros(1 << 16, dtype=np.uint32), np.zeros(1 << 16, dtype=np.int64), 0
-
-    def _learn(self, pieces: list[str]) -> None:
+        self.hashes, self.rows = np.zeros(1 << 20, dtype=np.uint64), np.zeros(1 << 20, dtype=np.int32)
+        self.ids, self.ends, self.known = np.zeros(1 << 16, dtype=np.uint32), np.zeros(1 << 16, dtype=np.int64), 0
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Row of each piece, or -1."""
+        rows, at = np.full(len(hashes), -1, dtype=np.int32), self._place(hashes)
+        open_, wanted = np.arange(len(hashes)), hashes
+        while len(open_):
+            there = self.hashes[at]
+            hit = there == wanted
+            rows[open_[hit]] = self.rows[at[hit]]
+            on = ~hit & (there != 0)
+            open_, wanted, at = open_[on], wanted[on], (at[on] + 1) & (len(self.hashes) - 1)
+        return rows
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        flat = np.array([x for ids in found for x in ids], dtype=np.uint32)
-        first = len(self.known)
-        while self.used + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while first + len(pieces) + 1 > len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[self.used : self.used + len(flat)] = flat
-        self.ends[first + 1 : first + len(pieces) + 1] = self.used + np.cumsum([len(ids) for ids in found])
-        self.used += len(flat)
-        self.known.update(zip(pieces, range(first, first + len(pieces))))
+        flat = np.fromiter(chain.from_iterable(found), dtype=np.uint32)
+        used = int(self.ends[self.known])
+        if used + len(flat) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(flat), dtype=np.uint32)])
+        self.ids[used : used + len(flat)] = flat
+        last = self.known + len(pieces)
+        if last >= len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros(last + 1, dtype=np.int64)])
+        self.ends[self.known + 1 : last + 1] = used + np.cumsum([len(ids) for ids in found])
+        if 2 * last > len(self.hashes):
+            old, size = np.flatnonzero(self.hashes), 1 << (4 * last).bit_length()
+            before, self.hashes = (self.hashes[old], self.rows[old]), np.zeros(size, dtype=np.uint64)
+            self.rows = np.zeros(size, dtype=np.int32)
+            self._put(*before)
+        self._put(hashes, np.arange(self.known, last, dtype=np.int32))
+        self.known = last
+
+    def _place(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes & np.uint64(len(self.hashes) - 1)).astype(np.int64)
+
+    def _put(self, hashes: np.ndarray, rows: np.ndarray) -> None:
+        at = self._place(hashes)
+        while len(rows):
+            _, first = np.unique(at, return_index=True)
+            first = first[self.hashes[at[first]] == 0]
+            self.hashes[at[first]], self.rows[at[first]] = hashes[first], rows[first]
+            on = np.ones(len(rows), dtype=bool)
+            on[first] = False
+            hashes, rows, at = hashes[on], rows[on], (at[on] + 1) & (len(self.hashes) - 1)
 
     def encode(self, column: pa.Array, end_id: int):
         """(ids, offsets) slice by slice: each text's ids followed by ``end_id``; NULL counts as empty."""
         for _, data, offsets in text_slices(column, SLICE_BYTES):
-            if len(self.known) > MAX_PIECES:
+            if self.known > MAX_PIECES:
                 self._forget()
             starts = piece_starts(data, offsets)
-            bounds = np.append(starts, len(data)).astype(np.int32)
-            pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data)))
-            coded = pieces.dictionary_encode()
-            names = coded.dictionary.to_pylist()
-            if new := [x for x in names if x not in self.known]:
-                self._learn(new)
-            rows = np.array([self.known[x] for x in names], dtype=np.int64)[coded.indices.to_numpy()]
+            stops = np.append(starts[1:], len(data))[: len(starts)]
+            hashes = np.maximum(span_hashes(data, starts, stops, EXACT_BYTES), 1)
+            rows = self._find(hashes)
+            new = np.flatnonzero(rows < 0)
+            if len(new):
+                names, first = np.unique(hashes[new], return_index=True)
+                raw, spans = data.tobytes(), zip(starts[new[first]].tolist(), stops[new[first]].tolist())
+                self._learn(names, [raw[a:b].decode() for a, b in spans])
+                rows[new] = self._find(hashes[new])
             begin = self.ends[rows]
             sizes = self.ends[rows + 1] - begin
             ends = np.concatenate([[0], np.cumsum(sizes)])

@@ -34,7 +34,9 @@ def lower_ascii() -> np.ndarray:
     return table
 
 
-_BYTE_VALUES = mix(np.arange(256, dtype=np.uint64), 1)[lower_ascii()]
+#: What a byte adds to a hash; the second table reads A-Z as a-z.
+EXACT_BYTES = mix(np.arange(256, dtype=np.uint64), 1)
+LOWER_BYTES = EXACT_BYTES[lower_ascii()]
 
 
 def non_space_bytes() -> np.ndarray:
@@ -98,12 +100,12 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> t
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte span, A-Z read as a-z."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, byte_values: np.ndarray = LOWER_BYTES) -> np.ndarray:
+    """64-bit hash of each byte span, by default with A-Z read as a-z."""
     size = 1 << max(20, int(len(data)).bit_length())
     powers, inverse = _powers(size)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
+    np.cumsum(byte_values[data] * powers[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
