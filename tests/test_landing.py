@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickertide import jobs, schemas
-from tickertide.sources import infer_records, listing_records
+from tickertide.sources import decode_candles, infer_records, listing_records
 
 
 def test_nested_values_parse_back_to_the_source(spark, sf001):
@@ -55,3 +55,19 @@ def test_key_inventory_counts_optional_keys(spark, sf001):
     assert counts["id"] == n and 0 < counts.get("author_cakeday", 0) < n
     dropped = jobs.drop_optional_job(spark, sf001)
     assert dropped.where(F.col("fields").contains("author_cakeday")).count() == 0
+
+
+def test_only_whole_valid_candle_bodies_decode(spark):
+    # made-up responses: all but the first two are no valid list of lists
+    candle = '[1704067200000,"1","2","0.5","1.5","9",0,"0",7,"0","0","0"]'
+    bodies = [f"[{candle}]", f" [{candle},null] ", f"[{candle}] x", f"[{candle}][{candle}]", f"[{candle}],[{candle}]", f"[{candle}]}}",
+              f"[{candle}]".replace('"', "'"), "[[NaN]]", "[null]", "null", "", '{"code":-7}', None]
+    rows = spark.createDataFrame([("BTCUSDT", b, k, None) for k, b in enumerate(bodies)], schemas.KLINE_PAYLOADS)
+    assert sorted(r["_batch_id"] for r in decode_candles(rows).collect()) == [0, 1]
+
+
+def test_record_tables_have_no_key_limit(spark):
+    # made-up record with more keys than any forum record has
+    text = "{" + ",".join(f'"k{i}":{i}' for i in range(300)) + ',"list":[1],"none":null}'
+    table = infer_records(spark.createDataFrame([(text,), ('{"k0":1.5}',)], "record string"))
+    assert len(table.columns) == 302 and table.where("k1 IS NULL").count() == 1

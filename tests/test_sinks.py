@@ -135,3 +135,25 @@ def test_namespace_cannot_take_lake_folders(tmp_path):
         with pytest.raises(ValueError):
             lake.table("price_fact", bad)
     assert lake.table("price_fact").endswith("/marts/price_fact")
+
+
+def test_views_read_files_that_lack_columns(spark, tmp_path, sf001):
+    wide = spark.read.parquet(os.path.join(sf001, "raw_comments.parquet"))
+    for k, parts in enumerate(([wide.drop("link_title"), wide], [wide, wide.drop("link_title")], [wide.drop("link_title")])):
+        path = str(tmp_path / f"log{k}")
+        for part in parts:
+            part.coalesce(1).write.mode("append").parquet(path)
+        publish_views(spark, {"raw_comments": path, **{t: os.path.join(sf001, f"{t}.parquet") for t in ("raw_posts", "raw_candles")}})
+        assert spark.table("staged_comments").count() == wide.select("id").distinct().count()
+
+
+def test_large_text_is_appended_by_several_tasks(spark, tmp_path):
+    target = str(tmp_path / "log")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        append_raw(spark.range(400).select("id", F.expr("array_join(transform(sequence(1, 200), x -> sha2(string(id * 1000 + x), 512)), ' ')").alias("body")).coalesce(1), target)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert sum(f.endswith(".parquet") for f in os.listdir(target)) > 1
+    assert spark.read.parquet(target).count() == 400

@@ -1,14 +1,24 @@
-"""Streams: exactly-once ingest across restarts, dedup within a delay, hourly windows."""
+"""Streams: exactly-once ingest across restarts, dedup within a delay, hourly totals."""
 
 import os
+import shutil
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickertide import schemas
-from tickertide.operators import mentions, staging
 from tickertide.sources import decode_candles, flatten_listing
-from tickertide.streaming import ingest_candles_stream, ingest_listing_stream, run_available, stream_hourly_mentions
-from tickertide.streaming.ingest import read_landing_stream
+from tickertide.streaming import (
+    ingest_candles_stream,
+    ingest_listing_stream,
+    mention_events,
+    read_hourly_mentions,
+    read_landing_stream,
+    run_available,
+    stream_dedup,
+    write_hourly_mentions,
+)
 
 
 def rowset(df):
@@ -40,70 +50,61 @@ def test_candle_stream_equals_batch_decode(spark, tmp_path, sf001):
     assert rowset(spark.read.parquet(target)) == rowset(decode_candles(payloads))
 
 
-def test_closed_hours_equal_batch(spark, tmp_path):
-    # made-up forum rows: on time, no repeats, every comment on a known post
-    t0 = 1704067200.0
-    posts = spark.createDataFrame(
-        [("p1", t0 + 10, "u", "btc", "eth", None, 0.5, 1, 0, 1), ("p2", t0 + 4000, "u", "sol", None, None, 0.5, 1, 0, 1),
-         ("late", t0 + 10 * 86400, "u", "x", None, None, 0.5, 1, 0, 1)],
-        schemas.RAW_POSTS,
-    )
-    comments = spark.createDataFrame(
-        [("c1", "t3_p1", t0 + 20, "a", "btc btc", 1, "t", 1), ("c2", "t3_p2", t0 + 4100, "a", "xrp", 1, "t", 1),
-         ("c3", "t3_late", t0 + 10 * 86400, "a", "x", 1, "t", 1)],
-        schemas.RAW_COMMENTS,
-    )
-    posts.write.parquet(str(tmp_path / "posts"))
-    comments.write.parquet(str(tmp_path / "comments"))
-    known = staging.stage_posts(posts).select("post_id")
-    hourly = stream_hourly_mentions(
-        read_landing_stream(spark, str(tmp_path / "posts"), schemas.RAW_POSTS),
-        read_landing_stream(spark, str(tmp_path / "comments"), schemas.RAW_COMMENTS),
-        known,
-        delay="1 hour",
-    )
-    # both streams carry a far-future record, so both watermarks pass the hours of day one
-    q = (
-        hourly.writeStream.format("memory").queryName("hourly_test").outputMode("append")
-        .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    got = {r["hour"]: tuple(r)[1:] for r in spark.table("hourly_test").collect()}
-    batch = mentions.mention_fact(staging.stage_posts(posts), staging.stage_comments(comments))
-    want = {r["hour"]: tuple(r)[1:] for r in batch.collect() if r["hour"] is not None and r["hour"].day == 1}
-    assert got == want
-
-
-def test_stream_dedup_drops_repeats_within_the_delay(spark, tmp_path):
-    from tickertide.functions import from_epoch_seconds
-    from tickertide.streaming import stream_dedup
-
-    # made-up comment log: repeats of c1 and c2 (one retried load), one untimed copy, a late repeat
-    t0 = 1704067200.0
-    rows = [
-        ("c1", "t3_a", t0, "u", "x", 1, "t", 1),
-        ("c1", "t3_a", t0, "u", "x", 2, "t", 2),
-        ("c2", "t3_a", t0 + 60, "u", "y", 1, "t", 1),
-        ("c2", "t3_a", t0 + 60, "u", "y", 1, "t", 1),
-        ("c3", "t3_a", None, "u", "z", 1, "t", 1),
-        ("c4", "t3_a", t0 + 7200, "u", "w", 1, "t", 1),
+POSTS = T.StructType([*schemas.RAW_POSTS, T.StructField("_loaded_at", T.TimestampType())])
+COMMENTS = T.StructType([*schemas.RAW_COMMENTS, T.StructField("_loaded_at", T.TimestampType())])
+
+
+def hourly(spark, folder, known):
+    """Run the hourly roll-up over all that has landed under ``folder``, one file per micro-batch."""
+    streams = [read_landing_stream(spark, f"{folder}/{t}", k, max_files_per_trigger=1) for t, k in (("posts", POSTS), ("comments", COMMENTS))]
+    run_available(write_hourly_mentions(mention_events(*streams, known), f"{folder}/out", f"{folder}/ckpt"))
+    return {r["hour"]: tuple(r)[1:] for r in read_hourly_mentions(spark, f"{folder}/out").collect()}
+
+
+def test_hourly_totals_count_late_records_once(spark, tmp_path):
+    # made-up forum rows, loaded three days apart: c3 was written on day one but arrives last, and
+    # the second load repeats c1
+    t0, day = 1704067200.0, [datetime(2024, 1, d, tzinfo=timezone.utc) for d in (2, 5)]
+    posts = [("p1", t0 + 10, "u", "btc", "eth", None, 0.5, 1, 0, 1, day[0])]
+    loads = [
+        [("c1", "t3_p1", t0 + 20, "a", "btc btc", 1, "t", 1, day[0]), ("c2", "t3_p1", t0 + 3 * 86400, "a", "xrp", 1, "t", 1, day[0])],
+        [("c1", "t3_p1", t0 + 20, "a", "btc btc", 1, "t", 2, day[0]), ("c3", "t3_p1", t0 + 60, "a", "sol", 1, "t", 2, day[1])],
     ]
+    folder = str(tmp_path)
+    spark.createDataFrame(posts, POSTS).coalesce(1).write.parquet(f"{folder}/posts")
+    known = spark.createDataFrame([("p1",)], "post_id string")
+    for rows in loads:
+        spark.createDataFrame(rows, COMMENTS).coalesce(1).write.mode("append").parquet(f"{folder}/comments")
+    got = hourly(spark, folder, known)
+    first = min(got)
+    assert len(got) == 2 and got[first] == (3, 1, 1, 0, 0)
+    assert hourly(spark, folder, known) == got  # a restart adds nothing
+
+
+def test_stream_dedup_loses_no_comment(spark, tmp_path, sf001):
+    log = spark.read.schema(COMMENTS).parquet(os.path.join(sf001, "raw_comments.parquet"))
+    loads = [r[0] for r in log.select("_batch_id").distinct().orderBy("_batch_id").collect()]
     landing = str(tmp_path / "landing")
-    spark.createDataFrame(rows, schemas.RAW_COMMENTS).write.parquet(landing)
-    stream = read_landing_stream(spark, landing, schemas.RAW_COMMENTS).withColumn(
-        "comment_time", from_epoch_seconds(F.col("created_utc"))
-    )
+    for part in (loads[: len(loads) // 2], loads[len(loads) // 2 :]):
+        log.where(F.col("_batch_id").isin(part)).coalesce(1).write.mode("append").parquet(landing)
     out = str(tmp_path / "out")
-    q = (
-        stream_dedup(stream, ["id"], "comment_time", "1 hour")
-        .writeStream.format("parquet")
-        .option("checkpointLocation", str(tmp_path / "ckpt"))
-        .trigger(availableNow=True)
-        .start(out)
+    stream = read_landing_stream(spark, landing, COMMENTS, max_files_per_trigger=1)
+    run_available(
+        stream_dedup(stream, ["id"], "_loaded_at", "24 hours").writeStream.format("parquet")
+        .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start(out)
     )
-    run_available(q)
-    got = sorted(r["id"] for r in spark.read.parquet(out).collect())
-    assert got.count("c1") == 1 and got.count("c2") == 1 and "c4" in got
+    got = spark.read.parquet(out)
+    assert got.select("id").distinct().count() == log.select("id").distinct().count()
+    assert got.count() < log.count()
+
+
+def test_streams_read_their_own_table_only(spark, tmp_path, sf001):
+    from tickertide import jobs
+
+    for name in ("listing_pages.parquet", "listing_pages.parquet.old"):
+        shutil.copy(os.path.join(sf001, "listing_pages.parquet"), tmp_path / name)
+    want = flatten_listing(spark.read.parquet(str(tmp_path / "listing_pages.parquet"))).count()
+    assert jobs.stream_ingest_listing_job(spark, str(tmp_path)).count() == want
 
 
 def test_two_candle_runs_both_write(spark, data_root):
@@ -113,30 +114,3 @@ def test_two_candle_runs_both_write(spark, data_root):
     assert runs[1]["rows_appended"] > 0 and runs[1]["wrote"]
     # the second run collects each tracked pair's boundary candle again
     assert 0 < runs[2]["rows_appended"] < runs[1]["rows_appended"] + 1 and runs[2]["wrote"]
-
-
-def test_hourly_stream_restart_adds_nothing(spark, tmp_path, sf001):
-    posts_path = os.path.join(sf001, "raw_posts.parquet")
-    comments_path = os.path.join(sf001, "raw_comments.parquet")
-    landing = str(tmp_path / "landing")
-    spark.read.parquet(posts_path).write.parquet(landing + "/posts")
-    spark.read.parquet(comments_path).write.parquet(landing + "/comments")
-    known = staging.stage_posts(spark.read.schema(schemas.RAW_POSTS).parquet(posts_path)).select("post_id")
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-
-    def run():
-        hourly = stream_hourly_mentions(
-            read_landing_stream(spark, landing + "/posts", schemas.RAW_POSTS),
-            read_landing_stream(spark, landing + "/comments", schemas.RAW_COMMENTS),
-            known,
-        )
-        q = (
-            hourly.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", ckpt).trigger(availableNow=True).start(out)
-        )
-        run_available(q)
-        return spark.read.parquet(out).count()
-
-    first = run()
-    assert first > 0
-    assert run() == first

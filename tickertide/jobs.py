@@ -29,7 +29,7 @@ from tickertide.functions import (
     unicode_lower,
 )
 from tickertide.lexicon import TRACKED_SYMBOLS
-from tickertide.operators import dedup, ingest, mentions, quality, staging
+from tickertide.operators import dedup, ingest, market, mentions, quality, staging
 from tickertide.plans import collect, models, refresh
 from tickertide.plans.lake import RAW_TABLES, Lake, snapshot_table
 from tickertide.session import configure, new_run_dir
@@ -51,10 +51,12 @@ from tickertide.sources import (
 from tickertide.streaming import (
     ingest_candles_stream,
     ingest_listing_stream,
+    mention_events,
+    read_hourly_mentions,
     read_landing_stream,
     run_available,
     stream_dedup,
-    stream_hourly_mentions,
+    write_hourly_mentions,
 )
 
 # ------------------------------------------------------------------ inputs
@@ -607,8 +609,9 @@ def backfill_candles_job(spark: SparkSession, d: str, cap: int = ingest.DEFAULT_
 
 def _glob(d: str, name: str) -> tuple[str, str]:
     # A snapshot table may be a single file; streaming sources need a folder or a glob, so the
-    # table is streamed through a glob of its own name.
-    return snapshot_table(d, name) + "*", d.rstrip("/")
+    # table is streamed through a glob that matches its own name only.
+    path = snapshot_table(d, name)
+    return f"{path[:-1]}[{path[-1]}]", d.rstrip("/")
 
 
 def stream_ingest_listing_job(spark: SparkSession, d: str) -> DataFrame:
@@ -631,14 +634,19 @@ def stream_ingest_candles_job(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+# Bounds what one micro-batch of the forum streams reads, also on the first run over a long log.
+FILES_PER_TRIGGER = 64
+
+
 def _forum_stream(spark: SparkSession, d: str, name: str) -> DataFrame:
     landing, base = _glob(d, name)
     schema = schemas.RAW_POSTS if name == "raw_posts" else schemas.RAW_COMMENTS
-    return read_landing_stream(spark, landing, schema, base)
+    schema = T.StructType([*schema, T.StructField("_loaded_at", T.TimestampType())])
+    return read_landing_stream(spark, landing, schema, base, max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 def stream_dedup_comments_job(spark: SparkSession, d: str, delay: str = "24 hours") -> DataFrame:
-    """Stream the raw comment log, dropping repeated comment ids within ``delay`` of event time."""
+    """Stream the raw comment log, dropping comment ids that recur within ``delay`` of load time."""
     configure(spark)
     lake = _lake(spark, "stream-dedup")
     stream = _forum_stream(spark, d, "raw_comments").withColumn(
@@ -646,7 +654,7 @@ def stream_dedup_comments_job(spark: SparkSession, d: str, delay: str = "24 hour
     )
     out = lake.raw("comments_dedup")
     q = (
-        stream_dedup(stream, ["id"], "comment_time", delay)
+        stream_dedup(stream, ["id"], "_loaded_at", delay)
         .writeStream.format("parquet")
         .option("checkpointLocation", lake.work("dedup-ckpt"))
         .trigger(availableNow=True)
@@ -657,7 +665,7 @@ def stream_dedup_comments_job(spark: SparkSession, d: str, delay: str = "24 hour
 
 
 def stream_hourly_mentions_job(spark: SparkSession, d: str, delay: str = "24 hours") -> DataFrame:
-    """Hourly mention totals from streams of raw posts and comments, as closed hours are emitted."""
+    """Hourly mention totals kept up to date by streams of raw posts and comments."""
     configure(spark)
     lake = _lake(spark, "stream-mentions")
     # The stream-static join reads the known post ids on every micro-batch, so they are written
@@ -665,16 +673,49 @@ def stream_hourly_mentions_job(spark: SparkSession, d: str, delay: str = "24 hou
     known_path = lake.table("known_post_ids")
     staging.stage_posts(_posts(spark, d)).select("post_id").distinct().write.parquet(known_path)
     known = spark.read.parquet(known_path)
-    hourly = stream_hourly_mentions(
-        _forum_stream(spark, d, "raw_posts"), _forum_stream(spark, d, "raw_comments"), known, delay
-    )
+    events = mention_events(_forum_stream(spark, d, "raw_posts"), _forum_stream(spark, d, "raw_comments"), known, delay)
     out = lake.table("stream_mention_fact")
-    q = (
-        hourly.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", lake.work("mentions-ckpt"))
-        .trigger(availableNow=True)
-        .start(out)
-    )
-    run_available(q)
-    return mentions.order_by_hour(spark.read.parquet(out))
+    run_available(write_hourly_mentions(events, out, lake.work("mentions-ckpt")))
+    return mentions.order_by_hour(read_hourly_mentions(spark, out))
+
+
+# ------------------------------------------------------------------ mentions and prices
+
+
+def mention_price_hourly_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each coin's hourly mentions beside the close price of its trading pair in that hour."""
+    configure(spark)
+    return market.mention_price_hourly(_models(spark, d).mention_fact, _candles(spark, d))
+
+
+def mention_spikes_job(spark: SparkSession, d: str) -> DataFrame:
+    """Hours in which a coin is mentioned far more than in the week before, with its price then and a day later."""
+    configure(spark)
+    return market.mention_spikes(_models(spark, d).mention_fact, _candles(spark, d))
+
+
+def mention_price_lags_job(spark: SparkSession, d: str) -> DataFrame:
+    """How each coin's mentions correlate with its price moves up to a day earlier or later."""
+    configure(spark)
+    return market.mention_price_lags(_models(spark, d).mention_fact, _candles(spark, d))
+
+
+def trending_threads_job(spark: SparkSession, d: str, k: int = 10) -> DataFrame:
+    """The ``k`` threads in which each coin is mentioned most on each day."""
+    configure(spark)
+    m = _models(spark, d)
+    return market.trending_threads(m.staged_posts, m.post_mentions, m.comment_mentions, k)
+
+
+def bull_bear_hourly_job(spark: SparkSession, d: str) -> DataFrame:
+    """Per coin and hour: the texts that mention it, and how many of them sound bullish or bearish."""
+    configure(spark)
+    m = _models(spark, d)
+    return market.bull_bear_hourly(m.post_mentions, m.comment_mentions)
+
+
+def daily_coin_summary_job(spark: SparkSession, d: str) -> DataFrame:
+    """Per coin and day: the day's candle, traded volume, mentions and the number of their authors."""
+    configure(spark)
+    m = _models(spark, d)
+    return market.daily_coin_summary(m.staged_posts, m.staged_comments, m.mention_fact, _candles(spark, d))

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 
 @dataclass(frozen=True)
 class Coin:
@@ -27,21 +25,3 @@ DEFAULT_COINS: tuple[Coin, ...] = (
 )
 
 TRACKED_SYMBOLS: tuple[str, ...] = tuple(c.symbol for c in DEFAULT_COINS)
-
-# A lexicon is configuration, not data: it becomes literal regex patterns inside the plan, so it
-# must stay small enough to read onto the driver.
-MAX_LEXICON_ROWS = 1000
-
-
-def coins_from_table(lexicon: DataFrame) -> tuple[Coin, ...]:
-    """Read a lexicon table (coin, symbol, display_name, aliases, seq_no) in seq_no order.
-
-    Refuses tables above ``MAX_LEXICON_ROWS`` rows instead of pulling data through the driver.
-    """
-    rows = lexicon.orderBy("seq_no").limit(MAX_LEXICON_ROWS + 1).collect()
-    if len(rows) > MAX_LEXICON_ROWS:
-        raise ValueError(f"lexicon has more than {MAX_LEXICON_ROWS} rows")
-    return tuple(
-        Coin(r["coin"], r["symbol"], r["display_name"], tuple(a.lower() for a in r["aliases"]))
-        for r in rows
-    )

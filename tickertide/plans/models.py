@@ -159,7 +159,7 @@ def build_and_publish(
 ) -> DataFrame:
     """Rebuild every model from the raw logs at ``raw_paths``: views for the five staged and
     intermediate models, full replacement of the three marts. Returns one row per model with its
-    row count (views counted through their names, marts as read back)."""
+    row count (the views' from the same staged models, marts as read back)."""
     models = build_models(
         scan_raw_posts(spark, raw_paths["raw_posts"]),
         scan_raw_comments(spark, raw_paths["raw_comments"]),

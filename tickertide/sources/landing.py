@@ -7,6 +7,8 @@ in the executors, one landed row at a time.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,12 +45,24 @@ def candle_arrays(payloads: DataFrame) -> DataFrame:
     Keeping a response's candles together lets per-response work (time filters, the per-request
     cap) run as array functions inside the row, with no shuffle.
     """
-    body = F.from_json(F.col("body"), schemas.KLINE_BODY)
+    candles = F.filter(_strict_json(F.col("body"), schemas.KLINE_BODY), lambda a: a.isNotNull())
     return payloads.select(
-        "symbol", "_batch_id", "fetched_at", F.transform(body, _candle).alias("candles")
+        "symbol", "_batch_id", "fetched_at", F.transform(candles, _candle).alias("candles")
     )
 
 
+def _strict_json(text: Column, kind: T.DataType) -> Column:
+    """``text`` parsed as ``kind``, or NULL unless all of it is one valid JSON value.
+
+    The parser stops at the end of a value and ignores what follows. Inside a list, trailing text is
+    an error or a second element; inside an object, a second value is an error.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), strict)
+    held = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), T.StructType([T.StructField("value", kind)]), strict)
+    return F.when((F.size(listed) == 1) & held["value"].isNotNull(), F.get(listed, F.lit(0)))
+
+
 def explode_candles(arrays: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per candle, in the raw candle log's column order (plus ``extra`` candle fields)."""
     fields = _CANDLE_FIELDS + list(extra or [])
@@ -141,41 +155,23 @@ def nested_values(records: DataFrame, text_col: str = "record") -> DataFrame:
     return typed.where(F.substring("value_json", 1, 1).isin("{", "["))
 
 
-# Records are dictionaries with a handful of field names; a key set beyond this is refused rather
-# than brought back to the driver.
-MAX_RECORD_KEYS = 10_000
-
-
 def infer_records(records: DataFrame, text_col: str = "record") -> DataFrame:
     """A table whose columns are the union of all record keys; absent keys read as NULL.
 
-    Two distributed passes: the distinct key names (at most ``MAX_RECORD_KEYS`` come back to the
-    driver, in sorted order), then each key's merged type (``schema_of_variant_agg``). Records are
-    parsed once as ``map<string, variant>``; scalar fields are cast to their merged type, nested or
-    mixed fields stay VARIANT.
+    One distributed aggregate merges the records' schemas, whatever their number of keys. Scalar
+    fields get their merged type (text if always null); nested and mixed fields stay VARIANT.
     """
-    keys = [
-        r[0]
-        for r in records.select(F.explode(F.json_object_keys(F.col(text_col))).alias("k"))
-        .distinct()
-        .orderBy("k")
-        .limit(MAX_RECORD_KEYS + 1)
-        .collect()
-    ]
-    if len(keys) > MAX_RECORD_KEYS:
-        raise ValueError(f"records have more than {MAX_RECORD_KEYS} distinct keys")
+    merged = records.agg(F.schema_of_variant_agg(F.parse_json(text_col))).first()[0]
     parsed = records.select(F.from_json(F.col(text_col), "map<string,variant>").alias("m"))
-    if not keys:
+    if merged is None or not merged.startswith("OBJECT<"):
         return parsed.select()
-    types = parsed.agg(*[F.schema_of_variant_agg(F.col("m")[k]).alias(f"t{i}") for i, k in enumerate(keys)]).first()
-    cols = []
-    for i, k in enumerate(keys):
-        t = types[f"t{i}"] or "VOID"
-        v = F.col("m")[k]
-        if t.startswith(("OBJECT", "ARRAY")) or t == "VARIANT":
-            cols.append(v.alias(k))
-        elif t == "VOID":
-            cols.append(v.cast("string").alias(k))
-        else:
-            cols.append(v.cast(t).alias(k))
-    return parsed.select(*cols)
+    fields = T.StructType.fromDDL(re.sub(r"\bOBJECT<", "STRUCT<", merged)[len("STRUCT<") : -1])
+    columns = []
+    for field in fields:
+        value = F.col("m")[field.name]
+        if isinstance(field.dataType, T.NullType):
+            value = value.cast("string")
+        elif not isinstance(field.dataType, T.StructType | T.ArrayType | T.VariantType):
+            value = value.cast(field.dataType)
+        columns.append(value.alias(field.name))
+    return parsed.select(*columns)

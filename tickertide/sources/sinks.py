@@ -10,21 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# Rows per appended file: enough that a log written by many small runs does not become a heap
-# of tiny files, small enough that a large back-fill still writes in parallel.
-ROWS_PER_FILE = 2_000_000
-
-
-def append_raw(
-    batch: DataFrame, path: str, skip_empty: bool = False, rows_per_file: int = ROWS_PER_FILE
-) -> int:
+def append_raw(batch: DataFrame, path: str, skip_empty: bool = False) -> int:
     """Append ``batch`` to the Parquet log at ``path`` as it is (no deduplication); returns the
     number of rows appended.
 
     The batch is persisted, counted, then written, so the count is exact even when tasks or stages
-    are retried after a lost executor (a retried write task replaces its own output file). The
-    count also sizes the write: the cached partitions are merged into about one file per
-    ``rows_per_file`` rows. With ``skip_empty`` an empty batch writes nothing at all, not even an
+    are retried after a lost executor (a retried write task replaces its own output file). Spark
+    rebalances the batch by size in bytes before the write, so that many small runs don't leave a
+    heap of tiny files and a large batch is written by many tasks. With ``skip_empty`` an empty batch writes nothing at all, not even an
     empty file. Plans and views defined over the log list its files again on their next run.
     """
     owned = not batch.is_cached  # a batch the caller keeps stays kept
@@ -34,8 +27,7 @@ def append_raw(
         rows = batch.count()
         if rows == 0 and skip_empty:
             return 0
-        files = max(1, -(-rows // rows_per_file))
-        batch.coalesce(files).write.mode("append").parquet(path)
+        batch.hint("rebalance").write.mode("append").parquet(path)
     finally:
         if owned:
             batch.unpersist()

@@ -1,8 +1,8 @@
 """Structured Streaming versions of the collection and roll-up cycle.
 
 Streams give exactly-once appends across stops and restarts through their checkpoints. The hourly
-roll-up keeps the first copy of a record and emits only closed windows, so for results equal to
-the batch marts, ingest with a stream and rebuild the marts in batch.
+roll-up keeps the first copy of a record, so for results equal to the batch marts, which keep the
+latest copy of a post, ingest with a stream and rebuild the marts in batch.
 """
 
 from tickertide.streaming.dedup import stream_dedup
@@ -12,13 +12,15 @@ from tickertide.streaming.ingest import (
     read_landing_stream,
     run_available,
 )
-from tickertide.streaming.mentions import stream_hourly_mentions
+from tickertide.streaming.mentions import mention_events, read_hourly_mentions, write_hourly_mentions
 
 __all__ = [
     "ingest_candles_stream",
     "ingest_listing_stream",
+    "mention_events",
+    "read_hourly_mentions",
     "read_landing_stream",
     "run_available",
     "stream_dedup",
-    "stream_hourly_mentions",
+    "write_hourly_mentions",
 ]

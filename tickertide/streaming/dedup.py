@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 
 def stream_dedup(stream: DataFrame, keys: Sequence[str], time_col: str, delay: str) -> DataFrame:
     """Drop records whose ``keys`` were already seen, remembering each key until the watermark
-    (greatest event time less ``delay``) passes its event time.
+    (greatest ``time_col`` less ``delay``) passes the time of its first copy.
 
+    Records older than the watermark are dropped unseen, so ``time_col`` should be the load time,
+    which rises from load to load: a comment written long ago but collected only now then counts.
     State stays bounded by the delay rather than growing with the stream. The first copy to
     arrive is kept, which suits the records an inclusive resume point collects twice; it is not
     the latest-copy rule of batch staging, so candles (whose later copies carry finished values)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickertide.functions import (
     clean_string,
@@ -19,43 +20,58 @@ from tickertide.operators.mentions import count_columns
 from tickertide.streaming.dedup import stream_dedup
 
 
-def stream_hourly_mentions(
+def mention_events(
     raw_posts: DataFrame,
     raw_comments: DataFrame,
     known_post_ids: DataFrame,
     delay: str = "24 hours",
     coins: Sequence[Coin] = DEFAULT_COINS,
 ) -> DataFrame:
-    """Hourly mention totals per coin, emitted once the watermark closes each hour.
+    """Stream of (hour, counts per coin), one row per new post and per new comment on a known post.
 
-    Posts and comments are deduplicated within ``delay``, counted, and unioned before a single
-    one-hour tumbling-window aggregation (two streaming aggregates cannot be joined). Comments are
-    kept only when their post id is among ``known_post_ids`` (a static table, joined stream to
-    static as a left semi join). Records without a time, and records later than the watermark,
-    are not counted; a comment that arrives before its post was collected is not either.
+    Posts and comments are deduplicated by id, each id being remembered for ``delay`` of load time
+    (``_loaded_at``). Comments are kept only when their post id is among ``known_post_ids`` (a static
+    table, joined stream to static as a left semi join). Records without a time are left out.
     """
-    counts = [f"{c.code}_mention_count" for c in coins]
     posts = raw_posts.select(
         F.col("id"),
+        "_loaded_at",
         from_epoch_seconds(F.col("created_utc")).alias("event_time"),
         search_text(clean_string(F.col("title")), clean_string(F.col("selftext"))).alias("text"),
     )
-    posts = stream_dedup(posts, ["id"], "event_time", delay)
     comments = raw_comments.select(
         F.col("id"),
+        "_loaded_at",
         clean_string(strip_prefix(F.col("link_id"))).alias("post_id"),
         from_epoch_seconds(F.col("created_utc")).alias("event_time"),
         unicode_lower(F.coalesce(clean_string(F.col("body")), F.lit(""))).alias("text"),
     )
-    comments = stream_dedup(comments, ["id"], "event_time", delay)
+    posts, comments = (stream_dedup(x, ["id"], "_loaded_at", delay) for x in (posts, comments))
     comments = comments.join(known_post_ids.select("post_id").distinct(), "post_id", "left_semi")
-    events = posts.select("event_time", *count_columns(F.col("text"), coins)).unionByName(
-        comments.select("event_time", *count_columns(F.col("text"), coins))
-    )
-    # Both inputs already carry the event-time watermark from their dedup; the window
-    # aggregation follows the slower of the two.
-    hourly = events.groupBy(F.window("event_time", "1 hour")).agg(*[F.sum(c).alias(c) for c in counts])
-    return hourly.select(
-        F.col("window.start").alias("hour"),
-        *[F.col(f"{c.code}_mention_count").alias(f"total_{c.code}_mentions") for c in coins],
+    hour = F.date_trunc("hour", "event_time").alias("hour")
+    events = posts.select(hour, *count_columns(F.col("text"), coins)).unionByName(
+        comments.select(hour, *count_columns(F.col("text"), coins))
     )
+    return events.where(F.col("hour").isNotNull())
+
+
+def write_hourly_mentions(
+    events: DataFrame, target: str, checkpoint: str, coins: Sequence[Coin] = DEFAULT_COINS
+) -> StreamingQuery:
+    """Add each micro-batch's hourly sums to ``target``, and stop when all that has landed is in.
+
+    Every micro-batch has a folder of its own, which a repeated attempt replaces, so restarts add
+    nothing twice; and records that arrive late still reach their hour.
+    """
+    sums = [F.sum(f"{c.code}_mention_count").alias(f"total_{c.code}_mentions") for c in coins]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("hour").agg(*sums).write.mode("overwrite").parquet(f"{target}/micro_batch={batch_id}")
+
+    return events.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def read_hourly_mentions(spark: SparkSession, target: str, coins: Sequence[Coin] = DEFAULT_COINS) -> DataFrame:
+    """Mention totals per hour over all micro-batches written so far."""
+    names = [f"total_{c.code}_mentions" for c in coins]
+    return spark.read.parquet(target).groupBy("hour").agg(*[F.sum(n).alias(n) for n in names])
