@@ -35,7 +35,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-duplicates keep the document with the smallest doc_id, once."""
     groups = written(near_duplicates(docs), "groups")
-    kept = docs.join(groups.filter("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups.filter("NOT kept").select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
     repeated = groups.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1")
     if repeated.isEmpty():
         return kept
@@ -54,7 +54,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     keyed = docs.withColumn("row_key", _row_key())
     copies = mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "source", "text"))
     copies = written(copies.filter("copies > 0").select(F.col("doc_id").alias("row_key"), "copies").dropDuplicates(["row_key"]), "copies")
-    return keyed.join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return keyed.join(copies.hint("shuffle_hash"), "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
