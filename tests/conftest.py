@@ -16,6 +16,7 @@ def spark():
         .appName("tickertide-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="warehouse-"))
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -8,7 +8,7 @@ NAMES = sorted(n[: -len("_job")] for n in dir(jobs) if n.endswith("_job"))
 
 
 def test_every_job_is_listed():
-    assert len(NAMES) == 71
+    assert len(NAMES) == 73
 
 
 @pytest.mark.parametrize("name", NAMES)

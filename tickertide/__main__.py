@@ -73,8 +73,8 @@ def main(argv: list[str] | None = None) -> None:
             scan_raw_candles(spark, raw["raw_candles"]),
             input_roots=list(raw.values()),
         )
-        with m.staged_kept():
-            quality.quality_report(spark, m.as_dict()).show(truncate=False)
+        with m.keys_kept() as checked:
+            quality.quality_report(spark, checked).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -30,7 +30,7 @@ from tickertide.functions import (
 )
 from tickertide.lexicon import TRACKED_SYMBOLS
 from tickertide.operators import dedup, ingest, market, mentions, quality, staging
-from tickertide.plans import collect, models, refresh
+from tickertide.plans import all_fields, catalog, collect, models, refresh
 from tickertide.plans.lake import RAW_TABLES, Lake, snapshot_table
 from tickertide.session import configure, new_run_dir
 from tickertide.sources import (
@@ -426,13 +426,13 @@ def coin_dimension_job(spark: SparkSession, d: str) -> DataFrame:
 def quality_report_job(spark: SparkSession, d: str) -> DataFrame:
     """The seventeen declared rules evaluated on the eight models.
 
-    The rules read every model, so the staged models are kept for the run and the seventeen
+    The rules read every model, so the columns they check are kept for the run and the seventeen
     result rows are returned once evaluated.
     """
     configure(spark)
     m = _models(spark, d)
-    with m.staged_kept():
-        rows = quality.quality_report(spark, m.as_dict()).collect()
+    with m.keys_kept() as checked:
+        rows = quality.quality_report(spark, checked).collect()
     return spark.createDataFrame(rows, quality.REPORT_SCHEMA)
 
 
@@ -454,7 +454,7 @@ def publish_marts_job(spark: SparkSession, d: str, namespace: str | None = None)
     configure(spark)
     lake = _lake(spark, "marts")
     m = _models(spark, d)
-    with m.staged_kept():
+    with m.facts_kept():
         models.publish_marts(m, lake, namespace)
         models.publish_marts(m, lake, namespace)
     counts = models.row_counts(
@@ -597,6 +597,36 @@ def incremental_refresh_job(spark: SparkSession, d: str) -> DataFrame:
     return refresh.incremental_refresh(spark, lake, _pages(spark, d), _payloads(spark, d))
 
 
+def land_all_fields_job(spark: SparkSession, d: str) -> DataFrame:
+    """New posts and comments appended to copies of their logs with every field they carry."""
+    configure(spark)
+    lake = _lake(spark, "fields").bootstrap(spark, d, list(all_fields.FEEDS))
+    return all_fields.land_all_fields(spark, lake, _pages(spark, d))
+
+
+def shared_catalog_job(
+    spark: SparkSession, d: str, forum_namespace: str = "forum_data", market_namespace: str = "crypto_data"
+) -> DataFrame:
+    """All eight models published by name; their rows as another session reads them, before and
+    after one collection run extends the logs."""
+    configure(spark)
+    lake = _lake(spark, "catalog").bootstrap(spark, d)
+    published = catalog.publish_catalog(spark, lake, forum_namespace, market_namespace)
+    reader = configure(spark.newSession())
+
+    def rows() -> dict[str, int]:
+        named = {m: reader.table(f"`{namespace}`.{m}") for m, (namespace, _) in published.items()}
+        return {r["model"]: r["rows"] for r in models.row_counts(named).collect()}
+
+    before = rows()
+    refresh.collect_all(spark, lake, _pages(spark, d), _payloads(spark, d))
+    after = rows()
+    return spark.createDataFrame(
+        [(namespace, m, kind, before[m], after[m]) for m, (namespace, kind) in published.items()],
+        "namespace string, model string, kind string, rows_published bigint, rows_after_load bigint",
+    )
+
+
 def backfill_candles_job(spark: SparkSession, d: str, cap: int = ingest.DEFAULT_CAP) -> DataFrame:
     """Capped candle collection repeated over a copy of the candle log until caught up."""
     configure(spark)

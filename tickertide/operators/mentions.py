@@ -246,14 +246,28 @@ def post_copies(raw_posts: DataFrame) -> DataFrame:
     )
 
 
+def mention_fact_from_facts(
+    copies: DataFrame, posts: DataFrame, comments: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS
+) -> DataFrame:
+    """The mention fact from ``post_copies``, ``post_facts`` and ``comment_facts``."""
+    post_hours, comment_hours = _hours_from_facts(copies, posts, comments, coins)
+    return order_by_hour(total_mentions(align_hours(post_hours, comment_hours, coins), coins))
+
+
+def _hours_from_facts(
+    copies: DataFrame, posts: DataFrame, comments: DataFrame, coins: Sequence[Coin]
+) -> tuple[DataFrame, DataFrame]:
+    return _hour_sums(posts, "post_time", coins, "_ment"), _comment_hours(copies, comments, coins)
+
+
 def hourly_from_logs(
     raw_posts: DataFrame, raw_comments: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS
 ) -> tuple[DataFrame, DataFrame]:
     """(hourly post sums, hourly comment sums) straight from the raw logs, reading and shuffling
     only what the sums depend on."""
-    post_hours = _hour_sums(post_facts(raw_posts, coins), "post_time", coins, "_ment")
-    comment_hours = _comment_hours(post_copies(raw_posts), comment_facts(raw_comments, coins), coins)
-    return post_hours, comment_hours
+    return _hours_from_facts(
+        post_copies(raw_posts), post_facts(raw_posts, coins), comment_facts(raw_comments, coins), coins
+    )
 
 
 def mention_fact_from_logs(
@@ -262,8 +276,9 @@ def mention_fact_from_logs(
     """``mention_fact(stage_posts(raw_posts), stage_comments(raw_comments))``, computed with
     narrow dedups: the comment dedup shuffles no post titles and the post multiplicities need no
     dedup at all."""
-    post_hours, comment_hours = hourly_from_logs(raw_posts, raw_comments, coins)
-    return order_by_hour(total_mentions(align_hours(post_hours, comment_hours, coins), coins))
+    return mention_fact_from_facts(
+        post_copies(raw_posts), post_facts(raw_posts, coins), comment_facts(raw_comments, coins), coins
+    )
 
 
 def align_hours(

@@ -87,16 +87,16 @@ def quality_report(
         checks = [k for m, c, k in rules if (m, c) == (model, column)]
         df = models.get(model)
         if df is not None and column in df.columns:
-            counts = _column_failures(df, column)
-            for check in checks:
-                parts.append(
-                    counts.select(
-                        F.lit(model).alias("model"),
-                        F.lit(column).alias("column_name"),
-                        F.lit(check).alias("check"),
-                        F.col(check).alias("failures"),
-                    )
+            rows = [
+                F.struct(
+                    F.lit(model).alias("model"),
+                    F.lit(column).alias("column_name"),
+                    F.lit(check).alias("check"),
+                    F.col(check).alias("failures"),
                 )
+                for check in checks
+            ]
+            parts.append(_column_failures(df, column).select(F.inline(F.array(*rows))))
         else:
             for check in checks:
                 parts.append(

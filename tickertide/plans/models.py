@@ -79,24 +79,66 @@ class Models:
     def mention_fact(self) -> DataFrame:
         # Equal to mention_fact(staged_posts, staged_comments); the narrow form reads and
         # shuffles only the columns the hourly sums depend on.
-        return mentions.mention_fact_from_logs(self._raw[0], self._raw[1], self.coins)
+        return mentions.mention_fact_from_facts(
+            mentions.post_copies(self._raw[0]), self.post_facts, self.comment_facts, self.coins
+        )
+
+    @cached_property
+    def post_facts(self) -> DataFrame:
+        """Every staged post's id, time and mention counts, without its texts."""
+        return mentions.post_facts(self._raw[0], self.coins)
+
+    @cached_property
+    def comment_facts(self) -> DataFrame:
+        """Every staged comment's post, time and mention counts, without its text."""
+        return mentions.comment_facts(self._raw[1], self.coins)
+
+    def views_by_rows(self) -> dict[str, DataFrame]:
+        """For each view a narrow DataFrame with as many rows, to count them by."""
+        comments = self.comment_facts.select("post_id")
+        return {
+            "staged_posts": self.post_facts,
+            "staged_comments": comments,
+            "staged_candles": self.staged_candles,
+            "post_mentions": self.post_facts,
+            "comment_mentions": mentions.left_join_hot_right(self.post_facts.select("post_id"), comments, "post_id"),
+        }
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in MODEL_NAMES}
 
     @contextmanager
-    def staged_kept(self):
-        """Keep the three staged models (the deduplicated logs) in executor memory and disk while
-        one run derives several outputs from them, so the logs are scanned and deduplicated once.
-        A lost executor only means its blocks are recomputed from the plan."""
-        staged = (self.staged_posts, self.staged_comments, self.staged_candles)
-        for df in staged:
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+    def facts_kept(self):
+        """Keep what the marts are made of (narrow facts and candles, no texts) in executor memory
+        and disk while one run derives several outputs, so each log is deduplicated once. A lost
+        executor only means its blocks are recomputed from the plan."""
+        with _kept(self.post_facts, self.comment_facts, self.staged_candles):
             yield self
-        finally:
-            for df in staged:
-                df.unpersist()
+
+    @contextmanager
+    def keys_kept(self):
+        """The models by name, the staged and mention models with their key columns (and the staged
+        comments' post_title) only, kept while the rules on them are checked."""
+        posts = self.staged_posts.select("post_id")
+        comments = self.staged_comments.select("comment_id", "post_id", "post_title")
+        with _kept(posts, comments, self.staged_candles):
+            yield self.as_dict() | {
+                "staged_posts": posts,
+                "staged_comments": comments,
+                "post_mentions": posts,
+                "comment_mentions": mentions.left_join_hot_right(posts, comments.drop("post_title"), "post_id"),
+            }
+
+
+@contextmanager
+def _kept(*frames: DataFrame):
+    for df in frames:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield
+    finally:
+        for df in frames:
+            df.unpersist()
 
 
 def build_models(
@@ -159,7 +201,7 @@ def build_and_publish(
 ) -> DataFrame:
     """Rebuild every model from the raw logs at ``raw_paths``: views for the five staged and
     intermediate models, full replacement of the three marts. Returns one row per model with its
-    row count (the views' from the same staged models, marts as read back)."""
+    row count (the views' from the facts that the marts are made of, marts as read back)."""
     models = build_models(
         scan_raw_posts(spark, raw_paths["raw_posts"]),
         scan_raw_comments(spark, raw_paths["raw_comments"]),
@@ -168,10 +210,10 @@ def build_and_publish(
         input_roots=list(raw_paths.values()),
     )
     publish_views(spark, raw_paths, coins)
-    with models.staged_kept():
+    with models.facts_kept():
         publish_marts(models, lake, namespace)
-        named = {name: getattr(models, name) for name in VIEW_NAMES}
+        named = models.views_by_rows()
         named.update({name: read_table(spark, lake.table(name, namespace)) for name in MART_NAMES})
         counts = row_counts({name: named[name] for name in MODEL_NAMES}).collect()
-    # The counts were computed while the staged models were kept; the report is those eight rows.
+    # The counts were computed while the facts were kept; the report is those eight rows.
     return spark.createDataFrame([(r["model"], r["rows"]) for r in counts], "model string, rows bigint")

@@ -103,7 +103,7 @@ def incremental_refresh(
         input_roots=[lake.raw(t) for t in RAW_TABLES],
     )
     publish_views(spark, {t: lake.raw(t) for t in RAW_TABLES}, coins)
-    with models.staged_kept():
+    with models.facts_kept():
         publish_marts(models, lake, namespace)
     return read_mart(spark, lake, "mention_fact", namespace)
 

@@ -125,25 +125,26 @@ FROM staged_posts p LEFT ANTI JOIN (SELECT DISTINCT post_id FROM counted) k ON p
     }
 
 
-def register_raw_views(spark: SparkSession, paths: Mapping[str, str]) -> list[str]:
-    """Views raw_posts, raw_comments and raw_candles over the logs at ``paths`` (by view name),
-    selecting the consumed columns with their declared types.
+def raw_sql(spark: SparkSession, name: str, path: str) -> str:
+    """SELECT statement for the raw log ``name`` at ``path``: its consumed columns with their
+    declared types.
 
     Files may differ in their columns: a column that a file, or every file, lacks reads as NULL.
     """
-    names = []
-    for name, schema in RAW_VIEWS.items():
-        there = spark.read.option("mergeSchema", True).parquet(paths[name]).columns
-        cols = ", ".join(
-            f"CAST({f'`{f.name}`' if f.name in there else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
-            for f in schema.fields
-        )
-        location = paths[name].replace("`", "``")
-        spark.sql(
-            f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT {cols} FROM parquet.`{location}` WITH (`mergeSchema` = 'true')"
-        )
-        names.append(name)
-    return names
+    there = spark.read.option("mergeSchema", True).parquet(path).columns
+    cols = ", ".join(
+        f"CAST({f'`{f.name}`' if f.name in there else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
+        for f in RAW_VIEWS[name].fields
+    )
+    location = path.replace("`", "``")
+    return f"SELECT {cols} FROM parquet.`{location}` WITH (`mergeSchema` = 'true')"
+
+
+def register_raw_views(spark: SparkSession, paths: Mapping[str, str]) -> list[str]:
+    """Views raw_posts, raw_comments and raw_candles over the logs at ``paths`` (by view name)."""
+    for name in RAW_VIEWS:
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {raw_sql(spark, name, paths[name])}")
+    return list(RAW_VIEWS)
 
 
 def register_model_views(spark: SparkSession, coins: Sequence[Coin] = DEFAULT_COINS) -> list[str]:
