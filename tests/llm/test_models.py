@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tickertide.llm import rans
 from tickertide.llm.hilbert import hilbert_keys
+from tickertide.llm.html_tree import parse
 from tickertide.llm.language import label_languages, learn_languages
 from tickertide.llm.nearest import nearest_neighbours
 from tickertide.llm.pieces import PieceEncoder
 from tickertide.llm.quality import learn_quality, score_quality
 from tickertide.llm.token_files import read_token_files, write_token_files
-from tickertide.llm.wrappers import extract_main_text
+from tickertide.llm.wrappers import extract_main_text, folded, judge, main_text, merge
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 needs_tokenizer = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer")
@@ -98,6 +99,29 @@ def test_articles_without_page_furniture(spark):
     assert got[8] == got[9] == ""
 
 
+def articles(pages):
+    """The pages' texts by the wrapper of them all."""
+    wrapper = None
+    for page in pages:
+        wrapper = merge(wrapper, folded(parse(page)[0]))
+    judge(wrapper)
+    return [main_text(page, wrapper).split("\n") for page in pages]
+
+
+def test_articles_whose_blocks_come_in_any_order():
+    # made-up articles of one host
+    made = {"p": "<p>{}</p>", "h2": "<h2>{}</h2>", "ul": "<ul><li>{}</li></ul>", "figure": "<figure><figcaption>{}</figcaption></figure>"}
+    random = np.random.default_rng(4)
+    layouts = [["p", "figure", "p"], ["figure", "p", "figure"]]
+    for n in range(150):
+        pages, want = [], []
+        for k, blocks in enumerate(layouts if not n else [random.choice([*made], random.integers(1, 12)) for _ in range(4)]):
+            want.append([f"Title {k}", *(f"Text {k}.{j}" for j in range(len(blocks)))])
+            body = "".join(made[b].format(t) for b, t in zip(blocks, want[-1][1:]))
+            pages.append(f"<body><nav><p>Home</p></nav><article><h1>Title {k}</h1>{body}</article><footer>End</footer></body>")
+        assert articles(pages) == want and articles(pages[::-1]) == want[::-1]
+
+
 def test_neighbours_on_a_hilbert_curve_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), axis=-1).reshape(-1, 3)
     walk = cells[np.argsort(hilbert_keys(cells, 3))]

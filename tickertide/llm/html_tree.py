@@ -40,6 +40,7 @@ class Block:
     constant: str | None = None
     pages: int = 1
     kept: bool = False
+    repeats: int = 0
 
     @property
     def tag(self) -> str:

@@ -21,6 +21,8 @@ from tickertide.llm.html_tree import Block, parse
 from tickertide.llm.tables import written
 
 LONGEST_REPEAT = 4
+#: ``Block.repeats`` of a repeated group's last block, and of those before it; 0 outside such groups.
+ENDS, GOES_ON = 1, 2
 HOSTS_AT_ONCE = 5_000
 
 #: Tags and names of page furniture.
@@ -36,7 +38,7 @@ ARTICLE_NAMES = frozenset("article articlebody body content entry main post stor
 
 
 def fold(blocks: list[Block]) -> list[Block]:
-    """Turn runs of alike groups of blocks into one group each, the groups' contents aligned."""
+    """Turn runs of alike groups of blocks into one repeated group each, the groups' contents aligned."""
     for width in range(1, LONGEST_REPEAT + 1):
         if len(blocks) < 2 * width:
             break
@@ -48,6 +50,8 @@ def fold(blocks: list[Block]) -> list[Block]:
                 del out[-width:]
                 for a, b in zip(out[-width:], again):
                     _join(a, b)
+                    a.repeats = GOES_ON
+                out[-1].repeats = max(again[-1].repeats, ENDS)
         blocks = out
     return blocks
 
@@ -60,20 +64,31 @@ def _join(into: Block, other: Block) -> None:
     into.constant = into.constant if into.constant == other.constant else None
 
 
-def _matches(one: list[Block], two: list[Block]) -> list[tuple[int, int]]:
-    """Places of a longest common subsequence of the labels."""
+def _matches(one: list[Block], two: list[Block]) -> list[int | None]:
+    """For each block of ``two`` its place in ``one``, or None, so that as many as possible have one.
+
+    Places ascend, but those in a repeated group are free to come in any order and number.
+    """
     a, b = [x.label for x in one], [x.label for x in two]
     if a == b:
-        return [(k, k) for k in range(len(a))]
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in range(len(a) - 1, -1, -1):
+        return [*range(len(a))]
+    parts: list[dict[str, int]] = []
+    for k, block in enumerate(one):
+        if not k or one[k - 1].repeats != GOES_ON:
+            parts.append({})
+        parts[-1].setdefault(block.label, k)
+    again = [one[max(p.values())].repeats > 0 for p in parts]
+    best = [[0] * (len(b) + 1) for _ in range(len(parts) + 1)]
+    for i in range(len(parts) - 1, -1, -1):
+        row, below, part, stay = best[i], best[i + 1], parts[i], again[i]
         for j in range(len(b) - 1, -1, -1):
-            best[i][j] = best[i + 1][j + 1] + 1 if a[i] == b[j] else max(best[i + 1][j], best[i][j + 1])
-    out, i, j = [], 0, 0
-    while i < len(a) and j < len(b):
-        if a[i] == b[j]:
-            out.append((i, j))
-            i, j = i + 1, j + 1
+            row[j] = (row if stay else below)[j + 1] + 1 if b[j] in part else max(below[j], row[j + 1])
+    out: list[int | None] = [None] * len(b)
+    i = j = 0
+    while i < len(parts) and j < len(b):
+        if b[j] in parts[i]:
+            out[j] = parts[i][b[j]]
+            i, j = i + (not again[i]), j + 1
         elif best[i + 1][j] >= best[i][j + 1]:
             i += 1
         else:
@@ -82,18 +97,55 @@ def _matches(one: list[Block], two: list[Block]) -> list[tuple[int, int]]:
 
 
 def align(one: list[Block], two: list[Block]) -> list[Block]:
-    """Both streams in one: blocks that match are joined, the others stay as optional ones."""
+    """Both streams in one: blocks that match are joined, the others stay as optional ones.
+
+    The result matches whatever one of the two matches.
+    """
     if len(one) == len(two) and all(a.label == b.label for a, b in zip(one, two)):
         for a, b in zip(one, two):
             _join(a, b)
+            a.repeats = max(a.repeats, b.repeats)
         return one  # folded before
-    out, i, j = [], 0, 0
-    for a, b in [*_matches(one, two), (len(one), len(two))]:
-        out += one[i:a] + two[j:b]
-        if a < len(one):
-            _join(one[a], two[b])
-            out.append(one[a])
-        i, j = a + 1, b + 1
+    places = _matches(one, two)
+    before: list[list[int]] = [[] for _ in range(len(one) + 1)]
+    following = len(one)
+    for j in range(len(two) - 1, -1, -1):
+        if places[j] is None:
+            before[following].append(j)
+        else:
+            following = places[j]
+    out: list[Block] = []
+    at_one, at_two = [0] * len(one), [0] * len(two)
+    for i in range(len(one) + 1):
+        for j in reversed(before[i]):
+            at_two[j] = len(out)
+            out.append(two[j])
+        if i < len(one):
+            at_one[i] = len(out)
+            out.append(one[i])
+    joined: dict[int, Block] = {}
+    for j, i in enumerate(places):
+        if i is not None:
+            at_two[j] = at_one[i]
+            if i in joined:
+                _join(joined[i], two[j])
+            else:
+                joined[i] = two[j]
+    # Blocks that follow each other in a repeated group, or against the order here, span one here.
+    spans = [(at[k], at[k + 1]) for at, blocks in ((at_one, one), (at_two, two)) for k in range(len(blocks) - 1) if blocks[k].repeats == GOES_ON]
+    spans += [(a, b) for a, b in zip(at_two, at_two[1:]) if b <= a]
+    spans += [(at[k],) * 2 for at, blocks in ((at_one, one), (at_two, two)) for k, x in enumerate(blocks) if x.repeats]
+    for i, block in joined.items():
+        _join(one[i], block)
+    for block in out:
+        block.repeats = 0
+    reach = [-1] * len(out)
+    for span in spans:
+        reach[min(span)] = max(reach[min(span)], max(span))
+    last = -1
+    for k, block in enumerate(out):
+        inside, last = k <= last, max(last, reach[k])
+        block.repeats = GOES_ON if k < last else ENDS if inside or k == last else 0
     return fold(out)
 
 
@@ -170,6 +222,7 @@ def _keep(block: Block, template_text: bool, top: bool = False) -> None:
         return
     if block.tag in ("ul", "ol") and (own := [*_slots(block)]) and sum(s.linked for s in own) >= 0.9 * sum(s.chars for s in own):
         return  # a list of links only
+    block.kept = True
     prose = block.tag in ("p", "pre", "blockquote") or block.tag[:1] == "h" and block.tag[1:].isdigit()
     for child in block.children:
         if child.label != "#":
@@ -184,23 +237,31 @@ def main_text(source: str | None, wrapper: Block | None) -> str:
     page = folded(root)
     found: list[int] = []
 
-    def collect(slots: list[Block], blocks: list[Block]) -> None:
-        for a, b in _matches(slots, blocks):
-            if slots[a].kept:
-                found.extend(blocks[b].texts)
-            collect(slots[a].children, blocks[b].children)
-
-    collect((wrapper or judge(page)).children, page.children)
+    def collect(slots: Block, blocks: list[Block]) -> None:
+        for place, block in zip(_matches(slots.children, blocks), blocks):
+            slot = slots.children[place] if place is not None else None
+            if slot is None and slots.kept:  # in the article, but like nothing seen there: judge it by itself
+                slot = block
+                if block.label == "#":
+                    block.kept = True
+                else:
+                    _keep(block, False)
+            if slot is not None:
+                if slot.kept:
+                    found.extend(block.texts)
+                collect(slot, block.children)
+
+    collect(wrapper or judge(page), page.children)
     return "\n".join(texts[k] for k in sorted(found))
 
 
 def dump(block: Block) -> list:
-    return [block.label, [dump(c) for c in block.children], block.chars, block.linked, block.constant, block.pages, block.kept]
+    return [block.label, [dump(c) for c in block.children], block.chars, block.linked, block.constant, block.pages, block.kept, block.repeats]
 
 
 def load(row: list) -> Block:
-    label, children, chars, linked, constant, pages, kept = row
-    return Block(label, [load(c) for c in children], [], chars, linked, constant, pages, kept)
+    label, children, chars, linked, constant, pages, kept, repeats = row
+    return Block(label, [load(c) for c in children], [], chars, linked, constant, pages, kept, repeats)
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
