@@ -122,6 +122,13 @@ def test_articles_whose_blocks_come_in_any_order():
         assert articles(pages) == want and articles(pages[::-1]) == want[::-1]
 
 
+def test_self_closed_icons_end_at_once():
+    # a made-up page
+    icon = "<svg class='i' />"
+    page = f"<body>{icon}<article><h1>Title{icon}</h1><p>One{icon}two <svg><path d='M0'/><text>no</text></svg>three</p><p>Four</p></article></body>"
+    assert articles([page]) == [["Title", "One two three", "Four"]]
+
+
 def test_neighbours_on_a_hilbert_curve_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), axis=-1).reshape(-1, 3)
     walk = cells[np.argsort(hilbert_keys(cells, 3))]

@@ -19,6 +19,7 @@ _LISTS = frozenset("ul ol dl menu dir table".split())
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<(?P<icon>svg)\b[^>]*+(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|select|button|object)\b[^>]*+>.*?(?:</(?P=raw)\b[^>]*+>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>"']|"[^"]*+"|'[^']*+')*+)>"""
     r"|</?[a-z][^>]*+>|<[!?][^>]*+>",
@@ -80,7 +81,7 @@ def parse(source: str) -> tuple[Block, list[str]]:
         at, name = match.end(), (match["name"] or "").lower()
         if name == "a":
             in_link = not match["end"]
-        elif name == "br" or match["raw"]:
+        elif name == "br" or match["icon"] or match["raw"]:
             pending.append(" ")
         elif name in BLOCKS:
             close_text()
