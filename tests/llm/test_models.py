@@ -122,6 +122,17 @@ def test_articles_whose_blocks_come_in_any_order():
         assert articles(pages) == want and articles(pages[::-1]) == want[::-1]
 
 
+def test_only_what_most_pages_repeat_is_template_text():
+    # made-up pages of one host; the last one alone has a caption, a table and a list
+    more = "<figure><figcaption>Caption</figcaption></figure><table><tr><td>Cell</td></tr></table><ul><li>Item</li></ul>"
+    pages = [
+        f"<body><article><h1>Title {k}</h1><p>{f'Text {k} ' * 30}</p><div>Read more</div><section>{'same ' * 50}{k}</section>{more * (k == 7)}</article></body>"
+        for k in range(8)
+    ]
+    for k, lines in enumerate(articles(pages)):
+        assert lines == [f"Title {k}", (f"Text {k} " * 30).strip(), "same " * 50 + str(k), *(["Caption", "Cell", "Item"] if k == 7 else [])]
+
+
 def test_self_closed_icons_end_at_once():
     # a made-up page
     icon = "<svg class='i' />"

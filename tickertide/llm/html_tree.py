@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from dataclasses import dataclass, field
@@ -31,7 +32,11 @@ _WORDS = re.compile(r"[a-z]+")
 
 @dataclass(slots=True)
 class Block:
-    """A block or, with label ``#``, a stretch of text in one."""
+    """A block or, with label ``#``, a stretch of text in one.
+
+    ``constant`` is the text's digest if it is the same wherever the block occurs, and ``pages`` the
+    number of pages that have the block, or a lower bound of it.
+    """
 
     label: str
     children: list[Block] = field(default_factory=list)
@@ -54,6 +59,10 @@ def _label(name: str, attributes: str) -> str:
     return " ".join(dict.fromkeys([name, *_WORDS.findall(named.lower())]))
 
 
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode(), digest_size=12).hexdigest()
+
+
 def parse(source: str) -> tuple[Block, list[str]]:
     """The page's tree, and its texts in page order, with white space as single spaces.
 
@@ -67,7 +76,7 @@ def parse(source: str) -> tuple[Block, list[str]]:
         nonlocal pending, linked
         if text := " ".join("".join(pending).split()):
             stack[-1].children.append(
-                Block("#", texts=[len(texts)], chars=len(text), linked=min(linked, len(text)), constant=text[:200])
+                Block("#", texts=[len(texts)], chars=len(text), linked=min(linked, len(text)), constant=_digest(text))
             )
             texts.append(text)
         pending, linked = [], 0

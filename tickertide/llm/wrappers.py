@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,8 +57,10 @@ def fold(blocks: list[Block]) -> list[Block]:
     return blocks
 
 
-def _join(into: Block, other: Block) -> None:
-    into.children = align(into.children, other.children)
+def _join(into: Block, other: Block, apart: bool = False) -> None:
+    """Take in another block, of other pages if ``apart``; else the pages of both may be the same."""
+    into.children = align(into.children, other.children, apart)
+    into.pages = into.pages + other.pages if apart else max(into.pages, other.pages)
     into.texts += other.texts
     into.chars += other.chars
     into.linked += other.linked
@@ -96,14 +99,14 @@ def _matches(one: list[Block], two: list[Block]) -> list[int | None]:
     return out
 
 
-def align(one: list[Block], two: list[Block]) -> list[Block]:
+def align(one: list[Block], two: list[Block], apart: bool = False) -> list[Block]:
     """Both streams in one: blocks that match are joined, the others stay as optional ones.
 
     The result matches whatever one of the two matches.
     """
     if len(one) == len(two) and all(a.label == b.label for a, b in zip(one, two)):
         for a, b in zip(one, two):
-            _join(a, b)
+            _join(a, b, apart)
             a.repeats = max(a.repeats, b.repeats)
         return one  # folded before
     places = _matches(one, two)
@@ -136,7 +139,7 @@ def align(one: list[Block], two: list[Block]) -> list[Block]:
     spans += [(a, b) for a, b in zip(at_two, at_two[1:]) if b <= a]
     spans += [(at[k],) * 2 for at, blocks in ((at_one, one), (at_two, two)) for k, x in enumerate(blocks) if x.repeats]
     for i, block in joined.items():
-        _join(one[i], block)
+        _join(one[i], block, apart)
     for block in out:
         block.repeats = 0
     reach = [-1] * len(out)
@@ -159,9 +162,7 @@ def merge(wrapper: Block | None, page: Block) -> Block:
     """The wrapper, extended so that it also matches the page (or another wrapper of the host)."""
     if wrapper is None:
         return page
-    pages = wrapper.pages + page.pages
-    _join(wrapper, page)
-    wrapper.pages = pages
+    _join(wrapper, page, apart=True)
     return wrapper
 
 
@@ -206,7 +207,7 @@ def judge(wrapper: Block) -> Block:
     for article in _article(wrapper):
         varies = max((s for s in _slots(article)), key=lambda s: s.chars, default=None)
         template_text = wrapper.pages >= 5 and varies is not None and varies.constant is None
-        _keep(article, template_text, True)
+        _keep(article, wrapper.pages / 2 if template_text else inf, True)
     return wrapper
 
 
@@ -217,7 +218,8 @@ def _slots(block: Block) -> Iterator[Block]:
         yield from _slots(child)
 
 
-def _keep(block: Block, template_text: bool, top: bool = False) -> None:
+def _keep(block: Block, most: float, top: bool = False) -> None:
+    """Keep the article's texts; the same words on more than ``most`` pages are the template's."""
     if not top and _is_furniture(block, in_article=True):
         return
     if block.tag in ("ul", "ol") and (own := [*_slots(block)]) and sum(s.linked for s in own) >= 0.9 * sum(s.chars for s in own):
@@ -226,8 +228,8 @@ def _keep(block: Block, template_text: bool, top: bool = False) -> None:
     prose = block.tag in ("p", "pre", "blockquote") or block.tag[:1] == "h" and block.tag[1:].isdigit()
     for child in block.children:
         if child.label != "#":
-            _keep(child, template_text)
-        elif prose or not template_text or child.constant is None:  # the same words on all pages are the template's
+            _keep(child, most)
+        elif prose or child.constant is None or child.pages <= most:
             child.kept = True
 
 
@@ -245,7 +247,7 @@ def main_text(source: str | None, wrapper: Block | None) -> str:
                 if block.label == "#":
                     block.kept = True
                 else:
-                    _keep(block, False)
+                    _keep(block, inf)
             if slot is not None:
                 if slot.kept:
                     found.extend(block.texts)
