@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tickertide.llm import rans
 from tickertide.llm.hilbert import hilbert_keys
@@ -62,17 +63,17 @@ def test_pieces_encode_as_whole_texts_do():
     texts = ["".join(random.choice(parts, random.integers(0, 14))) for _ in range(20_000)] + [None, ""]
     encoder = PieceEncoder(TOKENIZER)
     got = [ids[a:b].tolist() for ids, ends in encoder.encode(pa.array(texts, pa.string()), 2) for a, b in zip(ends[:-1], ends[1:])]
-    assert got == [e.ids + [2] for e in encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert got == [e.ids + [2] for e in Tokenizer.from_file(TOKENIZER).encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 @needs_tokenizer
 def test_token_files_round_trip(spark, tmp_path):
-    texts = {3: "one two", 1: None, 2: "long " * 3000, 7: "", 5: "ü 🙂\n\n x"}
+    texts = {3: "one two", 1: None, 2: "long " * 3000, 7: "", 5: "ü 🙂\n\n x", 6: "x <|endoftext|> y"}
     rows = spark.createDataFrame([(k, t, "more") for k, t in texts.items()], "doc_id long, text string, start string")
     for name, docs in (("some", rows), ("none", rows.where("false"))):
         write_token_files(docs, str(tmp_path / name), TOKENIZER)
     got = sorted(read_token_files(spark, str(tmp_path / "some")).collect(), key=lambda r: r.start)
-    encoder, place = PieceEncoder(TOKENIZER).tokenizer, 0
+    encoder, place = Tokenizer.from_file(TOKENIZER), 0
     assert [r.doc_id for r in got] == sorted(texts)
     for r in got:
         ids = np.array(encoder.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [2], dtype="<u4")

@@ -1,7 +1,7 @@
 """Fast exact encoding with a byte-level BPE tokenizer of the ``tokenizers`` library.
 
 Such a tokenizer first splits a text into words, numbers, punctuation and white space, and encodes
-each by itself. Texts are cut here at places where that split is certain to fall whatever lies
+each by itself; an added token's name, such as an end-of-text mark, is one piece. Texts are cut here at places where that split is certain to fall whatever lies
 around them, the distinct pieces are encoded by the library once per worker, and the ids of each
 text are put together from them. Pieces are told apart by 64-bit hashes, of which a worker keeps at
 most ``MAX_PIECES``: a new piece is taken for a known one less than once in 10**12 times.
@@ -9,6 +9,7 @@ most ``MAX_PIECES``: a new piece is taken for a known one less than once in 10**
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -65,7 +66,11 @@ class PieceEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        added = sorted(self.tokenizer.get_added_tokens_decoder().values(), key=lambda t: -len(t.content))
+        if any(t.lstrip or t.rstrip or t.single_word for t in added):
+            raise ValueError(f"{path}: added tokens that depend on the text around them are not supported")
+        self.added = [t.content.encode() for t in added]
+        self.any_added = re.compile(b"|".join(map(re.escape, self.added)))
         self._forget()
 
     def _forget(self) -> None:
@@ -116,12 +121,23 @@ class PieceEncoder:
             on[first] = False
             hashes, rows, at = hashes[on], rows[on], (at[on] + 1) & (len(self.hashes) - 1)
 
+    def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where pieces begin; the tokenizer treats what lies between added tokens like texts of their own."""
+        raw = data.tobytes()
+        if not any(name in raw for name in self.added):
+            return piece_starts(data, offsets)
+        ends = offsets.tolist()
+        spans = np.array([m.span() for a, b in zip(ends[:-1], ends[1:]) for m in self.any_added.finditer(raw, a, b)], dtype=np.int64).reshape(-1, 2)
+        starts = piece_starts(data, np.sort(np.concatenate([offsets, spans.ravel()])))
+        last = np.searchsorted(spans[:, 0], starts) - 1  # the last added token that begins before
+        return starts[(last < 0) | (starts >= np.append(spans[:, 1], 0)[last])]
+
     def encode(self, column: pa.Array, end_id: int):
         """(ids, offsets) slice by slice: each text's ids followed by ``end_id``; NULL counts as empty."""
         for _, data, offsets in text_slices(column, SLICE_BYTES):
             if self.known > MAX_PIECES:
                 self._forget()
-            starts = piece_starts(data, offsets)
+            starts = self._starts(data, offsets)
             stops = np.append(starts[1:], len(data))[: len(starts)]
             hashes = np.maximum(span_hashes(data, starts, stops, EXACT_BYTES), 1)
             rows = self._find(hashes)
