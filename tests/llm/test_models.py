@@ -40,12 +40,28 @@ def test_quality_of_held_out_documents(spark, sf001):
     held = F.xxhash64("doc_id") % 3 == 0
     metadata = ["lang", "source", "n_chars"]
     scored = score_quality(docs, learn_quality(docs, labels.where(~held), metadata), metadata).join(labels.where(held), "doc_id")
-    good, bad = (scored.where(f"quality = {q}") for q in (1, 0))
+    good, bad = (scored.where(q) for q in ("quality = 1 AND toxic = 0", "quality = 0"))
     assert good.where("accepted").count() >= 0.97 * good.count() and bad.where("quality_score < 0.5").count() >= 0.8 * bad.count()
     odd = spark.createDataFrame([(None, None, None, None), (1, "", "en", 0)], "doc_id long, text string, lang string, n_chars long").withColumn("source", F.lit(None).cast("string"))
     assert score_quality(odd, None, metadata).where("accepted AND quality_score = 0.5").count() == 2
 
 
+def test_toxic_documents_are_rejected(spark):
+    # made-up texts, a tenth of them with a word that stands for abuse
+    random = np.random.default_rng(5)
+    rows, marks = [], []
+    for k in range(1200):
+        words, toxic = [f"w{w}" for w in random.integers(0, 300, 40)], k % 10 == 0
+        words[7] = "Abuse," if toxic else words[7]
+        rows.append((k, " ".join(words), "en", f"s{k % 3}", 200))
+        marks.append((k, 1, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame(marks, "doc_id long, quality int, toxic int")
+    metadata = ["lang", "source", "n_chars"]
+    scored = score_quality(docs, learn_quality(docs, labels.where("doc_id < 800"), metadata), metadata).where("doc_id >= 800")
+    assert scored.where("doc_id % 10 = 0 AND accepted").count() <= 2 and scored.where("doc_id % 10 > 0 AND NOT accepted").count() <= 7
+
+
 def test_blocks_decode_whole_and_from_marks():
     random = np.random.default_rng(1)
     for size in (0, 1, rans.LANES + 1, 600_001):

@@ -1,7 +1,7 @@
 """Quality classifier trained by co-training (Blum and Mitchell, 1998).
 
-Two classifiers see different sides of a document: one its text's characters and words, the other
-its metadata. Starting from the labelled documents, each in turn labels the unlabelled ones that it
+A document is good if its quality is and it is not toxic. Two classifiers see different sides of
+it: one its text's characters and words, the other its metadata. Starting from the labelled documents, each in turn labels the unlabelled ones that it
 is surest of for the other to learn from. Their scores are then calibrated on labelled documents
 that neither was trained on, and combined into one probability for every document.
 """
@@ -17,15 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.llm.words import hashed_words, non_space_bytes, text_slices
+from tickertide.llm.words import hashed_words, letter_digit_bytes, non_space_bytes, text_slices
 
 METADATA_BUCKETS = 64
 TEXT_FEATURES = 128 + 5
+TELLING_WORDS = 64
 
 
-def text_features(column: pa.Array) -> np.ndarray:
+def text_features(column: pa.Array, telling: np.ndarray) -> np.ndarray:
     """Of each whole text: the share of every ASCII character, and of repeated, next-to-equal and
-    upper-case words among its words, their mean length and their number."""
+    upper-case words among its words, their mean length and their number, and which of the
+    ``telling`` words (ascending hashes) it has."""
     out = []
     upper = np.zeros(256, dtype=bool)
     upper[65:91] = True
@@ -41,8 +43,37 @@ def text_features(column: pa.Array) -> np.ndarray:
         again = same[np.maximum(bounds[1:] - 1, 0)] - same[np.minimum(bounds[:-1], len(same) - 1)]
         capitals = np.bincount(owner, upper[data], minlength=texts)
         more = np.stack([distinct / counts, again / counts, capitals / counts, np.log1p(sizes / counts), np.log1p(counts)], axis=1)
-        out.append(np.hstack([np.sqrt(chars / sizes[:, None]), more]))
-    return np.concatenate(out) if out else np.zeros((0, TEXT_FEATURES))
+        has = np.zeros((texts, len(telling)))
+        if len(telling):
+            words, bounds = hashed_words(data, offsets, letter_digit_bytes())
+            at = np.minimum(np.searchsorted(telling, words), len(telling) - 1)
+            hit = telling[at] == words
+            has[np.repeat(np.arange(texts), np.diff(bounds))[hit], at[hit]] = 1
+        out.append(np.hstack([np.sqrt(chars / sizes[:, None]), more, has]))
+    return np.concatenate(out) if out else np.zeros((0, TEXT_FEATURES + len(telling)))
+
+
+def telling_words(rows: DataFrame) -> np.ndarray:
+    """Hashes of the words that best tell good from bad documents (text, good), by the chi-squared statistic."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = batch.column("good").to_numpy(zero_copy_only=False)
+            for first, data, offsets in text_slices(batch.column("text")):
+                words, bounds = hashed_words(data, offsets, letter_digit_bytes())
+                found = [np.unique(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+                kinds = np.repeat(good[first : first + len(found)], [len(f) for f in found])
+                names, place = np.unique(np.concatenate(found), return_inverse=True)
+                counts = [np.bincount(place[kinds == k], minlength=len(names)) for k in (True, False)]
+                yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), *map(pa.array, counts)], ["word", "n_good", "n_bad"])
+
+    total = {r.good: r["count"] for r in rows.groupBy("good").count().collect()}
+    good, bad = (float(total.get(k, 0)) for k in (True, False))
+    counts = rows.select("text", "good").mapInArrow(run, "word long, n_good long, n_bad long").groupBy("word")
+    counts = counts.agg(F.sum("n_good").cast("double").alias("g"), F.sum("n_bad").cast("double").alias("b")).filter(f"g + b >= 5 AND g + b < {good + bad}")
+    score = F.expr(f"pow(g * {bad}D - b * {good}D, 2) / ((g + b) * ({good + bad}D - g - b))")
+    best = counts.orderBy(score.desc(), "word").limit(TELLING_WORDS).collect()
+    return np.sort(np.array([r.word for r in best], dtype=np.int64).view(np.uint64))
 
 
 def metadata_features(rows: list[dict]) -> np.ndarray:
@@ -86,12 +117,17 @@ class QualityModel:
 
     views: tuple[Logistic, Logistic]
     calibration: Logistic
+    telling: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: tuple[np.ndarray, np.ndarray], truth: np.ndarray, pool: tuple[np.ndarray, np.ndarray], rounds: int = 5) -> QualityModel:
-        """Co-train on three quarters of the labelled documents; the others calibrate."""
-        held = np.arange(len(truth)) % 4 == 3 if len(truth) >= 40 else np.ones(len(truth), dtype=bool)
-        own = ~held if len(truth) >= 40 else held
+    def fit(
+        cls, labelled: tuple[np.ndarray, np.ndarray], truth: np.ndarray, held: np.ndarray, pool: tuple[np.ndarray, np.ndarray],
+        telling: np.ndarray, rounds: int = 5,
+    ) -> QualityModel:
+        """Co-train on the labelled documents that are not ``held`` back; those calibrate."""
+        own = ~held
+        if len(truth) < 40 or len({*truth[held]}) < 2 or len({*truth[own]}) < 2:
+            own = held = np.ones(len(truth), dtype=bool)
         taught = [(view[own], truth[own]) for view in labelled]
         free = np.ones(len(pool[0]), dtype=bool)
         models = [Logistic.fit(*t) for t in taught]
@@ -112,7 +148,7 @@ class QualityModel:
                 )
                 models[other] = Logistic.fit(*taught[other])
         margins = np.stack([m.margin(v[held]) for m, v in zip(models, labelled)], axis=1)
-        return cls(tuple(models), Logistic.fit(margins, truth[held]))
+        return cls(tuple(models), Logistic.fit(margins, truth[held]), telling)
 
     def scores(self, views: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probability of good quality: by text, by metadata, and by both."""
@@ -121,42 +157,45 @@ class QualityModel:
         return tuple(1 / (1 + np.exp(-m)) for m in (*margins, both))
 
 
-def _views(rows: pa.Table | pa.RecordBatch, metadata: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    return text_features(rows.column("text")), metadata_features(rows.select(metadata).to_pylist())
+def _views(rows: pa.Table | pa.RecordBatch, metadata: list[str], telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return text_features(rows.column("text"), telling), metadata_features(rows.select(metadata).to_pylist())
 
 
 def learn_quality(
     docs: DataFrame, labels: DataFrame, metadata: list[str], max_labelled: int = 6000, max_pool: int = 6000
 ) -> QualityModel | None:
-    """Fit a model on the labelled documents: docs (doc_id, text, metadata), labels (doc_id, quality).
+    """Fit a model on the labelled documents: docs (doc_id, text, metadata), labels (doc_id,
+    quality, toxic).
 
     At most ``max_labelled`` labelled and ``max_pool`` other documents are used, chosen by a hash of
-    their id. Of several labels of a document the lowest counts. Without labels of both kinds there
+    their id. Of several labels of a document the worst counts. Without labels of both kinds there
     is nothing to learn, and no model.
     """
-    known = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    good = F.expr("quality > 0 AND coalesce(toxic, 0) = 0")
+    known = labels.groupBy("doc_id").agg(F.min(good).alias("good")).filter("good IS NOT NULL")
     order = [F.xxhash64("doc_id"), "doc_id"]
     # Join with the documents first: a label may lack its document.
     known = docs.select("doc_id").join(known, "doc_id").distinct().orderBy(*order).limit(max_labelled)
     pool = docs.select("doc_id").join(labels, "doc_id", "left_anti").distinct().orderBy(*order).limit(max_pool)
-    chosen = F.broadcast(known.unionByName(pool.withColumn("quality", F.lit(None).cast("int"))))
-    rows = docs.select("doc_id", "text", *metadata).join(chosen, "doc_id")
-    schema = "doc_id long, quality int, text_view array<double>, metadata_view array<double>"
+    chosen = F.broadcast(known.unionByName(pool.withColumn("good", F.lit(None).cast("boolean"))))
+    held = F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(4)) == 3
+    rows = docs.select("doc_id", "text", *metadata).join(chosen, "doc_id").withColumn("held", held)
+    telling = telling_words(rows.filter("good IS NOT NULL AND NOT held"))
+    schema = "doc_id long, good boolean, held boolean, text_view array<double>, metadata_view array<double>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            views = [pa.array([*v], pa.list_(pa.float64())) for v in _views(batch, metadata)]
-            ids, quality = batch.column("doc_id").cast(pa.int64()), batch.column("quality").cast(pa.int32())
-            yield pa.RecordBatch.from_arrays([ids, quality, *views], ["doc_id", "quality", "text_view", "metadata_view"])
+            views = [pa.array([*v], pa.list_(pa.float64())) for v in _views(batch, metadata, telling)]
+            own = [batch.column("doc_id").cast(pa.int64()), batch.column("good"), batch.column("held")]
+            yield pa.RecordBatch.from_arrays([*own, *views], ["doc_id", "good", "held", "text_view", "metadata_view"])
 
     found = rows.mapInArrow(run, schema).toArrow().sort_by([("doc_id", "ascending")])
-    quality = found.column("quality").to_numpy()
     views = [np.array(found.column(c).to_pylist()).reshape(len(found), -1) for c in ("text_view", "metadata_view")]
-    seen = ~np.isnan(quality.astype(float))
-    truth = quality[seen] > 0
+    seen = found.column("good").is_valid().to_numpy()
+    truth, held_back = (found.column(c).to_numpy()[seen].astype(bool) for c in ("good", "held"))
     if truth.all() or not truth.any():
         return None
-    return QualityModel.fit(tuple(v[seen] for v in views), truth, tuple(v[~seen] for v in views))
+    return QualityModel.fit(tuple(v[seen] for v in views), truth, held_back, tuple(v[~seen] for v in views), telling)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, metadata: list[str], least: float = 0.3) -> DataFrame:
@@ -174,7 +213,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, metadata: list[st
             if shared.value is None:
                 scores = [np.full(len(batch), 0.5)] * 3
             else:
-                scores = shared.value.scores(_views(batch, metadata))
+                scores = shared.value.scores(_views(batch, metadata, shared.value.telling))
             accepted = scores[2] >= least if shared.value is not None else np.ones(len(batch), dtype=bool)
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, (*scores, accepted))], [*batch.schema.names, *names])
 
