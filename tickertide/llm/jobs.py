@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.llm.decontaminate import find_benchmark_passages
+from tickertide.llm.fill_in_middle import fill_in_middle, restored
 from tickertide.llm.language import label_languages, learn_languages
 from tickertide.llm.line_dedup import LineIndex, drop_common_lines
 from tickertide.llm.mix_sources import mix_sources
 from tickertide.llm.near_duplicates import near_duplicates
 from tickertide.llm.nearest import nearest_neighbours
 from tickertide.llm.quality import learn_quality, score_quality
+from tickertide.llm.repeats import drop_repeated_passages
 from tickertide.llm.secrets import Ledger, secrets_by_document
 from tickertide.llm.tables import table
 from tickertide.llm.token_files import read_token_files, write_token_files
@@ -112,3 +114,18 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, and its length in characters."""
     found = extract_main_text(table(spark, data_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def drop_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its bytes, how many of them belong to 200-byte passages that occur again, and a digest of the rest."""
+    found = drop_repeated_passages(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how it was cut for fill-in-the-middle training, and digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle(table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", F.col("prefix").alias("prefix_chars"), F.col("middle").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
