@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from tickertide.streaming import (
     read_hourly_mentions,
     read_landing_stream,
     run_available,
-    stream_dedup,
+    stored,
     write_hourly_mentions,
+    write_new_records,
 )
 
 
@@ -54,21 +56,32 @@ POSTS = T.StructType([*schemas.RAW_POSTS, T.StructField("_loaded_at", T.Timestam
 COMMENTS = T.StructType([*schemas.RAW_COMMENTS, T.StructField("_loaded_at", T.TimestampType())])
 
 
-def hourly(spark, folder, known):
-    """Run the hourly roll-up over all that has landed under ``folder``, one file per micro-batch."""
-    streams = [read_landing_stream(spark, f"{folder}/{t}", k, max_files_per_trigger=1) for t, k in (("posts", POSTS), ("comments", COMMENTS))]
-    run_available(write_hourly_mentions(mention_events(*streams, known), f"{folder}/out", f"{folder}/ckpt"))
-    return {r["hour"]: tuple(r)[1:] for r in read_hourly_mentions(spark, f"{folder}/out").collect()}
+def hourly(spark, folder, known, files=1):
+    """Run the hourly roll-up over all that has landed under ``folder``, so many files per micro-batch."""
+    streams = [read_landing_stream(spark, f"{folder}/{t}", k, max_files_per_trigger=files) for t, k in (("posts", POSTS), ("comments", COMMENTS))]
+    run_available(write_hourly_mentions(mention_events(*streams, known), f"{folder}/out{files}", f"{folder}/ckpt{files}"))
+    return {r["hour"]: tuple(r)[1:] for r in read_hourly_mentions(spark, f"{folder}/out{files}").collect()}
+
+
+def newest_first(log, folder, parts=4):
+    """Write the log as files that hold its loads from the newest to the oldest."""
+    loads = [r[0] for r in log.select("_batch_id").distinct().orderBy(F.desc("_batch_id")).collect()]
+    size = -(-len(loads) // parts)
+    for k in range(0, len(loads), size):
+        log.where(F.col("_batch_id").isin(loads[k : k + size])).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)  # files are taken in the order of their times, which are whole seconds
 
 
 def test_hourly_totals_count_late_records_once(spark, tmp_path):
-    # made-up forum rows, loaded three days apart: c3 was written on day one but arrives last, and
-    # the second load repeats c1
+    # made-up forum rows, loaded three days apart: c3 was written on day one but arrives last, the
+    # second load repeats c1, and a third has an earlier version of c2, which then counts instead
     t0, day = 1704067200.0, [datetime(2024, 1, d, tzinfo=timezone.utc) for d in (2, 5)]
-    posts = [("p1", t0 + 10, "u", "btc", "eth", None, 0.5, 1, 0, 1, day[0])]
+    posts = [("p1", t0 + 10, "u", "btc", "eth", None, 0.5, 1, 0, 1, day[1])]
+    late = t0 + 3 * 86400 + 7200
     loads = [
-        [("c1", "t3_p1", t0 + 20, "a", "btc btc", 1, "t", 1, day[0]), ("c2", "t3_p1", t0 + 3 * 86400, "a", "xrp", 1, "t", 1, day[0])],
+        [("c1", "t3_p1", t0 + 20, "a", "btc btc", 1, "t", 1, day[0]), ("c2", "t3_p1", late, "a", "xrp", 1, "t", 1, day[0])],
         [("c1", "t3_p1", t0 + 20, "a", "btc btc", 1, "t", 2, day[0]), ("c3", "t3_p1", t0 + 60, "a", "sol", 1, "t", 2, day[1])],
+        [("c2", "t3_p1", late - 3600, "a", "bnb", 1, "t", 3, day[1]), ("c4", "t3_p1", None, "a", "bnb", 1, "t", 3, day[1])],
     ]
     folder = str(tmp_path)
     spark.createDataFrame(posts, POSTS).coalesce(1).write.parquet(f"{folder}/posts")
@@ -76,26 +89,24 @@ def test_hourly_totals_count_late_records_once(spark, tmp_path):
     for rows in loads:
         spark.createDataFrame(rows, COMMENTS).coalesce(1).write.mode("append").parquet(f"{folder}/comments")
     got = hourly(spark, folder, known)
-    first = min(got)
-    assert len(got) == 2 and got[first] == (3, 1, 1, 0, 0)
+    assert [got[h] for h in sorted(got)] == [(3, 1, 1, 0, 0, True), (0, 0, 0, 0, 1, False)]
     assert hourly(spark, folder, known) == got  # a restart adds nothing
 
 
-def test_stream_dedup_loses_no_comment(spark, tmp_path, sf001):
-    log = spark.read.schema(COMMENTS).parquet(os.path.join(sf001, "raw_comments.parquet"))
-    loads = [r[0] for r in log.select("_batch_id").distinct().orderBy("_batch_id").collect()]
-    landing = str(tmp_path / "landing")
-    for part in (loads[: len(loads) // 2], loads[len(loads) // 2 :]):
-        log.where(F.col("_batch_id").isin(part)).coalesce(1).write.mode("append").parquet(landing)
-    out = str(tmp_path / "out")
-    stream = read_landing_stream(spark, landing, COMMENTS, max_files_per_trigger=1)
-    run_available(
-        stream_dedup(stream, ["id"], "_loaded_at", "24 hours").writeStream.format("parquet")
-        .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start(out)
-    )
-    got = spark.read.parquet(out)
-    assert got.select("id").distinct().count() == log.select("id").distinct().count()
-    assert got.count() < log.count()
+def test_streams_give_the_same_in_any_file_order(spark, tmp_path, data_root):
+    folder, snapshot = str(tmp_path), os.path.join(data_root, "sf0.001")
+    logs = {t: spark.read.schema(k).parquet(f"{snapshot}/raw_{t}.parquet") for t, k in (("posts", POSTS), ("comments", COMMENTS))}
+    for name, log in logs.items():
+        newest_first(log, f"{folder}/{name}")
+    known = logs["posts"].select(F.col("id").alias("post_id")).distinct()
+    assert hourly(spark, folder, known) == hourly(spark, folder, known, files=100)
+
+    stream = read_landing_stream(spark, f"{folder}/comments", COMMENTS, max_files_per_trigger=1)
+    stream = stream.withColumn("written", F.timestamp_seconds("created_utc"))
+    run_available(write_new_records(stream, f"{folder}/new", f"{folder}/new-ckpt", ["id"], "written"))
+    got = stored(spark, stream.schema, f"{folder}/new")
+    assert got.select("micro_batch").distinct().count() == 4
+    assert got.count() == logs["comments"].select("id").distinct().count() == got.select("id").distinct().count()
 
 
 def test_streams_read_their_own_table_only(spark, tmp_path, sf001):

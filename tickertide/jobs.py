@@ -30,7 +30,7 @@ from tickertide.functions import (
 )
 from tickertide.lexicon import TRACKED_SYMBOLS
 from tickertide.operators import dedup, ingest, market, mentions, quality, staging
-from tickertide.plans import all_fields, catalog, collect, models, refresh
+from tickertide.plans import all_fields, catalog, collect, daily_marts, models, refresh
 from tickertide.plans.lake import RAW_TABLES, Lake, snapshot_table
 from tickertide.session import configure, new_run_dir
 from tickertide.sources import (
@@ -55,8 +55,9 @@ from tickertide.streaming import (
     read_hourly_mentions,
     read_landing_stream,
     run_available,
-    stream_dedup,
+    stored,
     write_hourly_mentions,
+    write_new_records,
 )
 
 # ------------------------------------------------------------------ inputs
@@ -591,12 +592,20 @@ def append_if_nonempty_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def incremental_refresh_job(spark: SparkSession, d: str) -> DataFrame:
-    """One collection cycle over a copy of the raw logs, then the rebuilt mention fact."""
+    """One collection cycle that extends the raw logs, then the rebuilt mention fact."""
     configure(spark)
-    lake = _lake(spark, "refresh").bootstrap(spark, d)
+    lake = _lake(spark, "refresh").attach(spark, d)
     return refresh.incremental_refresh(spark, lake, _pages(spark, d), _payloads(spark, d))
 
 
+def refresh_marts_job(spark: SparkSession, d: str) -> DataFrame:
+    """The marts after one collection run, recomputed for the hours it touched; per mart and hour, the rows replaced."""
+    configure(spark)
+    lake = _lake(spark, "refresh-marts").attach(spark, d)
+    daily_marts.publish(spark, lake)
+    return daily_marts.refresh(spark, lake, _pages(spark, d), _payloads(spark, d))
+
+
 def land_all_fields_job(spark: SparkSession, d: str) -> DataFrame:
     """New posts and comments appended to copies of their logs with every field they carry."""
     configure(spark)
@@ -676,26 +685,17 @@ def _forum_stream(spark: SparkSession, d: str, name: str) -> DataFrame:
 
 
 def stream_dedup_comments_job(spark: SparkSession, d: str, delay: str = "24 hours") -> DataFrame:
-    """Stream the raw comment log, dropping comment ids that recur within ``delay`` of load time."""
+    """Stream the raw comment log, dropping comments that were stored before; their times may differ by ``delay``."""
     configure(spark)
     lake = _lake(spark, "stream-dedup")
-    stream = _forum_stream(spark, d, "raw_comments").withColumn(
-        "comment_time", from_epoch_seconds(F.col("created_utc"))
-    )
+    stream = _forum_stream(spark, d, "raw_comments").withColumn("comment_time", from_epoch_seconds(F.col("created_utc")))
     out = lake.raw("comments_dedup")
-    q = (
-        stream_dedup(stream, ["id"], "_loaded_at", delay)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", lake.work("dedup-ckpt"))
-        .trigger(availableNow=True)
-        .start(out)
-    )
-    run_available(q)
-    return spark.read.parquet(out)
+    run_available(write_new_records(stream, out, lake.work("dedup-ckpt"), ["id"], "comment_time", delay))
+    return stored(spark, stream.schema, out).select(*stream.columns)
 
 
 def stream_hourly_mentions_job(spark: SparkSession, d: str, delay: str = "24 hours") -> DataFrame:
-    """Hourly mention totals kept up to date by streams of raw posts and comments."""
+    """Hourly mention totals kept up to date by streams of raw posts and comments, and which hours are closed."""
     configure(spark)
     lake = _lake(spark, "stream-mentions")
     # The stream-static join reads the known post ids on every micro-batch, so they are written
@@ -703,10 +703,10 @@ def stream_hourly_mentions_job(spark: SparkSession, d: str, delay: str = "24 hou
     known_path = lake.table("known_post_ids")
     staging.stage_posts(_posts(spark, d)).select("post_id").distinct().write.parquet(known_path)
     known = spark.read.parquet(known_path)
-    events = mention_events(_forum_stream(spark, d, "raw_posts"), _forum_stream(spark, d, "raw_comments"), known, delay)
+    events = mention_events(_forum_stream(spark, d, "raw_posts"), _forum_stream(spark, d, "raw_comments"), known)
     out = lake.table("stream_mention_fact")
-    run_available(write_hourly_mentions(events, out, lake.work("mentions-ckpt")))
-    return mentions.order_by_hour(read_hourly_mentions(spark, out))
+    run_available(write_hourly_mentions(events, out, lake.work("mentions-ckpt"), delay))
+    return mentions.order_by_hour(read_hourly_mentions(spark, out, delay))
 
 
 # ------------------------------------------------------------------ mentions and prices

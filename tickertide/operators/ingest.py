@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tickertide.functions import as_instant, look_back, to_epoch_seconds, utc_wall_time
 from tickertide.lexicon import TRACKED_SYMBOLS
+from tickertide.operators.small import stored_small
 from tickertide.sources.landing import parse_listing
 
 DEFAULT_LOOKBACK_HOURS = 24
@@ -200,9 +201,9 @@ def take_while_recent(
     ``pages_info`` (from ``page_info`` or ``page_summary``) says which pages those are.
 
     Instead of a running window over each batch (one task per batch), two small per-batch
-    aggregates give the last visited page and the first failing record; the records are then
-    filtered against them. Those aggregates have one row per landed batch, so adaptive execution
-    broadcasts them once their measured size is known, and otherwise splits skewed batches.
+    aggregates give the last visited page and the first failing record. They are stored and, as long
+    as they are few, broadcast to the records, which so are filtered without a shuffle however many
+    a batch holds.
     """
     keys = ["feed", "_batch_id"]
     last_page = (
@@ -215,10 +216,10 @@ def take_while_recent(
         .groupBy(*keys)
         .agg(F.min(F.struct("page_no", "position")).alias("_first_stop"))
     )
+    cuts = stored_small(last_page.join(first_stop, keys, "full"))
     here = F.struct("page_no", "position")
     kept = (
-        records.join(last_page, keys, "left")
-        .join(first_stop, keys, "left")
+        records.join(cuts, keys, "left")
         .where(F.col("_last_page").isNull() | (F.col("page_no") <= F.col("_last_page")))
         .where(F.col("_first_stop").isNull() | (here < F.col("_first_stop")))
     )

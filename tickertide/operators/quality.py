@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickertide.operators.small import stored_small
+
 UNIQUE = "unique"
 NOT_NULL = "not_null"
 
@@ -116,17 +118,16 @@ def late_rows(raw: DataFrame, log: str, time_col: str = "created_utc") -> DataFr
     older than the log's high-water mark before that load, i.e. the records a collector resuming
     from that mark would have skipped (or a retried load repeated).
 
-    The log is first reduced to one row per load (partial aggregation); the running maximum over
-    earlier loads is a window over that small per-load table, and the per-load late counts come
-    from joining it back to the rows (adaptive execution broadcasts the per-load table by its
-    measured size).
+    The log is first reduced to one row per load (partial aggregation), and the running maximum over
+    earlier loads is a window over those. They are stored and broadcast to the rows, which are
+    counted where they lie.
     """
     per_load = raw.groupBy("_batch_id").agg(
         F.count(F.lit(1)).alias("rows"), F.max(time_col).alias("_load_max")
     )
     earlier = Window.orderBy("_batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_load.select(
-        "_batch_id", "rows", F.max("_load_max").over(earlier).alias("prior_high_water")
+    marks = stored_small(
+        per_load.select("_batch_id", "rows", F.max("_load_max").over(earlier).alias("prior_high_water"))
     )
     late = (
         raw.select("_batch_id", time_col)

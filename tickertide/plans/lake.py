@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +24,17 @@ class Lake:
 
     root: str
     default_namespace: str = DEFAULT_NAMESPACE
+    snapshot: str | None = None
 
     def raw(self, table: str) -> str:
+        """Where rows of a raw log are appended."""
         return f"{self.root}/raw/{table}"
 
+    def logs(self, table: str) -> list[str]:
+        """All folders that make up a raw log: an attached snapshot's table, and what was appended."""
+        attached = [snapshot_table(self.snapshot, table)] if self.snapshot else []
+        return [*attached, self.raw(table)]
+
     def namespace(self, namespace: str | None = None) -> str:
         name = namespace or self.default_namespace
         if name in RESERVED or "/" in name:
@@ -45,6 +52,19 @@ class Lake:
         """A private folder for a job's own state (stream checkpoints, scratch tables)."""
         return f"{self.root}/_work/{name}"
 
+    def attach(self, spark: SparkSession, snapshot: str, tables=RAW_TABLES) -> "Lake":
+        """The lake with its raw logs continuing those of a read-only snapshot folder.
+
+        The snapshot is read where it lies and never copied or changed.
+        """
+        from tickertide.plans.marks import init_marks
+
+        lake = replace(self, snapshot=snapshot)
+        for t in tables:
+            spark.read.parquet(snapshot_table(snapshot, t)).limit(0).write.mode("errorifexists").parquet(self.raw(t))
+        init_marks(spark, lake, tables)
+        return lake
+
     def bootstrap(self, spark: SparkSession, snapshot: str, tables=RAW_TABLES) -> "Lake":
         """Start the raw logs from a read-only snapshot folder by copying its tables in.
 

@@ -32,7 +32,7 @@ def mark_rows(log: str, rows: DataFrame) -> DataFrame:
 def init_marks(spark: SparkSession, lake: Lake, logs=RAW_TABLES) -> None:
     """Compute the marks of existing logs once (one column scan each) and store them."""
     for log in logs:
-        rows = scan_raw(spark, lake.raw(log), spark.createDataFrame([], MARK_SCHEMAS[log]).schema)
+        rows = scan_raw(spark, lake.logs(log), spark.createDataFrame([], MARK_SCHEMAS[log]).schema)
         append_raw(mark_rows(log, rows), lake.marks(log))
 
 

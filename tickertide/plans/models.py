@@ -153,7 +153,7 @@ def build_models(
 
 
 def publish_views(
-    spark: SparkSession, raw_paths: Mapping[str, str], coins: Sequence[Coin] = DEFAULT_COINS
+    spark: SparkSession, raw_paths: Mapping[str, str | Sequence[str]], coins: Sequence[Coin] = DEFAULT_COINS
 ) -> list[str]:
     """Register the staged and intermediate models as named views over the raw logs at
     ``raw_paths`` (keyed raw_posts, raw_comments, raw_candles); nothing is stored, and reads

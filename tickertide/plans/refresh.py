@@ -96,13 +96,13 @@ def incremental_refresh(
     """
     collect_all(spark, lake, listing_pages, kline_payloads, [c.symbol for c in coins])
     models = build_models(
-        scan_raw_posts(spark, lake.raw("raw_posts")),
-        scan_raw_comments(spark, lake.raw("raw_comments")),
-        scan_raw_candles(spark, lake.raw("raw_candles")),
+        scan_raw_posts(spark, lake.logs("raw_posts")),
+        scan_raw_comments(spark, lake.logs("raw_comments")),
+        scan_raw_candles(spark, lake.logs("raw_candles")),
         coins,
-        input_roots=[lake.raw(t) for t in RAW_TABLES],
+        input_roots=[path for t in RAW_TABLES for path in lake.logs(t)],
     )
-    publish_views(spark, {t: lake.raw(t) for t in RAW_TABLES}, coins)
+    publish_views(spark, {t: lake.logs(t) for t in RAW_TABLES}, coins)
     with models.facts_kept():
         publish_marts(models, lake, namespace)
     return read_mart(spark, lake, "mention_fact", namespace)

@@ -125,12 +125,14 @@ FROM staged_posts p LEFT ANTI JOIN (SELECT DISTINCT post_id FROM counted) k ON p
     }
 
 
-def raw_sql(spark: SparkSession, name: str, path: str) -> str:
-    """SELECT statement for the raw log ``name`` at ``path``: its consumed columns with their
-    declared types.
+def raw_sql(spark: SparkSession, name: str, path: str | Sequence[str]) -> str:
+    """SELECT statement for the raw log ``name`` at ``path`` (or several that make up the log): its
+    consumed columns with their declared types.
 
     Files may differ in their columns: a column that a file, or every file, lacks reads as NULL.
     """
+    if not isinstance(path, str):
+        return " UNION ALL ".join(raw_sql(spark, name, p) for p in path)
     there = spark.read.option("mergeSchema", True).parquet(path).columns
     cols = ", ".join(
         f"CAST({f'`{f.name}`' if f.name in there else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
@@ -140,7 +142,7 @@ def raw_sql(spark: SparkSession, name: str, path: str) -> str:
     return f"SELECT {cols} FROM parquet.`{location}` WITH (`mergeSchema` = 'true')"
 
 
-def register_raw_views(spark: SparkSession, paths: Mapping[str, str]) -> list[str]:
+def register_raw_views(spark: SparkSession, paths: Mapping[str, str | Sequence[str]]) -> list[str]:
     """Views raw_posts, raw_comments and raw_candles over the logs at ``paths`` (by view name)."""
     for name in RAW_VIEWS:
         spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {raw_sql(spark, name, paths[name])}")

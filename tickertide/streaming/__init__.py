@@ -1,17 +1,17 @@
 """Structured Streaming versions of the collection and roll-up cycle.
 
-Streams give exactly-once appends across stops and restarts through their checkpoints. The hourly
-roll-up keeps the first copy of a record, so for results equal to the batch marts, which keep the
-latest copy of a post, ingest with a stream and rebuild the marts in batch.
+Streams give exactly-once appends across stops and restarts through their checkpoints, and their
+results don't depend on the order in which files arrive.
 """
 
-from tickertide.streaming.dedup import stream_dedup
+from tickertide.streaming.dedup import write_new_records
 from tickertide.streaming.ingest import (
     ingest_candles_stream,
     ingest_listing_stream,
     read_landing_stream,
     run_available,
 )
+from tickertide.streaming.memory import stored
 from tickertide.streaming.mentions import mention_events, read_hourly_mentions, write_hourly_mentions
 
 __all__ = [
@@ -21,6 +21,7 @@ __all__ = [
     "read_hourly_mentions",
     "read_landing_stream",
     "run_available",
-    "stream_dedup",
+    "stored",
     "write_hourly_mentions",
+    "write_new_records",
 ]

@@ -16,62 +16,92 @@ from tickertide.functions import (
     unicode_lower,
 )
 from tickertide.lexicon import DEFAULT_COINS, Coin
+from tickertide.operators.dedup import keep_first
 from tickertide.operators.mentions import count_columns
-from tickertide.streaming.dedup import stream_dedup
+from tickertide.streaming.memory import prepare, store, stored, stored_near
 
 
 def mention_events(
-    raw_posts: DataFrame,
-    raw_comments: DataFrame,
-    known_post_ids: DataFrame,
-    delay: str = "24 hours",
-    coins: Sequence[Coin] = DEFAULT_COINS,
+    raw_posts: DataFrame, raw_comments: DataFrame, known_post_ids: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS
 ) -> DataFrame:
-    """Stream of (hour, counts per coin), one row per new post and per new comment on a known post.
+    """Stream of mention counts, one row for every copy of a post and of a comment on a known post.
 
-    Posts and comments are deduplicated by id, each id being remembered for ``delay`` of load time
-    (``_loaded_at``). Comments are kept only when their post id is among ``known_post_ids`` (a static
-    table, joined stream to static as a left semi join). Records without a time are left out.
+    Comments are kept only when their post id is among ``known_post_ids`` (a static table, joined
+    stream to static as a left semi join). ``precedence`` orders the copies of a record as the batch
+    tables do: the latest version of a post and the earliest of a comment come first.
     """
-    posts = raw_posts.select(
-        F.col("id"),
-        "_loaded_at",
-        from_epoch_seconds(F.col("created_utc")).alias("event_time"),
-        search_text(clean_string(F.col("title")), clean_string(F.col("selftext"))).alias("text"),
-    )
-    comments = raw_comments.select(
-        F.col("id"),
-        "_loaded_at",
-        clean_string(strip_prefix(F.col("link_id"))).alias("post_id"),
-        from_epoch_seconds(F.col("created_utc")).alias("event_time"),
-        unicode_lower(F.coalesce(clean_string(F.col("body")), F.lit(""))).alias("text"),
-    )
-    posts, comments = (stream_dedup(x, ["id"], "_loaded_at", delay) for x in (posts, comments))
+
+    def event(kind: str, log: DataFrame, text: str, sign: int) -> DataFrame:
+        return log.select(
+            F.lit(kind).alias("kind"), "id", "_loaded_at", "_batch_id",
+            from_epoch_seconds(F.col("created_utc")).alias("event_time"),
+            (sign * F.col("created_utc")).alias("precedence"), *count_columns(F.col(text), coins),
+        )
+
+    posts = raw_posts.withColumn("text", search_text(clean_string(F.col("title")), clean_string(F.col("selftext"))))
+    comments = raw_comments.withColumns({
+        "post_id": clean_string(strip_prefix(F.col("link_id"))),
+        "text": unicode_lower(F.coalesce(clean_string(F.col("body")), F.lit(""))),
+    })
     comments = comments.join(known_post_ids.select("post_id").distinct(), "post_id", "left_semi")
-    hour = F.date_trunc("hour", "event_time").alias("hour")
-    events = posts.select(hour, *count_columns(F.col("text"), coins)).unionByName(
-        comments.select(hour, *count_columns(F.col("text"), coins))
-    )
-    return events.where(F.col("hour").isNotNull())
+    return event("post", posts, "text", -1).unionByName(event("comment", comments, "text", 1))
 
 
 def write_hourly_mentions(
-    events: DataFrame, target: str, checkpoint: str, coins: Sequence[Coin] = DEFAULT_COINS
+    events: DataFrame, target: str, checkpoint: str, delay: str = "24 hours", coins: Sequence[Coin] = DEFAULT_COINS
 ) -> StreamingQuery:
-    """Add each micro-batch's hourly sums to ``target``, and stop when all that has landed is in.
+    """Keep the hourly sums under ``target`` up to date, and stop when all that has landed is in.
 
-    Every micro-batch has a folder of its own, which a repeated attempt replaces, so restarts add
-    nothing twice; and records that arrive late still reach their hour.
+    Every record counts once, by the copy that takes precedence. When a better copy arrives after
+    a worse one, an entry takes the old counts back and another adds the new ones, so the sums don't
+    depend on the order in which files arrive. Times of a record's copies may differ by ``delay``.
+    Records without a time are left out.
     """
-    sums = [F.sum(f"{c.code}_mention_count").alias(f"total_{c.code}_mentions") for c in coins]
+    counts = [f"{c.code}_mention_count" for c in coins]
+    names = ["kind", "id", "_batch_id", "event_time", "precedence", *counts]
+    schema = events.select(*names, F.lit(1).alias("sign")).schema
+    entries, hours, loads = (f"{target}/{name}" for name in ("entries", "hours", "loads"))
+    prepare(events.sparkSession, schema, entries)
+    best = [F.col("precedence"), F.col("_batch_id").desc(), *map(F.col, counts)]
+
+    def rank(side: str):
+        return F.struct(F.col(f"{side}.precedence"), -F.col(f"{side}._batch_id"), *[F.col(f"{side}.{c}") for c in counts])
+
+    def row(side: str, sign: int):
+        return F.struct(*[F.col(f"{side}.{c}").alias(c) for c in names], F.lit(sign).alias("sign"))
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("hour").agg(*sums).write.mode("overwrite").parquet(f"{target}/micro_batch={batch_id}")
+    def add(batch: DataFrame, micro_batch: int) -> None:
+        spark, batch = batch.sparkSession, batch.persist()
+        try:
+            batch.groupBy("kind").agg(F.max("_loaded_at").alias("loaded")).write.mode("overwrite").parquet(f"{loads}/micro_batch={micro_batch}")
+            timed = batch.where(F.col("event_time").isNotNull())
+            known = stored_near(timed, schema, entries, micro_batch, "event_time", delay).where("sign = 1")
+            new, old = keep_first(timed, ["kind", "id"], best).alias("new"), keep_first(known, ["kind", "id"], best).alias("old")
+            same = (F.col("new.kind") == F.col("old.kind")) & (F.col("new.id") == F.col("old.id"))
+            better = new.join(old, same, "left").where(F.col("old.id").isNull() | (rank("new") < rank("old")))
+            changes = F.when(F.col("old.id").isNull(), F.array(row("new", 1))).otherwise(F.array(row("new", 1), row("old", -1)))
+            store(better.select(F.inline(changes)), entries, micro_batch, "event_time")
+        finally:
+            batch.unpersist()
+        added = stored(spark, schema, entries).where(F.col("micro_batch") == micro_batch)
+        sums = [F.sum(F.col("sign") * F.col(c)).alias(c) for c in counts]
+        hourly = added.groupBy(F.date_trunc("hour", "event_time").alias("hour")).agg(F.sum("sign").alias("records"), *sums)
+        hourly.write.mode("overwrite").parquet(f"{hours}/micro_batch={micro_batch}")
 
     return events.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def read_hourly_mentions(spark: SparkSession, target: str, coins: Sequence[Coin] = DEFAULT_COINS) -> DataFrame:
-    """Mention totals per hour over all micro-batches written so far."""
-    names = [f"total_{c.code}_mentions" for c in coins]
-    return spark.read.parquet(target).groupBy("hour").agg(*[F.sum(n).alias(n) for n in names])
+def read_hourly_mentions(
+    spark: SparkSession, target: str, delay: str = "24 hours", coins: Sequence[Coin] = DEFAULT_COINS
+) -> DataFrame:
+    """Mention totals per hour over all micro-batches so far, and whether the hour is ``closed``.
+
+    An hour closes once every feed has been loaded to ``delay`` after its end. Records of a closed
+    hour that arrive later still count.
+    """
+    totals = [F.sum(f"{c.code}_mention_count").alias(f"total_{c.code}_mentions") for c in coins]
+    sums = spark.read.parquet(f"{target}/hours").groupBy("hour").agg(F.sum("records").alias("records"), *totals)
+    feeds = spark.read.parquet(f"{target}/loads").groupBy("kind").agg(F.max("loaded").alias("loaded"))
+    loaded = feeds.agg(F.min("loaded")).first()[0]
+    closed = F.col("hour") + F.expr(f"INTERVAL 1 hour + INTERVAL {delay}") <= F.lit(loaded)
+    return sums.where("records > 0").drop("records").withColumn("closed", closed)
