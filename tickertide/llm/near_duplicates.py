@@ -8,7 +8,7 @@ whatever the size of the set, and a large set needs one round only.
 Documents that agree on all coordinates of a band share a bucket. The smallest id of a bucket is
 its pivot, and all that share a bucket with a pivot form the pivot's zone, so every candidate pair
 lies in some zone while the zones' rows stay linear in the buckets'. Within a zone the components
-are found by exact comparison of full shingle sets. A zone above ``block_shingles`` is dealt to
+are found by exact comparison of full shingle sets, for those that share one of their rarest shingles. A zone above ``block_shingles`` is dealt to
 several tasks, and what then isn't linked with the pivot is compared with every block.
 """
 
@@ -93,31 +93,74 @@ def _sketch_batches(width: int, schema: pa.Schema):
     return run
 
 
+class _Postings:
+    """Which documents have a shingle among some of their first ones, by shingle."""
+
+    def __init__(self, shingle: np.ndarray, owner: np.ndarray, known: int):
+        order = np.argsort(shingle, kind="stable")
+        self.shingle, self.owner, self.known = shingle[order], owner[order], known
+        self.ends = np.concatenate([[0], np.cumsum(np.bincount(shingle, minlength=known))])
+
+    def having(self, shingles: np.ndarray) -> np.ndarray:
+        first, count = self.ends[shingles], self.ends[shingles + 1] - self.ends[shingles]
+        return self.owner[np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)]
+
+    def among(self, open_rows: np.ndarray) -> _Postings:
+        still = open_rows[self.owner]
+        return _Postings(self.shingle[still], self.owner[still], self.known)
+
+
 class _Sets:
-    """The shingle sets of some documents, for counting overlaps with many of them at once."""
+    """The shingle sets of some documents, for finding those near to one of them.
 
-    def __init__(self, texts: pa.ChunkedArray, width: int):
+    Each set is ordered from its rarest shingle to its most common one. Two near sets then share one
+    of the first shingles of both: so few may be missing that a longer start can't lack them all. A
+    family of pages with a template in common, which is all they share, is so told apart without
+    comparing its pages with each other.
+    """
+
+    def __init__(self, texts: pa.ChunkedArray, width: int, percent: int):
         found = [*shingle_sets(texts, width)]
-        self.sizes = np.concatenate([np.diff(b) for _, b in found])
-        known, codes = np.unique(np.concatenate([v for v, _ in found]), return_inverse=True)
-        self.codes, self.starts = codes, np.concatenate([[0], np.cumsum(self.sizes)])
+        self.percent, self.sizes = percent, np.concatenate([np.diff(b) for _, b in found])
+        known, codes, counts = np.unique(np.concatenate([v for v, _ in found]), return_inverse=True, return_counts=True)
+        place = np.empty(len(known), dtype=np.int64)
+        place[np.argsort(counts, kind="stable")] = np.arange(len(known))
+        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.codes = np.sort((owner << 32) | place[codes]) & (2**32 - 1)
+        self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
         self.marks = np.zeros(len(known), dtype=bool)
-
-    def keep(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows' codes in one array, where each begins, and their sizes."""
-        sizes = self.sizes[rows]
+        # A near set that is no longer has this one's first shingles up to ``longer``; one that is no shorter, up to ``shorter``.
+        self.longer = self.sizes - -(-percent * self.sizes // 100) + 1
+        self.shorter = self.sizes - -(-2 * percent * self.sizes // (100 + percent)) + 1
+        at = np.arange(len(owner)) - self.starts[owner]
+        self.postings = [_Postings(self.codes[at < n[owner]], owner[at < n[owner]], len(known)) for n in (self.shorter, self.longer)]
+        self.open = self.sizes > 0
+        self.listed = int(self.open.sum())
+
+    def close(self, rows: np.ndarray) -> None:
+        """Leave these documents out of what ``near`` returns."""
+        if not np.size(rows):
+            return
+        self.open[rows] = False
+        left = int(self.open.sum())
+        if 2 * left < self.listed:
+            self.postings, self.listed = [p.among(self.open) for p in self.postings], left
+
+    def near(self, row: int) -> np.ndarray:
+        """The open documents that have at least ``percent`` of the union in common with this one."""
+        own, size = self.codes[self.starts[row] : self.starts[row + 1]], self.sizes[row]
+        found = np.concatenate([self.postings[0].having(own[: self.longer[row]]), self.postings[1].having(own[: self.shorter[row]])])
+        found = np.unique(found[self.open[found]])
+        sizes = self.sizes[found]
+        like = 100 * np.minimum(sizes, size) >= self.percent * np.maximum(sizes, size)
+        found, sizes = found[like], sizes[like]
+        if not len(found):
+            return found
         begin = np.cumsum(sizes) - sizes
-        at = np.arange(sizes.sum()) + np.repeat(self.starts[rows] - begin, sizes)
-        return self.codes[at], begin, sizes
-
-    def near(self, row: int, others: tuple[np.ndarray, np.ndarray, np.ndarray], percent: int) -> np.ndarray:
-        """Which of the others have at least ``percent`` of the union in common with ``row``."""
-        codes, begin, sizes = others
-        own = self.codes[self.starts[row] : self.starts[row + 1]]
         self.marks[own] = True
-        common = np.add.reduceat(self.marks[codes], begin, dtype=np.int64)
+        common = np.add.reduceat(self.marks[self.codes[np.arange(sizes.sum()) + np.repeat(self.starts[found] - begin, sizes)]], begin, dtype=np.int64)
         self.marks[own] = False
-        return 100 * common >= percent * (sizes + len(own) - common)
+        return found[100 * common >= self.percent * (sizes + size - common)]
 
 
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -129,18 +172,17 @@ def _links_within(width: int, percent: int):
     def run(block: pa.Table) -> pa.Table:
         order = block.column("member").to_numpy().argsort(kind="stable")
         ids = block.column("member").to_numpy()[order]
-        sets = _Sets(block.column("text").take(pa.array(order)), width)
-        rest, links = np.flatnonzero(sets.sizes), []
-        while len(rest) > 1:
-            root, queue, rest = rest[0], [rest[0]], rest[1:]
-            others = sets.keep(rest)
-            while queue and len(rest):
-                near = sets.near(queue.pop(), others, percent)
-                if near.any():
-                    queue += [*rest[near]]
-                    links += [(ids[x], ids[root]) for x in rest[near]]
-                    rest = rest[~near]
-                    others = sets.keep(rest)
+        sets, links = _Sets(block.column("text").take(pa.array(order)), width, percent), []
+        for root in range(len(ids)):
+            if not sets.open[root]:
+                continue
+            queue = [root]
+            sets.close(root)
+            while queue:
+                near = sets.near(queue.pop())
+                sets.close(near)
+                queue += [*near]
+                links += [(ids[x], ids[root]) for x in near]
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         return pa.Table.from_arrays([pa.array(a), pa.array(b)], schema=_LINKS)
 
@@ -153,15 +195,14 @@ def _links_across(width: int, percent: int):
     def run(block: pa.Table) -> pa.Table:
         ids, groups = block.column("member").to_numpy(), block.column("component").to_numpy()
         outer = block.column("outer").to_numpy()
-        sets = _Sets(block.column("text"), width)
-        inner = np.flatnonzero(~outer & (sets.sizes > 0))
-        links = []
-        if len(inner):
-            others = sets.keep(inner)
-            for row in np.flatnonzero(outer & (sets.sizes > 0)):
-                near = inner[sets.near(row, others, percent) & (groups[inner] != groups[row])]
-                _, first = np.unique(groups[near], return_index=True)
-                links += [(ids[row], ids[x]) for x in near[first]]
+        sets, links = _Sets(block.column("text"), width, percent), []
+        rows = np.flatnonzero(outer & sets.open)
+        sets.close(np.flatnonzero(outer))
+        for row in rows:
+            near = sets.near(row)
+            near = near[groups[near] != groups[row]]
+            _, first = np.unique(groups[near], return_index=True)
+            links += [(ids[row], ids[x]) for x in near[first]]
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         return pa.Table.from_arrays([pa.array(a), pa.array(b)], schema=_LINKS)
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tickertide.llm.tables import written
 
@@ -47,26 +48,23 @@ RULES = (
 )
 
 
-def _found(rule: Rule) -> Column:
-    """Spans (rule, start, end in characters) of the rule's findings, leftmost first, not overlapping.
+def _matches(rule: Rule) -> Column:
+    """The rule's matches in order, each with the lengths of the text before it, of it, and of its value.
 
-    The text is cut at the matches: what lies between them and the matches themselves add up to
-    each match's place.
+    The text is cut at the matches; the last part has no match behind it.
     """
     between, whole = F.split("text", rule.pattern, -1), F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0))
     value = F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(rule.group)) if rule.group else whole
     parts = F.arrays_zip(between.alias("between"), whole.alias("whole"), value.alias("value"))
-    empty = F.expr("CAST(array() AS array<struct<rule: string, start: bigint, end: bigint>>)")
 
-    def add(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.length(part["between"])
-        end = start + F.coalesce(F.length(part["whole"]), F.lit(0))
-        span = F.struct(F.lit(rule.name).alias("rule"), start.alias("start"), end.alias("end"))
+    def lengths(part: Column, at: Column) -> Column:
         counts = F.length(part["value"]) >= rule.least
-        return F.struct(end.alias("at"), F.when(counts, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
+        return F.struct(
+            F.lit(rule.name).alias("rule"), at.alias("at"), F.length(part["between"]).alias("before"), F.length(part["whole"]).alias("size"), counts.alias("counts")
+        )
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans")), add)["spans"]
-    return F.when(F.array_contains("unseen", rule.name) & F.col("text").rlike(rule.hint), spans).otherwise(empty)
+    none = F.expr("CAST(array() AS array<struct<rule: string, at: int, before: int, size: int, counts: boolean>>)")
+    return F.when(F.array_contains("unseen", rule.name) & F.col("text").rlike(rule.hint), F.transform(parts, lengths)).otherwise(none)
 
 
 @dataclass(frozen=True)
@@ -86,13 +84,26 @@ class Ledger:
             new = new.join(seen, "blob", "left").withColumn("unseen", F.array_except("unseen", F.coalesce("seen", F.array().cast("array<string>"))))
             new = new.filter(F.size("unseen") > 0).drop("seen")
         new = written(new, "unseen")
-        read = versions.join(new, ["blob", "copy"]).select("blob", F.explode(F.concat(*[_found(r) for r in rules])).alias("found"))
-        findings = written(read.select("blob", "found.*").distinct(), "findings")
+        read = versions.join(new, ["blob", "copy"]).dropDuplicates(["blob"]).select("blob", F.inline(F.concat(*[_matches(r) for r in rules])))
+        # A row for each match: a running sum of lengths gives its place, however many a text has.
+        end = F.sum(F.col("before").cast("long") + F.coalesce("size", F.lit(0))).over(Window.partitionBy("blob", "rule").orderBy("at"))
+        findings = read.withColumn("end", end).filter("counts").select("blob", "rule", (F.col("end") - F.col("size")).alias("start"), "end")
+        findings = written(findings, "findings")
         scanned = new.select("blob", F.explode("unseen").alias("rule"))
         if self.scanned is not None:
             scanned, findings = self.scanned.unionByName(scanned), self.findings.unionByName(findings)
         return Ledger(scanned, findings)
 
+    def save(self, folder: str) -> None:
+        """Write the ledger to a new ``folder`` for later scans."""
+        self.scanned.write.parquet(f"{folder}/scanned")
+        self.findings.write.parquet(f"{folder}/findings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Ledger:
+        """The ledger saved in ``folder``."""
+        return cls(spark.read.parquet(f"{folder}/scanned"), spark.read.parquet(f"{folder}/findings"))
+
 
 def _versions(docs: DataFrame) -> DataFrame:
     """Each document's text, its content hash, and a number that tells copies apart."""
