@@ -1,9 +1,11 @@
 """Quality classifier trained by co-training (Blum and Mitchell, 1998).
 
 A document is good if its quality is and it is not toxic. Two classifiers see different sides of
-it: one its text's characters and words, the other its metadata. Starting from the labelled documents, each in turn labels the unlabelled ones that it
-is surest of for the other to learn from. Their scores are then calibrated on labelled documents
-that neither was trained on, and combined into one probability for every document.
+it: one its text's characters and words, the other its metadata. Both start from the labelled
+documents. In each round each labels, among all other documents, those it is sure of, and the other
+learns from them: every document's part in the gradient and the curvature is summed where it lies, and
+only the sums reach the driver. The scores are then calibrated on labelled documents that neither
+was trained on, and combined into one probability for every document.
 """
 
 from __future__ import annotations
@@ -17,11 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertide.llm.tables import written
 from tickertide.llm.words import hashed_words, letter_digit_bytes, non_space_bytes, text_slices
 
 METADATA_BUCKETS = 64
 TEXT_FEATURES = 128 + 5
 TELLING_WORDS = 64
+#: A classifier passes on what it is surer of than about nineteen to one (a margin of log 19).
+SURE = 3.0
+#: So many tasks add up the sums of all others.
+SUMMING_TASKS = 8
 
 
 def text_features(column: pa.Array, telling: np.ndarray) -> np.ndarray:
@@ -110,6 +117,27 @@ class Logistic:
     def margin(self, features: np.ndarray) -> np.ndarray:
         return np.clip((features - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1], -30, 30)
 
+    def slopes(self, features: np.ndarray, truth: np.ndarray | bool, weight: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+        """The weighted likelihood's gradient on these rows, and a bound on its Hessian (Jaakkola and
+        Jordan, 2000), with which a step can't go too far on rows that contradict the weights."""
+        x = np.hstack([(features - self.mean) / self.scale, np.ones((len(features), 1))])
+        m = np.clip(x @ self.weights, -30, 30)
+        m = np.where(np.abs(m) < 1e-6, 1e-6, m)
+        p = 1 / (1 + np.exp(-m))
+        return x.T @ (weight * (truth - p)), (x * (weight * (p - 0.5) / m)[:, None]).T @ x
+
+    def taught(self, features: np.ndarray, truth: np.ndarray, lessons: list[tuple], penalty: float = 1.0) -> Logistic:
+        """One Newton step on the labelled rows and the ``lessons``: (documents, gradient, curvature) of
+        those called good and of those called bad. Together these weigh no more than the labelled."""
+        weight = np.where(truth, 0.5 / max(truth.mean(), 1e-9), 0.5 / max(1 - truth.mean(), 1e-9))
+        slope, bend = self.slopes(features, truth, weight)
+        total = sum(n for n, _, _ in lessons)
+        for n, more_slope, more_bend in lessons:
+            share = 0.5 * min(total, len(truth)) / max(n, 1)
+            slope, bend = slope + share * more_slope, bend + share * more_bend
+        step = np.linalg.solve(bend + penalty * np.eye(len(slope)), slope - penalty * self.weights)
+        return Logistic(self.mean, self.scale, self.weights + step)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -121,32 +149,17 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, labelled: tuple[np.ndarray, np.ndarray], truth: np.ndarray, held: np.ndarray, pool: tuple[np.ndarray, np.ndarray],
-        telling: np.ndarray, rounds: int = 5,
+        cls, labelled: tuple[np.ndarray, np.ndarray], truth: np.ndarray, held: np.ndarray, pool: DataFrame, telling: np.ndarray, rounds: int = 5
     ) -> QualityModel:
-        """Co-train on the labelled documents that are not ``held`` back; those calibrate."""
+        """Co-train on the labelled documents that are not ``held`` back, which calibrate, and on the
+        ``pool`` of all others (text_view, metadata_view)."""
         own = ~held
         if len(truth) < 40 or len({*truth[held]}) < 2 or len({*truth[own]}) < 2:
             own = held = np.ones(len(truth), dtype=bool)
-        taught = [(view[own], truth[own]) for view in labelled]
-        free = np.ones(len(pool[0]), dtype=bool)
-        models = [Logistic.fit(*t) for t in taught]
-        share = truth[own].mean()
+        models = [Logistic.fit(view[own], truth[own]) for view in labelled]
         for _ in range(rounds):
-            for k in (0, 1):
-                margins = np.where(free, models[k].margin(pool[k]), 0)
-                count = max(1, int(free.sum()) // (4 * rounds))
-                order = np.argsort(margins)
-                bad, good = order[: max(1, int(count * (1 - share)))], order[-max(1, int(count * share)) :]
-                # Only what this view is surer of than nineteen to one is worth passing on.
-                bad, good = bad[margins[bad] < -3], good[margins[good] > 3]
-                rows = np.concatenate([bad, good])
-                free[rows] = False
-                other = 1 - k
-                taught[other] = (
-                    np.vstack([taught[other][0], pool[other][rows]]), np.concatenate([taught[other][1], np.isin(rows, good)])
-                )
-                models[other] = Logistic.fit(*taught[other])
+            lessons = _lessons(pool, models)
+            models = [m.taught(view[own], truth[own], own_lessons) for m, view, own_lessons in zip(models, labelled, lessons)]
         margins = np.stack([m.margin(v[held]) for m, v in zip(models, labelled)], axis=1)
         return cls(tuple(models), Logistic.fit(margins, truth[held]), telling)
 
@@ -157,45 +170,83 @@ class QualityModel:
         return tuple(1 / (1 + np.exp(-m)) for m in (*margins, both))
 
 
+def _lessons(pool: DataFrame, models: list[Logistic]) -> list[list[tuple]]:
+    """For each view, what the other view's sure labels of the pool teach: see ``Logistic.taught``."""
+    sizes = [len(m.weights) for m in models for _ in (True, False)]
+    total = sum(1 + n + n * n for n in sizes)
+
+    def lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [[0, np.zeros(n), np.zeros((n, n))] for n in sizes]
+        for batch in batches:
+            views = [_matrix(batch.column(c)) for c in ("text_view", "metadata_view")]
+            margins = [m.margin(v) for m, v in zip(models, views)]
+            for k, own in enumerate(sums):
+                learner, good = k // 2, k % 2 == 0
+                sure = margins[1 - learner] > SURE if good else margins[1 - learner] < -SURE
+                if sure.any():
+                    slope, bend = models[learner].slopes(views[learner][sure], good)
+                    own[0], own[1], own[2] = own[0] + int(sure.sum()), own[1] + slope, own[2] + bend
+        flat = np.concatenate([np.concatenate([[n], slope, bend.ravel()]) for n, slope, bend in sums])
+        yield pa.RecordBatch.from_arrays([pa.array([flat.tobytes()], pa.binary())], ["sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flat = np.zeros(total)
+        for batch in batches:
+            for part in batch.column("sums"):
+                flat += np.frombuffer(part.as_buffer())
+        yield pa.RecordBatch.from_arrays([pa.array([flat.tobytes()], pa.binary())], ["sums"])
+
+    rows = pool.mapInArrow(lessons, "sums binary").repartition(SUMMING_TASKS).mapInArrow(add, "sums binary").collect()
+    flat = np.sum([np.frombuffer(r.sums) for r in rows], axis=0)
+    out, at = [], 0
+    for n in sizes:
+        out.append((flat[at], flat[at + 1 : at + 1 + n], flat[at + 1 + n : at + 1 + n + n * n].reshape(n, n)))
+        at += 1 + n + n * n
+    return [out[:2], out[2:]]
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    """The rows of a column of 32-bit numbers in binary form."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float32).reshape(len(column), -1).astype(np.float64)
+
+
 def _views(rows: pa.Table | pa.RecordBatch, metadata: list[str], telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return text_features(rows.column("text"), telling), metadata_features(rows.select(metadata).to_pylist())
 
 
-def learn_quality(
-    docs: DataFrame, labels: DataFrame, metadata: list[str], max_labelled: int = 6000, max_pool: int = 6000
-) -> QualityModel | None:
-    """Fit a model on the labelled documents: docs (doc_id, text, metadata), labels (doc_id,
-    quality, toxic).
+def learn_quality(docs: DataFrame, labels: DataFrame, metadata: list[str], max_labelled: int = 6000) -> QualityModel | None:
+    """Fit a model on the labelled documents, docs (doc_id, text, metadata) and labels (doc_id,
+    quality, toxic), and on all others.
 
-    At most ``max_labelled`` labelled and ``max_pool`` other documents are used, chosen by a hash of
-    their id. Of several labels of a document the worst counts. Without labels of both kinds there
-    is nothing to learn, and no model.
+    At most ``max_labelled`` labels are used, chosen by a hash of the document's id; documents with
+    other labels take part like those without. Of several labels of a document the worst counts.
+    Without labels of both kinds there is nothing to learn, and no model.
     """
     good = F.expr("quality > 0 AND coalesce(toxic, 0) = 0")
     known = labels.groupBy("doc_id").agg(F.min(good).alias("good")).filter("good IS NOT NULL")
-    order = [F.xxhash64("doc_id"), "doc_id"]
     # Join with the documents first: a label may lack its document.
-    known = docs.select("doc_id").join(known, "doc_id").distinct().orderBy(*order).limit(max_labelled)
-    pool = docs.select("doc_id").join(labels, "doc_id", "left_anti").distinct().orderBy(*order).limit(max_pool)
-    chosen = F.broadcast(known.unionByName(pool.withColumn("good", F.lit(None).cast("boolean"))))
+    known = docs.select("doc_id").join(known, "doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    known = written(known, "labelled")
     held = F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(4)) == 3
-    rows = docs.select("doc_id", "text", *metadata).join(chosen, "doc_id").withColumn("held", held)
-    telling = telling_words(rows.filter("good IS NOT NULL AND NOT held"))
-    schema = "doc_id long, good boolean, held boolean, text_view array<double>, metadata_view array<double>"
+    texts = docs.select("doc_id", "text", *metadata)
+    rows = texts.join(F.broadcast(known), "doc_id").withColumn("held", held)
+    telling = telling_words(rows.filter("NOT held"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            views = [pa.array([*v], pa.list_(pa.float64())) for v in _views(batch, metadata, telling)]
+            views = [pa.array([v.astype(np.float32).tobytes() for v in view], pa.binary()) for view in _views(batch, metadata, telling)]
             own = [batch.column("doc_id").cast(pa.int64()), batch.column("good"), batch.column("held")]
             yield pa.RecordBatch.from_arrays([*own, *views], ["doc_id", "good", "held", "text_view", "metadata_view"])
 
+    schema = "doc_id long, good boolean, held boolean, text_view binary, metadata_view binary"
     found = rows.mapInArrow(run, schema).toArrow().sort_by([("doc_id", "ascending")])
-    views = [np.array(found.column(c).to_pylist()).reshape(len(found), -1) for c in ("text_view", "metadata_view")]
-    seen = found.column("good").is_valid().to_numpy()
-    truth, held_back = (found.column(c).to_numpy()[seen].astype(bool) for c in ("good", "held"))
+    truth, held_back = (np.array(found.column(c).to_pylist(), dtype=bool) for c in ("good", "held"))
     if truth.all() or not truth.any():
         return None
-    return QualityModel.fit(tuple(v[seen] for v in views), truth, held_back, tuple(v[~seen] for v in views), telling)
+    others = texts.join(F.broadcast(known.select("doc_id")), "doc_id", "left_anti").withColumns({"good": F.lit(None).cast("boolean"), "held": F.lit(False)})
+    pool = written(others.mapInArrow(run, schema).select("text_view", "metadata_view"), "views")
+    views = tuple(_matrix(found.column(c)) for c in ("text_view", "metadata_view"))
+    return QualityModel.fit(views, truth, held_back, pool, telling)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, metadata: list[str], least: float = 0.3) -> DataFrame:
