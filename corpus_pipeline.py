@@ -8,6 +8,9 @@ written to the shared folder before the next stage reads it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,40 +24,78 @@ from tickertide.llm.token_files import read_token_files, write_token_files
 from tickertide.session import new_run_dir
 
 
+#: Columns that stages add for themselves.
+OWN_COLUMNS = ("text_score", "metadata_score", "quality_score", "accepted", "row_key", "copies", "copy", "least", "most")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _keeps_columns(stage: Stage) -> Stage:
+    """Sets aside the documents' columns that are named like a stage's own, and returns all as they came."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        aside = {c: f"{c} of the document" for c in docs.columns if c in OWN_COLUMNS}
+        out = stage(spark, docs.withColumnsRenamed(aside), data_dir)
+        return out.select(*[out[f"`{aside[c]}`"].alias(c) if c in aside else out[f"`{c}`"] for c in docs.columns])
+
+    return run
+
+
 def _row_key() -> Column:
     """Tells rows apart that have no doc_id, too."""
     return F.xxhash64("doc_id", "text")
 
 
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """Adds row_key: the doc_id, or another number for further texts of the same doc_id."""
+    text = F.xxhash64("text")
+    several = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(text).alias("least"), F.max(text).alias("most"))
+    several = written(several.filter("least < most").drop("most"), "repeated-ids")
+    if several.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id").cast("long"))
+    other = F.shiftrightunsigned(text, 2).bitwiseOR(F.lit(1 << 62))  # after all ids, so that these stay
+    joined = docs.join(several, "doc_id", "left")
+    return joined.withColumn("row_key", F.when(F.col("least") < text, other).otherwise(F.col("doc_id").cast("long"))).drop("least")
+
+
+@_keeps_columns
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out the documents that the quality classifier rejects."""
     model = learn_quality(docs, table(spark, data_dir, "labels"), METADATA)
-    return score_quality(docs, model, METADATA).filter("accepted").select(docs.columns)
+    return score_quality(docs, model, METADATA).filter("accepted")
 
 
+@_keeps_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest doc_id, once."""
-    groups = written(near_duplicates(docs), "groups")
-    kept = docs.join(groups.filter("NOT kept").select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicates keep the document with the smallest doc_id, once.
+
+    Rows that share a doc_id but not their text are documents of their own; documents without one all stay.
+    """
+    keyed = _with_own_ids(docs)
+    groups = written(near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")), "groups")
+    gone = groups.filter("NOT kept").select(F.col("doc_id").alias("row_key")).distinct()
+    kept = keyed.join(gone.hint("shuffle_hash"), "row_key", "left_anti")
     repeated = groups.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1")
     if repeated.isEmpty():
         return kept
-    return kept.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(kept.filter("doc_id IS NULL"))
+    return kept.filter("row_key IS NOT NULL").dropDuplicates(["row_key"]).unionByName(kept.filter("row_key IS NULL"))
 
 
+@_keeps_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out the documents that repeat a passage of a benchmark item."""
     found = find_benchmark_passages(docs, table(spark, data_dir, "benchmark")).filter(F.size("spans") > 0)
     found = written(found.select(_row_key().alias("row_key")).distinct(), "leaks")
-    return docs.withColumn("row_key", _row_key()).join(found, "row_key", "left_anti").select(docs.columns)
+    return docs.withColumn("row_key", _row_key()).join(found, "row_key", "left_anti")
 
 
+@_keeps_columns
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
     keyed = docs.withColumn("row_key", _row_key())
     copies = mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "source", "text"))
     copies = written(copies.filter("copies > 0").select(F.col("doc_id").alias("row_key"), "copies").dropDuplicates(["row_key"]), "copies")
-    return keyed.join(copies.hint("shuffle_hash"), "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return keyed.join(copies.hint("shuffle_hash"), "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
