@@ -157,6 +157,22 @@ def test_self_closed_icons_end_at_once():
     assert articles([page]) == [["Title", "One two three", "Four"]]
 
 
+@pytest.mark.parametrize(
+    ("body", "want"),
+    [
+        ("<header>Site</header><div class='post-content has-sidebar'><h1>T</h1><p>Text</p></div>", ["T", "Text"]),
+        ("<article><h1>T</h1><p class='text ad-free'>Text</p><div class='ad-slot'>Buy</div></article>", ["T", "Text"]),
+        ("<header>Site</header><ul><li><a href=/>Home</a></ul><h1>T</h1><p>Text</p>", ["T", "Text"]),
+        ("<article><h1>T</h1><p>Text</p><ul><li><a href=/s>Source</a></li></ul></article>", ["T", "Text", "Source"]),
+        ("<article><h1>T</h1>" + "<div>" * 10_000 + "Text</article>", ["T", "Text"]),
+        ("<section class='comment-list'><p>Nice</p></section><main><p>Text</p></main><div id='site-footer'>End</div>", ["Text"]),
+    ],
+)
+def test_names_and_nesting_of_blocks(body, want):
+    # made-up pages
+    assert articles([f"<html><body>{body}</body></html>"]) == [want]
+
+
 def test_neighbours_on_a_hilbert_curve_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), axis=-1).reshape(-1, 3)
     walk = cells[np.argsort(hilbert_keys(cells, 3))]

@@ -27,7 +27,9 @@ _TAG = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_WORDS = re.compile(r"[a-z]+")
+_NOT_IN_NAMES = re.compile(r"[^a-z_-]+")
+#: Blocks nested deeper than this lie side by side at this depth.
+DEEPEST = 100
 
 
 @dataclass(slots=True)
@@ -55,8 +57,9 @@ class Block:
 
 @lru_cache(maxsize=10_000)
 def _label(name: str, attributes: str) -> str:
-    named = " ".join("".join(m) for m in _NAMED.findall(attributes))
-    return " ".join(dict.fromkeys([name, *_WORDS.findall(named.lower())]))
+    named = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower().split()
+    names = (_NOT_IN_NAMES.sub("", n).strip("_-") for n in named)  # numbers tell pages apart, not layouts
+    return " ".join(dict.fromkeys([name, *filter(None, names)]))
 
 
 def _digest(text: str) -> str:
@@ -67,7 +70,7 @@ def parse(source: str) -> tuple[Block, list[str]]:
     """The page's tree, and its texts in page order, with white space as single spaces.
 
     A text's character references are decoded. Scripts, styles, form fields and comments are left
-    out. A block's label is its tag with the words of its class, id and role.
+    out. A block's label is its tag with its classes, id and role.
     """
     root = Block("")
     stack, texts, pending, linked, in_link, at = [root], [], [], 0, False, 0
@@ -100,14 +103,14 @@ def parse(source: str) -> tuple[Block, list[str]]:
                 continue
             if stack[-1].tag == "p":
                 stack.pop()
-            for k in range(len(stack) - 1, 0, -1):
+            for k in range(len(stack) - 1, 0, -1) if name in _ENDS else ():
                 if stack[k].tag in _LISTS:
                     break
-                if stack[k].tag in _ENDS.get(name, ()):
+                if stack[k].tag in _ENDS[name]:
                     del stack[k:]
                     break
             block = Block(_label(name, match["attributes"] or ""))
-            stack[-1].children.append(block)
+            stack[min(len(stack), DEEPEST) - 1].children.append(block)
             if name != "hr":
                 stack.append(block)
     close_text()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 from math import inf
 
 import pyarrow as pa
@@ -34,6 +35,10 @@ FURNITURE_NAMES = frozenset(
     "popup promo promoted promotion related replies reply respond share sharing sidebar signup social sponsor sponsored "
     "subscribe subscription toolbar widget".split()
 )
+#: What a name such as ad-slot or share-buttons says besides what the block is for.
+HOLDERS = frozenset("area bar block box button buttons container group holder icons inner items links list outer panel row section slot unit wrap wrapper".split())
+#: How names such as has-sidebar begin, which tell a state and not what the block is for.
+STATES = frozenset("has hide is no not show with without".split())
 #: Names that mark the article where no tag does.
 ARTICLE_NAMES = frozenset("article articlebody body content entry main post story text".split())
 
@@ -173,8 +178,21 @@ def _text_size(block: Block) -> int:
     return 0 if _is_furniture(block) else sum(map(_text_size, block.children))
 
 
+@lru_cache(maxsize=10_000)
+def _purposes(label: str) -> frozenset[str]:
+    """What each of a block's names says it is for: the last word of a name that says anything."""
+    found = set()
+    for name in label.split(" ")[1:]:
+        words = [w for w in name.replace("_", "-").split("-") if w]
+        while len(words) > 1 and words[-1] in HOLDERS:
+            words.pop()
+        if words and words[0] not in STATES:
+            found.add(words[-1])
+    return frozenset(found)
+
+
 def _is_furniture(block: Block, in_article: bool = False) -> bool:
-    tag, *names = block.label.split(" ")
+    tag, names = block.tag, _purposes(block.label)
     if tag in FURNITURE_TAGS or tag == "header" and not in_article:
         return True
     return tag not in ("html", "body", "article", "main", "p") and not FURNITURE_NAMES.isdisjoint(names) or (
@@ -194,8 +212,8 @@ def _article(block: Block) -> list[Block]:
         return inner
 
     for test in (
-        lambda x: x.tag in ("article", "main") or "main" in x.label.split(" ")[1:],
-        lambda x: not ARTICLE_NAMES.isdisjoint(x.label.split(" ")[1:]),
+        lambda x: x.tag in ("article", "main") or "main" in _purposes(x.label),
+        lambda x: not ARTICLE_NAMES.isdisjoint(_purposes(x.label)),
     ):
         if found := marked(block, test):
             return found
@@ -207,7 +225,7 @@ def judge(wrapper: Block) -> Block:
     for article in _article(wrapper):
         varies = max((s for s in _slots(article)), key=lambda s: s.chars, default=None)
         template_text = wrapper.pages >= 5 and varies is not None and varies.constant is None
-        _keep(article, wrapper.pages / 2 if template_text else inf, True)
+        _keep(article, wrapper.pages / 2 if template_text else inf, article is not wrapper, True)
     return wrapper
 
 
@@ -218,17 +236,20 @@ def _slots(block: Block) -> Iterator[Block]:
         yield from _slots(child)
 
 
-def _keep(block: Block, most: float, top: bool = False) -> None:
-    """Keep the article's texts; the same words on more than ``most`` pages are the template's."""
-    if not top and _is_furniture(block, in_article=True):
+def _keep(block: Block, most: float, marked: bool, top: bool = False) -> None:
+    """Keep the article's texts; the same words on more than ``most`` pages are the template's.
+
+    Unless the article is ``marked``, headers and lists of links belong to the page and not to it.
+    """
+    if not top and _is_furniture(block, in_article=marked):
         return
-    if block.tag in ("ul", "ol") and (own := [*_slots(block)]) and sum(s.linked for s in own) >= 0.9 * sum(s.chars for s in own):
+    if not marked and block.tag in ("ul", "ol") and (own := [*_slots(block)]) and sum(s.linked for s in own) >= 0.9 * sum(s.chars for s in own):
         return  # a list of links only
     block.kept = True
     prose = block.tag in ("p", "pre", "blockquote") or block.tag[:1] == "h" and block.tag[1:].isdigit()
     for child in block.children:
         if child.label != "#":
-            _keep(child, most)
+            _keep(child, most, marked)
         elif prose or child.constant is None or child.pages <= most:
             child.kept = True
 
@@ -247,7 +268,7 @@ def main_text(source: str | None, wrapper: Block | None) -> str:
                 if block.label == "#":
                     block.kept = True
                 else:
-                    _keep(block, inf)
+                    _keep(block, inf, True)
             if slot is not None:
                 if slot.kept:
                     found.extend(block.texts)
