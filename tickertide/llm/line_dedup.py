@@ -1,10 +1,11 @@
 """Line dedup that can be undone: exact reference counts behind sharded cuckoo filters.
 
 ``LineIndex`` counts, for every line key, the documents that hold it. Keys held by ``min_docs``
-documents or more are common; cuckoo filters (Fan et al., 2014), one chain per shard of the key
-space, hold the common keys in two bytes each. Inserting or removing documents changes the counts
-and then only the fingerprints of keys that cross the threshold, so a removed document's lines stop
-counting and lines dropped because of it come back.
+documents or more are common; cuckoo filters (Fan et al., 2014), one per shard of the key space, hold
+the common keys in a few bytes each. Inserting or removing documents changes the counts and then
+only the fingerprints of keys that cross the threshold, so a removed document's lines stop counting
+and lines dropped because of it come back. A filter that fills up is built anew from the counts,
+with room for twice as many keys.
 
 Dropping lines reads each text once against the filters. A filter may also answer yes for a rare
 key; those keys are known from the count table and travel with the filters, so the answer is exact.
@@ -28,6 +29,8 @@ from tickertide.llm.words import mix
 
 SLOTS = 4
 KICKS = 500
+#: Share of its slots up to which a filter takes keys easily.
+FULL = 0.85
 _SPACE = b" \t\n\x0b\x0c\r"
 
 
@@ -57,34 +60,29 @@ def _jump(prints: np.ndarray, buckets: int) -> np.ndarray:
 
 
 class CuckooFilter:
-    """Chain of cuckoo filters over 16-byte keys; a further filter takes what the others can't."""
+    """Cuckoo filter over 16-byte keys. The few keys that find no place are kept as they are."""
 
-    def __init__(self, tables: list[bytes] | None = None):
-        self.tables = [np.frombuffer(t, dtype=np.uint16).reshape(-1, SLOTS).copy() for t in tables or []]
+    def __init__(self, table: bytes = bytes(2 * SLOTS), others: list[bytes] | tuple = ()):
+        self.table = np.frombuffer(table, dtype=np.uint16).reshape(-1, SLOTS).copy()
+        self.others = {bytes(k) for k in others}
 
-    def dump(self) -> list[bytes]:
-        return [t.tobytes() for t in self.tables]
+    @classmethod
+    def of(cls, keys: np.ndarray) -> CuckooFilter:
+        """A filter of these keys with room for as many again."""
+        buckets = 1 << int(np.ceil(np.log2(max(1, 2 * len(keys) / (SLOTS * FULL)))))
+        made = cls(bytes(2 * SLOTS * buckets))
+        made.add(keys)
+        return made
 
     def has(self, keys: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(keys), dtype=bool)
-        for table in self.tables:
-            prints, one, two = _places(keys, len(table))
-            found |= ((table[one] == prints[:, None]) | (table[two] == prints[:, None])).any(axis=1)
+        prints, one, two = _places(keys, len(self.table))
+        found = ((self.table[one] == prints[:, None]) | (self.table[two] == prints[:, None])).any(axis=1)
+        if self.others:
+            found |= np.array([k.tobytes() in self.others for k in keys], dtype=bool)
         return found
 
     def add(self, keys: np.ndarray) -> None:
-        for table in self.tables:
-            keys = keys[self._fill(table, keys)]
-        while len(keys):
-            buckets = 1 << max(2, int(np.ceil(np.log2(len(keys) / (SLOTS * 0.85)))))
-            self.tables.append(np.zeros((buckets, SLOTS), dtype=np.uint16))
-            keys = keys[self._fill(self.tables[-1], keys)]
-
-    @staticmethod
-    def _fill(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Insert keys; returns which found no place. A failed insertion is undone."""
-        left = np.zeros(len(keys), dtype=bool)
-        jump = _jump(np.arange(2**16, dtype=np.uint16), len(table))
+        table, jump = self.table, _jump(np.arange(2**16, dtype=np.uint16), len(self.table))
         for k, (fingerprint, one, two) in enumerate(zip(*(x.tolist() for x in _places(keys, len(table))))):
             moves, bucket = [], one if (table[one] == 0).any() else two
             for turn in range(KICKS):
@@ -96,19 +94,19 @@ class CuckooFilter:
                     break
                 bucket ^= int(jump[fingerprint])
             else:
-                left[k] = True
+                self.others.add(keys[k].tobytes())
                 for bucket, slot, was in reversed(moves):
                     table[bucket, slot] = was
-        return left
 
     def remove(self, keys: np.ndarray) -> None:
-        """Take out one fingerprint for each key; every key must have been added before."""
-        for key in keys:
-            for table in self.tables:
-                prints, one, two = _places(key[None], len(table))
-                if at := next(((b, s) for b in (one[0], two[0]) for s in range(SLOTS) if table[b, s] == prints[0]), None):
-                    table[at] = 0
-                    break
+        """Take out keys that were added before. Equal fingerprints in a pair of buckets stand for
+        each other, so it doesn't matter which of them goes."""
+        for key, fingerprint, one, two in zip(keys, *(x.tolist() for x in _places(keys, len(self.table)))):
+            if key.tobytes() in self.others:
+                self.others.remove(key.tobytes())
+                continue
+            bucket = one if (self.table[one] == fingerprint).any() else two
+            self.table[bucket, np.flatnonzero(self.table[bucket] == fingerprint)[0]] = 0
 
 
 def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,22 +120,27 @@ def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _refit(changes: pa.Table) -> pa.Table:
-    """One shard's filters after its newly common and no longer common keys."""
-    old = changes.filter(pc.is_valid(changes.column("tables"))).column("tables").to_pylist()
+    """One shard's filter after its newly common and no longer common keys; without one, a new one."""
+    old = changes.filter(pc.is_valid(changes.column("fingerprints"))).select(["fingerprints", "others", "held"]).to_pylist()
     new = changes.filter(pc.is_valid(changes.column("common")))
-    kept = CuckooFilter(old[0] if old else None)
     keys, common = _numbers(new.column("key").to_pylist()), np.array(new.column("common").to_pylist(), dtype=bool)
-    if len(keys):
+    if old:
+        kept = CuckooFilter(old[0]["fingerprints"], old[0]["others"])
         kept.remove(keys[~common])
         kept.add(keys[common])
-    return pa.table(
-        {"shard": changes.column("shard").slice(0, 1), "tables": pa.array([kept.dump()], pa.list_(pa.binary()))}
-    )
+    else:
+        kept = CuckooFilter.of(keys[common])
+    held = (old[0]["held"] if old else 0) + int(common.sum()) - int((~common).sum())
+    row = {"shard": changes.column("shard")[0].as_py(), "fingerprints": kept.table.tobytes(), "others": sorted(kept.others), "held": held}
+    return pa.Table.from_pylist([row], schema=_FILTER)
+
+
+_FILTER = pa.schema([("shard", pa.int32()), ("fingerprints", pa.binary()), ("others", pa.list_(pa.binary())), ("held", pa.int64())])
 
 
 @dataclass(frozen=True)
 class LineIndex:
-    """Counts (key, n, shard) and filters (shard, tables) of the documents inserted so far."""
+    """Counts (key, n, shard) and filters (shard, fingerprints, others, held) of the documents inserted so far."""
 
     counts: DataFrame | None = None
     filters: DataFrame | None = None
@@ -170,10 +173,18 @@ class LineIndex:
             "line-counts",
         )
         common, was = F.col("n") >= self.min_docs, F.col("was") >= self.min_docs
-        changes = counts.filter(common != was).select("shard", "key", common.alias("common"), F.lit(None).cast("array<binary>").alias("tables"))
+        changes = counts.filter(common != was).select("shard", "key", common.alias("common"))
         if self.filters is not None:
-            changes = changes.unionByName(self.filters, allowMissingColumns=True)
-        filters = written(changes.groupBy("shard").applyInArrow(_refit, "shard int, tables array<binary>"), "line-filters")
+            more = changes.groupBy("shard").agg(F.sum(F.when(F.col("common"), 1).otherwise(-1)).alias("more"))
+            room = F.length("fingerprints") / 2 * FULL
+            full = [r.shard for r in self.filters.join(more, "shard").filter(F.col("held") + F.col("more") > room).select("shard").collect()]
+            anew = counts.filter(common & F.col("shard").isin(full)).select("shard", "key", F.lit(True).alias("common"))
+            changes = changes.filter(~F.col("shard").isin(full)).unionByName(anew)
+            changes = changes.unionByName(self.filters.filter(~F.col("shard").isin(full)), allowMissingColumns=True)
+        else:
+            changes = changes.withColumns({"fingerprints": F.lit(None).cast("binary"), "others": F.lit(None).cast("array<binary>"), "held": F.lit(None).cast("long")})
+        filters = changes.groupBy("shard").applyInArrow(_refit, "shard int, fingerprints binary, others array<binary>, held long")
+        filters = written(filters, "line-filters")
         return LineIndex(counts.filter("n > 0").select("key", "n", "shard"), filters, self.min_docs, self.shards)
 
 
@@ -189,10 +200,10 @@ def drop_common_lines(docs: DataFrame, index: LineIndex, broadcast_bytes: int =
     """
     docs = docs.select("doc_id", "text")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_lines long, n_dropped long, kept_text string"
-    size = index.filters.agg(F.sum(F.expr("aggregate(tables, 0L, (s, t) -> s + length(t))"))).first()[0] or 0
+    size = index.filters.agg(F.sum(F.length("fingerprints") + 64 * F.size("others"))).first()[0] or 0
     if size <= broadcast_bytes:
         sc = docs.sparkSession.sparkContext
-        shards = {r.shard: CuckooFilter(r.tables) for r in index.filters.toLocalIterator()}
+        shards = {r.shard: CuckooFilter(r.fingerprints, r.others) for r in index.filters.toLocalIterator()}
         filters = sc.broadcast((index.shards, shards))
         rare = index.counts.filter(F.col("n") < index.min_docs).select("key")
         wrong = written(rare.mapInArrow(_false_answers(filters), "key binary"), "line-exceptions")
