@@ -84,7 +84,9 @@ class Ledger:
             new = new.join(seen, "blob", "left").withColumn("unseen", F.array_except("unseen", F.coalesce("seen", F.array().cast("array<string>"))))
             new = new.filter(F.size("unseen") > 0).drop("seen")
         new = written(new, "unseen")
-        read = versions.join(new, ["blob", "copy"]).dropDuplicates(["blob"]).select("blob", F.inline(F.concat(*[_matches(r) for r in rules])))
+        read = versions.join(new, ["blob", "copy"]).select("blob", F.concat(*[_matches(r) for r in rules]).alias("matches"))
+        # Repeated rows have the same copy number, so a text may have been read more than once.
+        read = read.filter(F.size("matches") > 0).dropDuplicates(["blob"]).select(F.col("blob"), F.inline("matches"))
         # A row for each match: a running sum of lengths gives its place, however many a text has.
         end = F.sum(F.col("before").cast("long") + F.coalesce("size", F.lit(0))).over(Window.partitionBy("blob", "rule").orderBy("at"))
         findings = read.withColumn("end", end).filter("counts").select("blob", "rule", (F.col("end") - F.col("size")).alias("start"), "end")
