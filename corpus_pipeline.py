@@ -84,8 +84,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 @_keeps_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out the documents that repeat a passage of a benchmark item."""
-    found = find_benchmark_passages(docs, table(spark, data_dir, "benchmark")).filter(F.size("spans") > 0)
-    found = written(found.select(_row_key().alias("row_key")).distinct(), "leaks")
+    found = find_benchmark_passages(docs.select(_row_key().alias("doc_id"), "text"), table(spark, data_dir, "benchmark"))
+    found = written(found.filter(F.size("spans") > 0).select(F.col("doc_id").alias("row_key")).distinct(), "leaks")
     return docs.withColumn("row_key", _row_key()).join(found, "row_key", "left_anti")
 
 
