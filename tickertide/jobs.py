@@ -29,7 +29,7 @@ from tickertide.functions import (
     unicode_lower,
 )
 from tickertide.lexicon import TRACKED_SYMBOLS
-from tickertide.operators import dedup, ingest, market, mentions, quality, staging
+from tickertide.operators import as_known, dedup, ingest, market, mentions, quality, staging
 from tickertide.plans import all_fields, catalog, collect, daily_marts, models, refresh
 from tickertide.plans.lake import RAW_TABLES, Lake, snapshot_table
 from tickertide.session import configure, new_run_dir
@@ -44,6 +44,7 @@ from tickertide.sources import (
     nested_values,
     read_table,
     record_keys,
+    scan_raw,
     scan_raw_candles,
     scan_raw_comments,
     scan_raw_posts,
@@ -724,6 +725,25 @@ def mention_spikes_job(spark: SparkSession, d: str) -> DataFrame:
     return market.mention_spikes(_models(spark, d).mention_fact, _candles(spark, d))
 
 
+def spike_backtest_job(spark: SparkSession, d: str, delay: int = 6, hold: int = 24, fee: float = 0.001) -> DataFrame:
+    """Trade by trade, what buying each coin after its mention spikes would have gained after fees."""
+    configure(spark)
+    candles = _candles(spark, d)
+    spikes = market.mention_spikes(_models(spark, d).mention_fact, candles)
+    return market.spike_backtest(spikes, market.hourly_closes(candles), delay, hold, fee)
+
+
+def mentions_as_known_job(spark: SparkSession, d: str) -> DataFrame:
+    """Hourly mention totals as they stood after each load, for tests on what was known at the time."""
+    configure(spark)
+    loaded = T.StructField("_loaded_at", T.TimestampType())
+    posts, comments = (
+        scan_raw(spark, snapshot_table(d, name), T.StructType([*schema, loaded]))
+        for name, schema in (("raw_posts", schemas.RAW_POSTS), ("raw_comments", schemas.RAW_COMMENTS))
+    )
+    return as_known.mentions_as_known(posts, comments)
+
+
 def mention_price_lags_job(spark: SparkSession, d: str) -> DataFrame:
     """How each coin's mentions correlate with its price moves up to a day earlier or later."""
     configure(spark)

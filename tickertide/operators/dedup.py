@@ -27,6 +27,22 @@ POST_TIES = ("score", "num_comments", "upvote_ratio", "title", "selftext", "auth
 COMMENT_TIES = ("ups", "body", "author", "link_id", "link_title")
 
 
+def latest_order(ties: Sequence[str] = POST_TIES) -> list[Column]:
+    return [
+        F.col("created_utc").desc_nulls_last(),
+        F.col("_batch_id").desc_nulls_last(),
+        *[F.col(c).asc_nulls_first() for c in ties],
+    ]
+
+
+def earliest_order(ties: Sequence[str] = COMMENT_TIES) -> list[Column]:
+    return [
+        F.col("created_utc").asc_nulls_first(),
+        F.col("_batch_id").desc_nulls_last(),
+        *[F.col(c).asc_nulls_first() for c in ties],
+    ]
+
+
 def dedup_latest(posts: DataFrame, ties: Sequence[str] = POST_TIES) -> DataFrame:
     """Latest copy of each raw post id (exact, untrimmed): greatest ``created_utc`` with NULL
     lowest, then the latest load, then the smallest ``ties`` (NULL first).
@@ -35,24 +51,14 @@ def dedup_latest(posts: DataFrame, ties: Sequence[str] = POST_TIES) -> DataFrame
     copies tied on it agree on those columns, so any of them gives the same output, and the
     remaining columns need not be read or shuffled.
     """
-    order = [
-        F.col("created_utc").desc_nulls_last(),
-        F.col("_batch_id").desc_nulls_last(),
-        *[F.col(c).asc_nulls_first() for c in ties],
-    ]
-    return keep_first(posts, ["id"], order)
+    return keep_first(posts, ["id"], latest_order(ties))
 
 
 def dedup_earliest(comments: DataFrame, ties: Sequence[str] = COMMENT_TIES) -> DataFrame:
     """Earliest copy of each raw comment id: least ``created_utc`` with NULL lowest (a copy without
     a time wins), then the latest load, then the smallest ``ties`` (NULL first). A prefix of
     ``COMMENT_TIES`` may be passed as for ``dedup_latest``."""
-    order = [
-        F.col("created_utc").asc_nulls_first(),
-        F.col("_batch_id").desc_nulls_last(),
-        *[F.col(c).asc_nulls_first() for c in ties],
-    ]
-    return keep_first(comments, ["id"], order)
+    return keep_first(comments, ["id"], earliest_order(ties))
 
 
 def dedup_candles(candles: DataFrame) -> DataFrame:

@@ -171,39 +171,47 @@ def comment_hour_totals(
 # a post's counts come from its title and body, a comment's from its body, its post from its link
 # and its hour from its time. Copies tied on a prefix agree on all of those, so the later
 # tie-breakers (author and flair; link_title) are neither read nor shuffled.
-_POST_FACT_TIES = ("score", "num_comments", "upvote_ratio", "title", "selftext")
-_COMMENT_FACT_TIES = ("ups", "body", "author", "link_id")
+POST_FACT_TIES = ("score", "num_comments", "upvote_ratio", "title", "selftext")
+COMMENT_FACT_TIES = ("ups", "body", "author", "link_id")
 
 
 def post_facts(raw_posts: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS) -> DataFrame:
     """Per raw post id: post_id, post_time and coin counts of its latest copy."""
-    narrow = raw_posts.select("id", "created_utc", "_batch_id", *_POST_FACT_TIES)
-    w = dedup_latest(narrow, _POST_FACT_TIES)
+    narrow = raw_posts.select("id", "created_utc", "_batch_id", *POST_FACT_TIES)
+    return dedup_latest(narrow, POST_FACT_TIES).select(*post_fact_columns(coins))
+
+
+def post_fact_columns(coins: Sequence[Coin] = DEFAULT_COINS) -> list[Column]:
+    """post_id, post_time and coin counts of a copy in the raw post log."""
     text = search_text(clean_string(F.col("title")), clean_string(F.col("selftext")))
-    return w.select(
+    return [
         clean_string(F.col("id")).alias("post_id"),
         from_epoch_seconds(F.col("created_utc")).alias("post_time"),
         *count_columns(text, coins),
-    )
+    ]
 
 
 def comment_facts(raw_comments: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS) -> DataFrame:
     """Per raw comment id: post_id, comment_time and coin counts of its earliest copy."""
-    narrow = raw_comments.select("id", "created_utc", "_batch_id", *_COMMENT_FACT_TIES)
-    w = dedup_earliest(narrow, _COMMENT_FACT_TIES)
+    narrow = raw_comments.select("id", "created_utc", "_batch_id", *COMMENT_FACT_TIES)
+    return dedup_earliest(narrow, COMMENT_FACT_TIES).select(*comment_fact_columns(coins))
+
+
+def comment_fact_columns(coins: Sequence[Coin] = DEFAULT_COINS) -> list[Column]:
+    """post_id, comment_time and coin counts of a copy in the raw comment log."""
     text = unicode_lower(F.coalesce(clean_string(F.col("body")), F.lit("")))
-    return w.select(
+    return [
         clean_string(strip_prefix(F.col("link_id"))).alias("post_id"),
         from_epoch_seconds(F.col("created_utc")).alias("comment_time"),
         *count_columns(text, coins),
-    )
+    ]
 
 
 def staged_comments_narrow(raw_comments: DataFrame) -> DataFrame:
     """The staged comment columns other than post_title, deduplicated without link_title (the last
     tie-breaker, on which none of these columns depends), so post titles are never shuffled."""
-    narrow = raw_comments.select("id", "created_utc", "_batch_id", *_COMMENT_FACT_TIES)
-    w = dedup_earliest(narrow, _COMMENT_FACT_TIES)
+    narrow = raw_comments.select("id", "created_utc", "_batch_id", *COMMENT_FACT_TIES)
+    w = dedup_earliest(narrow, COMMENT_FACT_TIES)
     return w.select(
         clean_string(F.col("id")).alias("comment_id"),
         clean_string(strip_prefix(F.col("link_id"))).alias("post_id"),
