@@ -29,7 +29,7 @@ from tickertide.functions import (
     unicode_lower,
 )
 from tickertide.lexicon import TRACKED_SYMBOLS
-from tickertide.operators import as_known, dedup, ingest, market, mentions, quality, staging
+from tickertide.operators import as_known, dedup, ingest, market, mentions, quality, replies, staging
 from tickertide.plans import all_fields, catalog, collect, daily_marts, models, refresh
 from tickertide.plans.lake import RAW_TABLES, Lake, snapshot_table
 from tickertide.session import configure, new_run_dir
@@ -744,6 +744,19 @@ def mentions_as_known_job(spark: SparkSession, d: str) -> DataFrame:
     return as_known.mentions_as_known(posts, comments)
 
 
+def mention_forecast_job(spark: SparkSession, d: str, days: int = 14, history: int = 28) -> DataFrame:
+    """Each coin's hourly mentions over the last two weeks, beside what was forecast at the start of each day."""
+    configure(spark)
+    return market.mention_forecast(_models(spark, d).mention_fact, days=days, history=history)
+
+
+def implied_mentions_job(spark: SparkSession, d: str) -> DataFrame:
+    """Hourly comments about each coin, counting replies that name none by the coin they answer to."""
+    configure(spark)
+    answered = T.StructType([*schemas.RAW_COMMENTS, T.StructField("parent_id", T.StringType())])
+    return replies.implied_mentions(_posts(spark, d), scan_raw(spark, snapshot_table(d, "raw_comments"), answered))
+
+
 def mention_price_lags_job(spark: SparkSession, d: str) -> DataFrame:
     """How each coin's mentions correlate with its price moves up to a day earlier or later."""
     configure(spark)
