@@ -62,6 +62,22 @@ def test_repeated_passages_equal_brute_force(spark, group_bytes):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_passages_that_repeat_only_within_themselves_are_removed(spark):
+    """Short loops between other text, such as rules and stuttered words, whose copies overlap."""
+    rng, length, letters = random.Random(2), 40, "abcdefghijklmnopqrstuvwxyz012345"
+    texts = []
+    for period in range(1, 31):
+        for k, more in enumerate((-1, 0, 3)):
+            loop = (letters[k:] + letters[:k])[:period] * 80
+            before, after = ("".join(rng.choice("ABCDEFGH") for _ in range(30)) for _ in range(2))
+            texts.append(before + loop[: length + period + more] + after)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept).decode()) for r in drop_repeated_passages(docs, length, (10, 25)).collect()}
+    for k, text in enumerate(texts):
+        looped = len(text) - 60
+        assert got[k] == ((0, 0, text) if k % 3 == 0 else (looped, 1, text[:30] + text[-30:])), text
+
+
 def test_no_documents_have_no_repeated_passages(spark):
     assert drop_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

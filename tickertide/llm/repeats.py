@@ -2,7 +2,8 @@
 
 A passage of ``length`` bytes is named by the least hash among its shorter grams, so equal passages
 have equal names wherever they stand. Neighbouring passages of one name make a piece. Pieces are
-counted, and those whose name occurs only once can't repeat. The bytes of the others are gathered
+counted. One whose name occurs nowhere else can only repeat itself, as a row of dashes does, and then
+its least gram stands in it twice; the rest of those are left out. The bytes of the others are gathered
 by name, each distinct piece once, and the run-length index of ``run_index`` tells which passages
 occur elsewhere. What it finds in a piece holds for all copies of the piece.
 
@@ -56,12 +57,23 @@ def _window_least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _repeated_names(grams: np.ndarray, names: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of neighbouring grams that are equal and both the least of a passage."""
+    edge = np.zeros(width - 1, dtype=names.dtype)
+    highest = ~_window_least(~np.concatenate([edge, names, edge]), width)  # of the passages with a gram
+    least = np.flatnonzero(grams == highest)
+    same = np.flatnonzero(grams[least[1:]] == grams[least[:-1]])
+    return least[same], least[same + 1]
+
+
 def pieces_of(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Text, start and number of passages of each piece, and the name they share."""
+    """Text, start and number of passages of each piece, the name they share, and whether some may be equal."""
     if len(data) < length:
-        return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),)
+        return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=bool))
     at = np.arange(len(data) - gram + 1)
-    names = _window_least(span_hashes(data, at, at + gram, EXACT_BYTES), length - gram + 1)
+    grams = span_hashes(data, at, at + gram, EXACT_BYTES)
+    names = _window_least(grams, length - gram + 1)
+    one, other = _repeated_names(grams, names, length - gram + 1)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(names)]
     whole = np.flatnonzero(np.arange(len(names)) + length <= offsets[text + 1])
     names, text = names[whole], text[whole]
@@ -75,22 +87,24 @@ def pieces_of(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) ->
     part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     first = np.repeat(first, parts) + part * most
     count = np.minimum(np.repeat(count, parts) - part * most, most)
-    return text[first], whole[first] - offsets[text[first]], count, names[first]
+    start = whole[first]
+    next_other = np.append(other, len(data))[np.searchsorted(one, start)]
+    return text[first], start - offsets[text[first]], count, names[first], next_other < start + count + length - gram
 
 
-_PIECES = "a long, b long, copies long, name long, piece long, start long, passages int"
+_PIECES = "a long, b long, copies long, name long, piece long, start long, passages int, loops boolean"
 
 
 def _cut(length: int, gram: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, place, data, offsets in _stretches(batch.column("text"), length - 1):
-                text, start, count, names = pieces_of(data, offsets, length, gram)
+                text, start, count, names, loops = pieces_of(data, offsets, length, gram)
                 at = start + offsets[text]
                 content = span_hashes(data, at, at + count + length - 1, EXACT_BYTES)
                 own = [batch.column(c).take(pa.array(text + row)) for c in ("a", "b", "copies")]
-                numbers = [names.view(np.int64), mix(content, 7).view(np.int64), start + place, count.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([*own, *map(pa.array, numbers)], ["a", "b", "copies", "name", "piece", "start", "passages"])
+                numbers = [names.view(np.int64), mix(content, 7).view(np.int64), start + place, count.astype(np.int32), loops]
+                yield pa.RecordBatch.from_arrays([*own, *map(pa.array, numbers)], ["a", "b", "copies", "name", "piece", "start", "passages", "loops"])
 
     return run
 
@@ -131,11 +145,12 @@ def repeated_spans(texts: DataFrame, length: int, grams: tuple[int, ...], group_
     (start, end; end exclusive; they may overlap), for texts that have any.
     """
     pieces = written(texts.mapInArrow(_cut(length, grams[0]), _PIECES), "pieces")
-    one = [F.first(c).alias(c) for c in ("a", "b", "start", "passages")]
+    one = [F.first(c).alias(c) for c in ("a", "b", "start", "passages", "loops")]
     distinct = pieces.groupBy("name", "piece").agg(F.sum("copies").alias("copies"), *one)
     distinct = distinct.withColumn("size", F.col("passages") + F.lit(length - 1))
-    names = distinct.groupBy("name").agg(F.sum("copies").alias("all"), F.sum("size").alias("name_bytes")).filter("all > 1")
-    wanted = written(distinct.join(names.hint("shuffle_hash"), "name").drop("all", "passages"), "shared-pieces")
+    repeats = (F.sum("copies") > 1) | F.max("loops")
+    names = distinct.groupBy("name").agg(F.sum("size").alias("name_bytes"), repeats.alias("repeats")).filter("repeats")
+    wanted = written(distinct.drop("loops", "passages").join(names.drop("repeats").hint("shuffle_hash"), "name"), "shared-pieces")
     part = F.expr("substring(text, CAST(start + 1 AS INT), CAST(size AS INT))")
     gathered = texts.drop("copies").join(wanted.hint("shuffle_hash"), ["a", "b"]).select("name", "piece", "copies", "name_bytes", part.alias("text"))
 
