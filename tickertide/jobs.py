@@ -780,5 +780,5 @@ def bull_bear_hourly_job(spark: SparkSession, d: str) -> DataFrame:
 def daily_coin_summary_job(spark: SparkSession, d: str) -> DataFrame:
     """Per coin and day: the day's candle, traded volume, mentions and the number of their authors."""
     configure(spark)
-    m = _models(spark, d)
+    m = _models(spark, d).with_staged_copies()
     return market.daily_coin_summary(m.staged_posts, m.staged_comments, m.mention_fact, _candles(spark, d))

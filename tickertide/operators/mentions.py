@@ -175,10 +175,19 @@ POST_FACT_TIES = ("score", "num_comments", "upvote_ratio", "title", "selftext")
 COMMENT_FACT_TIES = ("ups", "body", "author", "link_id")
 
 
-def post_facts(raw_posts: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS, keep: Sequence[str] = ()) -> DataFrame:
-    """Per raw post id: post_id, post_time and coin counts of its latest copy, after its columns to ``keep``."""
-    narrow = raw_posts.select("id", "created_utc", "_batch_id", *POST_FACT_TIES)
-    return dedup_latest(narrow, POST_FACT_TIES).select(*keep, *post_fact_columns(coins))
+def _compared(log: DataFrame, ties: Sequence[str]) -> DataFrame:
+    """The columns of a log by which a dedup compares its copies, in the log's own order."""
+    return log.select(*[c for c in log.columns if c in ("id", "created_utc", "_batch_id", *ties)])
+
+
+def post_facts(
+    raw_posts: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS, keep: Sequence[str] = (), ties: Sequence[str] = POST_FACT_TIES
+) -> DataFrame:
+    """Per raw post id: post_id, post_time and coin counts of its latest copy, after its columns to ``keep``.
+
+    With all ``POST_TIES`` the dedup is that of the staged posts, and a plan that has both shuffles the log once.
+    """
+    return dedup_latest(_compared(raw_posts, ties), ties).select(*keep, *post_fact_columns(coins))
 
 
 def post_fact_columns(coins: Sequence[Coin] = DEFAULT_COINS) -> list[Column]:
@@ -191,10 +200,14 @@ def post_fact_columns(coins: Sequence[Coin] = DEFAULT_COINS) -> list[Column]:
     ]
 
 
-def comment_facts(raw_comments: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS, keep: Sequence[str] = ()) -> DataFrame:
-    """Per raw comment id: post_id, comment_time and coin counts of its earliest copy, after its columns to ``keep``."""
-    narrow = raw_comments.select("id", "created_utc", "_batch_id", *COMMENT_FACT_TIES)
-    return dedup_earliest(narrow, COMMENT_FACT_TIES).select(*keep, *comment_fact_columns(coins))
+def comment_facts(
+    raw_comments: DataFrame, coins: Sequence[Coin] = DEFAULT_COINS, keep: Sequence[str] = (), ties: Sequence[str] = COMMENT_FACT_TIES
+) -> DataFrame:
+    """Per raw comment id: post_id, comment_time and coin counts of its earliest copy, after its columns to ``keep``.
+
+    ``ties`` as for ``post_facts``, with ``COMMENT_TIES`` for the dedup of the staged comments.
+    """
+    return dedup_earliest(_compared(raw_comments, ties), ties).select(*keep, *comment_fact_columns(coins))
 
 
 def comment_fact_columns(coins: Sequence[Coin] = DEFAULT_COINS) -> list[Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.lexicon import DEFAULT_COINS, Coin
-from tickertide.operators import mentions, prices, staging
+from tickertide.operators import dedup, mentions, prices, staging
 from tickertide.plans.lake import Lake
 from tickertide.plans.views import register_model_views, register_raw_views
 from tickertide.sources import (
@@ -112,6 +112,18 @@ class Models:
         self.post_facts, self.comment_facts = posts, comments
         return self
 
+    def with_staged_copies(self) -> "Models":
+        """These models, with facts of the copies just as they are staged.
+
+        For a query on both staged texts and facts: the dedups are then equal, so Spark shuffles each
+        log once for both. Facts alone need fewer columns and are cheaper without.
+        """
+        posts, comments, _ = self._raw
+        return self.with_facts(
+            mentions.post_facts(posts, self.coins, ties=dedup.POST_TIES),
+            mentions.comment_facts(comments, self.coins, ties=dedup.COMMENT_TIES),
+        )
+
     @contextmanager
     def candles_kept(self):
         """Keep the staged candles, which two marts are made of. The third reads all facts just once."""
