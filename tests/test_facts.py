@@ -20,7 +20,7 @@ def log_rows(spark, log, rows):
 
 
 @pytest.mark.parametrize("log", ["raw_posts", "raw_comments"])
-@pytest.mark.parametrize("loaded", [NEW, NEW[3:5], [("c", None, 3, "sol")], []])
+@pytest.mark.parametrize("loaded", [NEW, NEW[3:5], [("c", None, 3, "sol")], [("b", 300.0, 1, "a btc")], [("d", 8999.6, 2, "xrp")], []])
 def test_facts_after_a_load_equal_facts_made_anew(spark, tmp_path, log, loaded):
     old, new = log_rows(spark, log, OLD), log_rows(spark, log, loaded)
     stored = store_facts(log, old, str(tmp_path / "before"))
@@ -33,3 +33,16 @@ def test_records_without_a_loaded_copy_are_not_counted_again(spark, tmp_path):
     stored = store_facts("raw_comments", old, str(tmp_path / "before")).withColumn("post_id", F.lit("as stored"))
     got = facts_after_load("raw_comments", stored, old.unionByName(new), new)
     assert {r.id for r in got.where("post_id = 'as stored'").collect()} == {"b", "d", " a"}
+
+
+def test_the_old_log_is_only_read_for_records_loaded_again(spark, tmp_path):
+    for name, rows in (("old", OLD), ("new", [("e", 500.0, 2, "eth"), ("f", None, 2, "btc")]), ("again", [("b", 990.0, 3, "eth")])):
+        log_rows(spark, "raw_comments", rows).write.parquet(f"{tmp_path}/{name}")
+    stored = store_facts("raw_comments", spark.read.parquet(f"{tmp_path}/old"), f"{tmp_path}/facts")
+
+    def folders(loaded):
+        whole = spark.read.parquet(f"{tmp_path}/old", f"{tmp_path}/{loaded}")
+        got = facts_after_load("raw_comments", stored, whole, spark.read.parquet(f"{tmp_path}/{loaded}"))
+        return {f.split("/")[-2] for f in got.inputFiles()}
+
+    assert folders("new") == {"facts", "new"} and folders("again") == {"facts", "old", "again"}
